@@ -26,6 +26,9 @@ from orderscope.functions.expressions import (
 )
 from orderscope.operators.ranking import exact_rank, ntile_bucket, qcut_bucket
 from orderscope.plans.orders import (
+    DELIVERED_ORDERS_SQL,
+    ORDER_FACT_SQL,
+    ORDER_PAYMENT_TOTALS_SQL,
     build_delivered_orders,
     build_order_fact,
     build_payment_totals,
@@ -343,3 +346,175 @@ def segment_agreement(spark: SparkSession, source: "Tables | str") -> DataFrame:
         .groupBy("segmento_notebook", "segmento_sql")
         .agg(F.count(F.lit(1)).alias("clientes"))
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), compared with the plans above by the tests.  Ranks
+# here use plain whole-table windows: a brute-force statement of the result.
+
+_D = f"WITH d AS ({DELIVERED_ORDERS_SQL}), pay AS ({ORDER_PAYMENT_TOTALS_SQL})"
+_F = f"WITH f AS ({ORDER_FACT_SQL})"
+
+REPEAT_RATE_SQL = """
+WITH per AS (
+  SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS n
+  FROM shop_orders o JOIN shop_customers c ON c.customer_id = o.customer_id GROUP BY 1
+)
+SELECT count(*) AS total_clientes, count_if(n > 1) AS clientes_recorrentes,
+       CAST((2 * 10000 * count_if(n > 1) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS taxa_recompra_pct
+FROM per
+"""
+
+
+def _sql_repeat_within(by: str) -> str:
+    return f"""{_F},
+per AS (SELECT {by}, customer_unique_id, count(DISTINCT order_id) AS n
+        FROM f WHERE customer_unique_id IS NOT NULL GROUP BY 1, 2)
+SELECT {by}, count(*) AS clientes, count_if(n > 1) AS recorrentes,
+       CAST(count_if(n > 1) AS DOUBLE) / count(*) AS taxa_recompra
+FROM per GROUP BY 1
+"""
+
+
+REPEAT_RATE_BY_STATE_SQL = _sql_repeat_within("customer_state")
+REPEAT_RATE_BY_MONTH_SQL = _sql_repeat_within("ano_mes")
+
+RFM_METRICS_SQL = f"""{_D},
+anchor AS (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY AS a FROM d)
+SELECT c.customer_unique_id,
+       greatest(CAST(floor((epoch_us((SELECT a FROM anchor)) - epoch_us(max(d.order_purchase_timestamp))) / 86400000000.0) AS BIGINT), 1) AS recencia,
+       count(DISTINCT d.order_id) AS frequencia,
+       CAST(coalesce(sum(pay.payment_value), 0) AS DECIMAL(38,2)) AS monetario
+FROM d JOIN shop_customers c ON c.customer_id = d.customer_id
+LEFT JOIN pay ON pay.order_id = d.order_id
+GROUP BY 1
+"""
+
+
+def _sql_qcut(r: str, n: str) -> str:
+    return f"CASE WHEN {n} = 1 THEN 1 ELSE greatest(1, (5 * ({r} - 1) + {n} - 2) // ({n} - 1)) END"
+
+
+def _sql_segment(r: str, m: str) -> str:
+    return (
+        f"CASE WHEN {r} >= 4 AND {m} >= 4 THEN '{SEG_CHAMPIONS}' WHEN {m} >= 4 THEN '{SEG_HIGH_VALUE}' "
+        f"WHEN {r} >= 4 THEN 'Clientes recentes' WHEN {r} <= 2 AND {m} >= 3 THEN 'Em risco' "
+        f"WHEN {r} <= 2 THEN 'Hibernando' ELSE 'Intermediários' END"
+    )
+
+
+RFM_SCORES_SQL = f"""
+WITH m AS ({RFM_METRICS_SQL}),
+rk AS (
+  SELECT *, row_number() OVER (ORDER BY monetario, customer_unique_id) AS mr, count(*) OVER () AS mn
+  FROM m
+),
+rr AS (
+  SELECT customer_unique_id, row_number() OVER (ORDER BY recencia, customer_unique_id) AS r, count(*) OVER () AS n
+  FROM m WHERE recencia IS NOT NULL
+),
+s AS (
+  SELECT rk.customer_unique_id, recencia, frequencia, monetario,
+         CAST(6 - {_sql_qcut('rr.r', 'rr.n')} AS INTEGER) AS "R",
+         CAST({_sql_qcut('mr', 'mn')} AS INTEGER) AS "M",
+         CASE WHEN frequencia > 1 THEN 5 ELSE 1 END AS "F"
+  FROM rk LEFT JOIN rr ON rr.customer_unique_id = rk.customer_unique_id
+)
+SELECT *, {_sql_segment('"R"', '"M"')} AS segmento FROM s
+"""
+
+RFM_SEGMENTS_SQL = f"""
+SELECT segmento, count(*) AS clientes, CAST(sum(monetario) AS DECIMAL(38,2)) AS receita,
+       100.0 * CAST(sum(monetario) AS DOUBLE) / nullif(CAST(sum(sum(monetario)) OVER () AS DOUBLE), 0) AS pct
+FROM ({RFM_SCORES_SQL}) s GROUP BY 1 ORDER BY receita DESC, segmento
+"""
+
+MEAN_FREQUENCY_SQL = f"SELECT avg(frequencia) AS frequencia_media FROM ({RFM_METRICS_SQL}) m"
+
+SEGMENT_CONCENTRATION_SQL = f"""
+SELECT 100.0 * count_if(segmento IN ('{SEG_CHAMPIONS}', '{SEG_HIGH_VALUE}')) / nullif(count(*), 0) AS pct_clientes,
+       100.0 * CAST(sum(CASE WHEN segmento IN ('{SEG_CHAMPIONS}', '{SEG_HIGH_VALUE}') THEN monetario ELSE 0 END) AS DOUBLE)
+             / nullif(CAST(sum(monetario) AS DOUBLE), 0) AS pct_receita
+FROM ({RFM_SCORES_SQL}) s
+"""
+
+RFM_SCORES_NTILE_SQL = f"""{_D},
+base AS (
+  SELECT c.customer_unique_id, max(d.order_purchase_timestamp) AS last,
+         count(DISTINCT d.order_id) AS frequencia, CAST(sum(pay.payment_value) AS DECIMAL(38,2)) AS monetario
+  FROM d JOIN shop_customers c ON c.customer_id = d.customer_id JOIN pay ON pay.order_id = d.order_id
+  GROUP BY 1
+),
+r AS (
+  SELECT *, (epoch_us(max(last) OVER ()) - epoch_us(last)) / 86400000000.0 AS recencia,
+         CAST(6 - ntile(5) OVER (ORDER BY last DESC NULLS LAST, customer_unique_id) AS INTEGER) AS r_score,
+         CAST(ntile(5) OVER (ORDER BY monetario, customer_unique_id) AS INTEGER) AS m_score
+  FROM base
+)
+SELECT customer_unique_id, recencia, frequencia, monetario, r_score, m_score,
+       {_sql_segment('r_score', 'm_score')} AS segmento
+FROM r
+"""
+
+RFM_SEGMENTS_NTILE_SQL = f"""
+SELECT segmento, count(*) AS clientes, CAST(sum(monetario) AS DECIMAL(38,2)) AS receita_total,
+       CAST(round(sum(monetario) / count(*), 2) AS DECIMAL(38,2)) AS ticket_medio,
+       round(avg(recencia), 0) AS recencia_media_dias
+FROM ({RFM_SCORES_NTILE_SQL}) s GROUP BY 1 ORDER BY receita_total DESC
+"""
+
+CUSTOMER_SPEND_RANK_SQL = f"""
+SELECT customer_unique_id, monetario,
+       row_number() OVER (ORDER BY monetario, customer_unique_id) AS rank_gasto, count(*) OVER () AS n
+FROM ({RFM_METRICS_SQL}) m
+"""
+
+CUSTOMER_SPEND_NTILE_SQL = f"""
+SELECT customer_unique_id, monetario, CAST(ntile(5) OVER (ORDER BY monetario, customer_unique_id) AS INTEGER) AS bucket
+FROM ({RFM_METRICS_SQL}) m
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = f"""{_D}
+SELECT c.customer_unique_id, min(d.order_purchase_timestamp) AS primeira_compra,
+       max(d.order_purchase_timestamp) AS ultima_compra, count(DISTINCT d.order_id) AS pedidos,
+       CAST(coalesce(sum(pay.payment_value), 0) AS DECIMAL(38,2)) AS total_pago,
+       CASE WHEN count(d.order_purchase_timestamp) >= 2 THEN
+         (epoch_us(max(d.order_purchase_timestamp)) - epoch_us(min(d.order_purchase_timestamp))) / 86400000000.0
+           / (count(d.order_purchase_timestamp) - 1) END AS intervalo_medio_dias
+FROM d JOIN shop_customers c ON c.customer_id = d.customer_id LEFT JOIN pay ON pay.order_id = d.order_id
+GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = f"""{_D},
+pm AS (
+  SELECT DISTINCT c.customer_unique_id AS p,
+         year(d.order_purchase_timestamp) * 12 + month(d.order_purchase_timestamp) - 1 AS m
+  FROM d JOIN shop_customers c ON c.customer_id = d.customer_id
+  WHERE d.order_purchase_timestamp IS NOT NULL
+),
+co AS (SELECT p, min(m) AS c FROM pm GROUP BY 1),
+act AS (SELECT co.c, CAST(pm.m - co.c AS INTEGER) AS k, count(*) AS n FROM pm JOIN co USING (p) GROUP BY 1, 2)
+SELECT printf('%04d-%02d', c // 12, c % 12 + 1) AS coorte, k AS meses_desde,
+       max(CASE WHEN k = 0 THEN n END) OVER (PARTITION BY c) AS tamanho_coorte, n AS clientes_ativos,
+       100.0 * n / max(CASE WHEN k = 0 THEN n END) OVER (PARTITION BY c) AS pct_retidos
+FROM act
+"""
+
+SEGMENT_BY_STATE_SQL = f"""{_D},
+region AS (
+  SELECT customer_unique_id, customer_state FROM (
+    SELECT c.customer_unique_id, c.customer_state,
+           row_number() OVER (PARTITION BY c.customer_unique_id
+                              ORDER BY d.order_purchase_timestamp DESC NULLS LAST, d.order_id) AS k
+    FROM d JOIN shop_customers c ON c.customer_id = d.customer_id
+  ) WHERE k = 1
+)
+SELECT region.customer_state, s.segmento, count(*) AS clientes, CAST(sum(s.monetario) AS DECIMAL(38,2)) AS receita
+FROM ({RFM_SCORES_SQL}) s JOIN region USING (customer_unique_id) GROUP BY 1, 2
+"""
+
+SEGMENT_AGREEMENT_SQL = f"""
+SELECT a.segmento AS segmento_notebook, b.segmento AS segmento_sql, count(*) AS clientes
+FROM ({RFM_SCORES_SQL}) a FULL OUTER JOIN ({RFM_SCORES_NTILE_SQL}) b USING (customer_unique_id)
+GROUP BY 1, 2
+"""

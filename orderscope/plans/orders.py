@@ -263,3 +263,113 @@ def order_rows(
         cust = t.customers.select("customer_id", "customer_unique_id", "customer_state", "customer_city")
         rows = rows.join(cust, "customer_id", customers)
     return rows.withColumn("ano_mes", year_month("order_purchase_timestamp"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names).  Tests run these and compare the results with the Spark plans.
+
+
+def sql_timestamp(c: str) -> str:
+    """DuckDB text of the timestamp parsing rule of :func:`parse_timestamp`."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?') "
+        f"THEN try_cast(trim({c}) AS TIMESTAMP) END"
+    )
+
+
+def sql_whole_days(later: str, earlier: str) -> str:
+    return f"CAST(floor((epoch_us({later}) - epoch_us({earlier})) / 86400000000.0) AS BIGINT)"
+
+
+DELIVERED_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       {sql_whole_days('order_delivered_customer_date', 'order_purchase_timestamp')} AS tempo_entrega_dias,
+       {sql_whole_days('order_delivered_customer_date', 'order_estimated_delivery_date')} AS atraso_dias
+FROM (
+  SELECT order_id, customer_id, order_status,
+         {sql_timestamp('order_purchase_timestamp')} AS order_purchase_timestamp,
+         {sql_timestamp('order_approved_at')} AS order_approved_at,
+         {sql_timestamp('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+         {sql_timestamp('order_delivered_customer_date')} AS order_delivered_customer_date,
+         {sql_timestamp('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  FROM shop_orders WHERE order_status = 'delivered'
+) parsed
+"""
+
+ORDER_PAYMENT_TOTALS_SQL = """
+SELECT order_id, CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS payment_value,
+       count(*) AS n_payments
+FROM order_payments GROUP BY order_id
+"""
+
+ORDER_REVIEW_MEANS_SQL = """
+SELECT order_id, avg(review_score) AS review_score, count(*) AS n_reviews
+FROM order_reviews GROUP BY order_id
+"""
+
+
+def _sql_label_dictionary() -> str:
+    from orderscope.functions.expressions import CATEGORY_LABELS_PT
+
+    def q(s: str) -> str:
+        return "'" + s.replace("'", "''") + "'"
+
+    rows = ", ".join(f"({q(k)}, {q(v)})" for k, v in CATEGORY_LABELS_PT.items())
+    return f"(VALUES {rows}) AS dict(english, label)"
+
+
+CATEGORY_LABELS_SQL = f"""
+SELECT t.product_category_name, t.product_category_name_english,
+       CASE WHEN t.product_category_name_english IS NULL THEN NULL
+            ELSE coalesce(dict.label, array_to_string(list_transform(
+                 regexp_extract_all(replace(t.product_category_name_english, '_', ' '), '(\\p{{L}}+|\\P{{L}}+)', 1),
+                 lambda x: upper(x[1]) || lower(x[2:])), '')) END AS categoria
+FROM category_translation t LEFT JOIN {_sql_label_dictionary()}
+  ON dict.english = t.product_category_name_english
+"""
+
+DOMINANT_CATEGORY_SQL = f"""
+WITH labels AS ({CATEGORY_LABELS_SQL}),
+votes AS (
+  SELECT i.order_id, l.categoria
+  FROM order_items i
+  LEFT JOIN products p ON p.product_id = i.product_id
+  LEFT JOIN labels l ON l.product_category_name = p.product_category_name
+),
+counted AS (
+  SELECT order_id, categoria, count(*) AS n FROM votes WHERE categoria IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT order_id, categoria, row_number() OVER (PARTITION BY order_id ORDER BY n DESC, categoria) AS rk
+  FROM counted
+)
+SELECT o.order_id, r.categoria
+FROM (SELECT DISTINCT order_id FROM order_items) o
+LEFT JOIN ranked r ON r.order_id = o.order_id AND r.rk = 1
+"""
+
+ORDER_FACT_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+pay AS ({ORDER_PAYMENT_TOTALS_SQL}),
+rev AS ({ORDER_REVIEW_MEANS_SQL}),
+cat AS ({DOMINANT_CATEGORY_SQL})
+SELECT d.order_id, c.customer_unique_id, c.customer_state, c.customer_city,
+       d.order_purchase_timestamp, strftime(d.order_purchase_timestamp, '%Y-%m') AS ano_mes,
+       cat.categoria, d.tempo_entrega_dias, d.atraso_dias, pay.payment_value, rev.review_score
+FROM d
+LEFT JOIN shop_customers c ON c.customer_id = d.customer_id
+LEFT JOIN pay ON pay.order_id = d.order_id
+LEFT JOIN rev ON rev.order_id = d.order_id
+LEFT JOIN cat ON cat.order_id = d.order_id
+"""
+
+ORDERS_PREVIEW_SQL = f"SELECT * FROM ({ORDER_FACT_SQL}) f ORDER BY order_id LIMIT 5"
+
+ORDER_STATUS_COUNTS_SQL = """
+SELECT order_status, count(*) AS qtd_pedidos,
+       count(*) * 100.0 / sum(count(*)) OVER () AS pct,
+       coalesce(order_status = 'delivered', false) AS is_delivered
+FROM shop_orders GROUP BY order_status
+"""

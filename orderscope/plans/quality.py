@@ -17,7 +17,7 @@ from orderscope.functions.expressions import (
     money,
     money_total,
 )
-from orderscope.plans.orders import build_delivered_orders
+from orderscope.plans.orders import DELIVERED_ORDERS_SQL, build_delivered_orders, sql_timestamp
 from orderscope.sources.tables import SCHEMAS, TIMESTAMP_COLUMNS, Tables, as_tables
 
 # The statuses an order can have; anything else is a variant or an error.
@@ -247,3 +247,108 @@ def reviews_for_unknown_orders(spark: SparkSession, source: "Tables | str") -> D
         )
     return parts[0].unionByName(parts[1])
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), compared with the plans above by the tests.
+
+_BAD = "({c} IS NOT NULL AND ({parsed}) IS NULL)"
+
+
+def _sql_bad(c: str) -> str:
+    return _BAD.format(c=c, parsed=sql_timestamp(c))
+
+
+TIMESTAMP_QUARANTINE_SQL = " UNION ".join(
+    f"SELECT '{table}' AS table_name, order_id, '{c}' AS column_name, {c} AS raw_value FROM {table} WHERE {_sql_bad(c)}"
+    for table, cols in TIMESTAMP_COLUMNS.items()
+    for c in cols
+)
+
+RAW_LOAD_VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+    f"count_if({f.name} IS NULL) AS null_count, "
+    + (f"count_if({_sql_bad(f.name)})" if f.name in TIMESTAMP_COLUMNS.get(table, ()) else "CAST(0 AS BIGINT)")
+    + f" AS bad_count FROM {table}"
+    for table, schema in SCHEMAS.items()
+    for f in schema.fields
+)
+
+ORDERS_WITHOUT_CUSTOMER_SQL = """
+SELECT order_id, customer_id, order_status FROM shop_orders
+WHERE customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+"""
+
+ITEMS_UNKNOWN_REFERENCE_SQL = """
+SELECT order_id, order_item_id, product_id,
+       order_id NOT IN (SELECT order_id FROM shop_orders) AS falta_pedido,
+       product_id NOT IN (SELECT product_id FROM products) AS falta_produto,
+       count(*) AS linhas
+FROM order_items GROUP BY 1, 2, 3
+HAVING order_id NOT IN (SELECT order_id FROM shop_orders) OR product_id NOT IN (SELECT product_id FROM products)
+"""
+
+DUPLICATE_ITEM_ROWS_SQL = """
+SELECT order_id, order_item_id, count(*) AS copias FROM order_items GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+DUPLICATE_PAYMENT_ROWS_SQL = """
+SELECT order_id, payment_sequential, count(*) AS copias,
+       CAST((count(*) - 1) * max(CAST(payment_value AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS valor_extra
+FROM order_payments GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+MULTI_REVIEW_ORDERS_SQL = """
+SELECT 'order' AS kind, order_id AS id, count(*) AS n,
+       list_sort(list_distinct(list(review_score))) AS scores
+FROM order_reviews GROUP BY order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'review', review_id, count(DISTINCT order_id), list_sort(list_distinct(list(review_score)))
+FROM order_reviews GROUP BY review_id HAVING count(DISTINCT order_id) > 1
+"""
+
+PAYMENT_ITEM_MISMATCH_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+i AS (SELECT order_id, CAST(sum(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS itens
+      FROM (SELECT DISTINCT * FROM order_items) GROUP BY 1),
+p AS (SELECT order_id, CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS pago
+      FROM (SELECT DISTINCT * FROM order_payments) GROUP BY 1)
+SELECT d.order_id, itens, pago, CAST(pago - itens AS DECIMAL(38,2)) AS diferenca
+FROM d JOIN i USING (order_id) JOIN p USING (order_id) WHERE abs(pago - itens) > 0.01
+"""
+
+CATEGORY_TRANSLATION_GAPS_SQL = """
+SELECT p.product_category_name, count(*) AS produtos,
+       CAST(coalesce(sum((SELECT count(*) FROM order_items i WHERE i.product_id = p.product_id)), 0) AS BIGINT) AS itens
+FROM products p
+WHERE p.product_category_name IS NULL
+   OR p.product_category_name NOT IN (SELECT product_category_name FROM category_translation)
+GROUP BY 1
+"""
+
+DELIVERY_ANOMALIES_SQL = f"""
+SELECT * FROM (
+  SELECT order_id, order_delivered_customer_date IS NULL AS sem_entrega,
+         order_estimated_delivery_date IS NULL AS sem_estimativa,
+         coalesce(order_delivered_customer_date < order_purchase_timestamp, false) AS entrega_antes_compra,
+         coalesce(order_delivered_carrier_date < order_approved_at, false) AS coleta_antes_aprovacao
+  FROM ({DELIVERED_ORDERS_SQL}) d
+) WHERE sem_entrega OR sem_estimativa OR entrega_antes_compra OR coleta_antes_aprovacao
+"""
+
+_KNOWN = ", ".join(f"'{s}'" for s in KNOWN_STATUSES)
+
+STATUS_VARIANTS_SQL = f"""
+SELECT order_status, lower(trim(order_status)) AS status_normalizado, count(*) AS qtd_pedidos
+FROM shop_orders
+WHERE order_status NOT IN ({_KNOWN}) AND lower(trim(order_status)) IN ({_KNOWN})
+GROUP BY 1
+"""
+
+REVIEWS_FOR_UNKNOWN_ORDERS_SQL = """
+SELECT 'order_reviews' AS tabela, order_id, count(*) AS linhas FROM order_reviews
+WHERE order_id NOT IN (SELECT order_id FROM shop_orders) GROUP BY 2
+UNION ALL
+SELECT 'order_payments', order_id, count(*) FROM order_payments
+WHERE order_id NOT IN (SELECT order_id FROM shop_orders) GROUP BY 2
+"""

@@ -14,7 +14,7 @@ from orderscope.functions.expressions import (
     percent,
 )
 from orderscope.plans.customers import build_rfm_scores
-from orderscope.plans.orders import build_delivered_orders, build_order_fact, order_rows
+from orderscope.plans.orders import ORDER_FACT_SQL, build_delivered_orders, build_order_fact, order_rows
 from orderscope.plans.revenue import build_monthly_series, top_categories_by_orders
 from orderscope.plans.satisfaction import delay_reviews_whole_days
 from orderscope.sources.tables import Tables, as_tables
@@ -141,3 +141,24 @@ def fact_reconciliation(spark: SparkSession, source: "Tables | str") -> DataFram
             & (F.col("pedidos_fato") == F.col("pedidos_entregues"))
         ).alias("confere"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), compared with the plans above by the tests.
+
+_F = f"WITH f AS ({ORDER_FACT_SQL})"
+
+HEADLINE_KPIS_SQL = f"""{_F}
+SELECT count(*) AS qtd_pedidos, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS receita_total,
+       CAST(round(coalesce(sum(payment_value), 0) / nullif(count(*), 0), 2) AS DECIMAL(38,2)) AS ticket_medio,
+       round(avg(review_score), 2) AS nota_media
+FROM f
+"""
+
+MONTHLY_KPIS_SQL = f"""{_F}
+SELECT ano_mes, count(*) AS qtd_pedidos, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS receita_total,
+       CAST(round(coalesce(sum(payment_value), 0) / count(*), 2) AS DECIMAL(38,2)) AS ticket_medio,
+       avg(review_score) AS nota_media,
+       100.0 * count_if(atraso_dias > 0) / nullif(count(atraso_dias), 0) AS pct_atrasados
+FROM f GROUP BY 1
+"""

@@ -19,6 +19,9 @@ from orderscope.functions.expressions import (
 )
 from orderscope.operators.stats import describe
 from orderscope.plans.orders import (
+    DELIVERED_ORDERS_SQL,
+    ORDER_FACT_SQL,
+    ORDER_PAYMENT_TOTALS_SQL,
     build_delivered_orders,
     build_order_fact,
     build_payment_totals,
@@ -212,3 +215,125 @@ def order_value_distribution(spark: SparkSession, source: "Tables | str") -> Dat
     """Summary statistics of the total paid per delivered, paid order."""
     rows = order_rows(as_tables(spark, source), payments="inner")
     return describe(rows.select("payment_value"), ["payment_value"])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), compared with the plans above by the tests.
+
+_PAID = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}), pay AS ({ORDER_PAYMENT_TOTALS_SQL})
+"""
+
+MONTHLY_REVENUE_SQL = f"""{_PAID}
+SELECT strftime(d.order_purchase_timestamp, '%Y-%m') AS mes, count(*) AS qtd_pedidos,
+       CAST(sum(pay.payment_value) AS DECIMAL(38,2)) AS receita_total
+FROM d JOIN pay ON pay.order_id = d.order_id GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+MONTHLY_REVENUE_SERIES_SQL = f"""{_PAID}
+SELECT strftime(d.order_purchase_timestamp, '%Y-%m') AS mes,
+       CAST(coalesce(sum(pay.payment_value), 0) AS DECIMAL(38,2)) AS payment_value
+FROM d LEFT JOIN pay ON pay.order_id = d.order_id GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+PEAK_MONTH_SQL = f"""
+SELECT * FROM ({MONTHLY_REVENUE_SERIES_SQL}) s WHERE mes IS NOT NULL
+ORDER BY payment_value DESC, mes LIMIT 1
+"""
+
+RUNNING_MONTHLY_REVENUE_SQL = f"""
+SELECT mes, payment_value,
+       CAST(sum(payment_value) OVER (ORDER BY mes ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS receita_acumulada
+FROM ({MONTHLY_REVENUE_SERIES_SQL}) s WHERE mes IS NOT NULL ORDER BY mes
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+SELECT mes, payment_value, lag(mes) OVER (ORDER BY mes) AS mes_anterior,
+       CASE WHEN lag(payment_value) OVER (ORDER BY mes) <> 0 THEN
+         100.0 * CAST(payment_value - lag(payment_value) OVER (ORDER BY mes) AS DOUBLE)
+               / CAST(lag(payment_value) OVER (ORDER BY mes) AS DOUBLE) END AS variacao_pct
+FROM ({MONTHLY_REVENUE_SERIES_SQL}) s WHERE mes IS NOT NULL ORDER BY mes
+"""
+
+DAILY_REVENUE_SQL = f"""{_PAID}
+SELECT CAST(d.order_purchase_timestamp AS DATE) AS dia, count(*) AS qtd_pedidos,
+       CAST(coalesce(sum(pay.payment_value), 0) AS DECIMAL(38,2)) AS receita
+FROM d LEFT JOIN pay ON pay.order_id = d.order_id
+WHERE d.order_purchase_timestamp IS NOT NULL GROUP BY 1
+"""
+
+REVENUE_BY_STATE_SQL = f"""{_PAID}
+SELECT c.customer_state AS uf, count(*) AS qtd_pedidos,
+       CAST(sum(pay.payment_value) AS DECIMAL(38,2)) AS receita_total,
+       CAST(round(sum(pay.payment_value) / count(*), 2) AS DECIMAL(38,2)) AS ticket_medio
+FROM d JOIN shop_customers c ON c.customer_id = d.customer_id
+JOIN pay ON pay.order_id = d.order_id
+GROUP BY 1 ORDER BY receita_total DESC, uf
+"""
+
+_FACT = f"WITH f AS ({ORDER_FACT_SQL})"
+
+STATE_REVENUE_SHARE_SQL = f"""{_FACT}
+SELECT customer_state, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS receita,
+       100.0 * CAST(coalesce(sum(payment_value), 0) AS DOUBLE)
+         / nullif(CAST(sum(coalesce(sum(payment_value), 0)) OVER () AS DOUBLE), 0) AS pct
+FROM f GROUP BY 1
+"""
+
+REVENUE_BY_STATE_MONTH_SQL = f"""{_FACT}
+SELECT customer_state, ano_mes, count(*) AS qtd_pedidos,
+       CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS receita_total
+FROM f GROUP BY 1, 2
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = f"""{_FACT}
+SELECT categoria, ano_mes, count(*) AS qtd_pedidos,
+       CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS receita_total
+FROM f GROUP BY 1, 2
+"""
+
+TOP_CATEGORIES_BY_ITEMS_SQL = """
+SELECT coalesce(t.product_category_name_english, p.product_category_name) AS categoria,
+       count(*) AS qtd_itens, CAST(sum(CAST(i.price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS receita_itens
+FROM order_items i JOIN products p ON p.product_id = i.product_id
+LEFT JOIN category_translation t ON t.product_category_name = p.product_category_name
+GROUP BY 1 ORDER BY receita_itens DESC, categoria NULLS LAST LIMIT 10
+"""
+
+TOP_CATEGORIES_BY_ORDERS_SQL = f"""{_FACT}
+SELECT categoria, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS payment_value
+FROM f WHERE categoria IS NOT NULL GROUP BY 1 ORDER BY payment_value DESC, categoria LIMIT 10
+"""
+
+TOP_CITIES_BY_REVENUE_SQL = f"""{_FACT}
+SELECT customer_state,
+       regexp_replace(strip_accents(lower(regexp_replace(trim(customer_city), ' +', ' ', 'g'))), '\\p{{M}}+', '', 'g') AS cidade,
+       count(*) AS qtd_pedidos, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)) AS receita
+FROM f WHERE customer_city IS NOT NULL GROUP BY 1, 2
+ORDER BY receita DESC, customer_state, cidade LIMIT 10
+"""
+
+PAYMENT_TYPE_MIX_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL})
+SELECT payment_type, count(DISTINCT p.order_id) AS qtd_pedidos, count(*) AS qtd_pagamentos,
+       CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS valor,
+       100.0 * CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE)
+         / CAST(sum(sum(CAST(payment_value AS DECIMAL(18,2)))) OVER () AS DOUBLE) AS pct_valor,
+       avg(payment_installments) AS parcelas_media
+FROM order_payments p WHERE p.order_id IN (SELECT order_id FROM d)
+GROUP BY 1
+"""
+
+ORDER_VALUE_DISTRIBUTION_SQL = f"""{_PAID},
+v AS (SELECT CAST(pay.payment_value AS DOUBLE) AS x FROM d JOIN pay ON pay.order_id = d.order_id)
+SELECT * FROM (
+  SELECT 'count' AS statistic, CAST(count(x) AS DOUBLE) AS payment_value FROM v
+  UNION ALL SELECT 'mean', avg(x) FROM v
+  UNION ALL SELECT 'std', stddev_samp(x) FROM v
+  UNION ALL SELECT 'min', min(x) FROM v
+  UNION ALL SELECT '25%', quantile_cont(x, 0.25) FROM v
+  UNION ALL SELECT '50%', quantile_cont(x, 0.5) FROM v
+  UNION ALL SELECT '75%', quantile_cont(x, 0.75) FROM v
+  UNION ALL SELECT 'max', max(x) FROM v
+)
+"""

@@ -23,7 +23,12 @@ from orderscope.functions.expressions import (
     ratio_half_up,
     year_month,
 )
-from orderscope.plans.orders import build_delivered_orders, order_rows
+from orderscope.plans.orders import (
+    DELIVERED_ORDERS_SQL,
+    ORDER_FACT_SQL,
+    build_delivered_orders,
+    order_rows,
+)
 from orderscope.sources.tables import Tables, as_tables
 
 
@@ -191,3 +196,89 @@ def weekday_hour_orders(spark: SparkSession, source: "Tables | str") -> DataFram
         ((F.dayofweek(ts) + 5) % 7 + 1).cast("int").alias("dia_semana"),
         F.hour(ts).cast("int").alias("hora"),
     ).agg(F.count(F.lit(1)).alias("qtd_pedidos"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), compared with the plans above by the tests.
+
+_D = f"WITH d AS ({DELIVERED_ORDERS_SQL})"
+_F = f"WITH f AS ({ORDER_FACT_SQL})"
+
+
+def _sql_band(x: str, labels: tuple[str, str, str], null_in_last: bool = False) -> str:
+    last = f"ELSE '{labels[2]}'" if null_in_last else f"WHEN {x} IS NOT NULL THEN '{labels[2]}'"
+    return f"CASE WHEN {x} <= 0 THEN '{labels[0]}' WHEN {x} <= 5 THEN '{labels[1]}' {last} END"
+
+
+DELAY_REVIEWS_FRACTIONAL_SQL = f"""{_D},
+b AS (
+  SELECT order_id, {_sql_band("(epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date)) / 86400000000.0", BANDS_FRACTIONAL)} AS faixa_atraso
+  FROM d WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL
+)
+SELECT faixa_atraso, count(*) AS qtd_pedidos,
+       CAST((2 * 100 * sum(r.review_score) + count(r.review_score)) // (2 * count(r.review_score)) AS DOUBLE) / 100 AS nota_media
+FROM b JOIN order_reviews r ON r.order_id = b.order_id
+GROUP BY 1 ORDER BY nota_media DESC NULLS LAST, faixa_atraso
+"""
+
+DELAY_REVIEWS_WHOLE_DAYS_SQL = f"""{_D},
+a AS (
+  SELECT {_sql_band("d.atraso_dias", BANDS_WHOLE_DAYS)} AS faixa_atraso, avg(r.review_score) AS review_score
+  FROM d JOIN order_reviews r ON r.order_id = d.order_id
+  WHERE d.atraso_dias IS NOT NULL AND r.review_score IS NOT NULL GROUP BY 1
+)
+SELECT dom.faixa_atraso, a.review_score
+FROM (VALUES ('{BANDS_WHOLE_DAYS[0]}', 0), ('{BANDS_WHOLE_DAYS[1]}', 1), ('{BANDS_WHOLE_DAYS[2]}', 2)) dom(faixa_atraso, o)
+LEFT JOIN a ON a.faixa_atraso = dom.faixa_atraso ORDER BY dom.o
+"""
+
+DELAY_REVIEWS_BY_ORDER_SQL = f"""{_F}
+SELECT {_sql_band("atraso_dias", BANDS_BY_ORDER, True)} AS faixa_atraso,
+       round(avg(review_score), 2) AS nota_media, count(*) AS qtd_pedidos
+FROM f GROUP BY 1
+"""
+
+REVIEW_SCORE_BY_CATEGORY_SQL = f"""{_F}
+SELECT categoria, count(*) AS qtd_pedidos, count(review_score) AS qtd_avaliados, avg(review_score) AS nota_media
+FROM f GROUP BY 1
+"""
+
+CATEGORY_DELAY_REVIEWS_SQL = f"""{_F}
+SELECT categoria, {_sql_band("atraso_dias", BANDS_BY_ORDER, True)} AS faixa_atraso,
+       count(*) AS qtd_pedidos, avg(review_score) AS nota_media
+FROM f GROUP BY 1, 2
+"""
+
+REVIEW_DELAY_REGRESSION_SQL = f"""{_F}
+SELECT count(*) AS n, regr_slope(review_score, atraso_dias) AS slope,
+       regr_intercept(review_score, atraso_dias) AS intercept,
+       CASE WHEN var_pop(atraso_dias) > 0 THEN power(corr(atraso_dias, review_score), 2) END AS r2
+FROM f WHERE atraso_dias IS NOT NULL AND review_score IS NOT NULL
+"""
+
+DELIVERY_TIME_BY_STATE_SQL = f"""{_F}
+SELECT customer_state, count(*) AS qtd_pedidos, avg(tempo_entrega_dias) AS tempo_medio_dias,
+       avg(atraso_dias) AS atraso_medio_dias, count_if(atraso_dias > 0) AS qtd_atrasados,
+       100.0 * count_if(atraso_dias > 0) / nullif(count(atraso_dias), 0) AS pct_atrasados
+FROM f GROUP BY 1
+"""
+
+LATE_DELIVERY_RATE_BY_MONTH_SQL = f"""{_D}
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS mes, count(*) AS qtd_pedidos,
+       count_if(atraso_dias > 0) AS qtd_atrasados, 100.0 * count_if(atraso_dias > 0) / count(*) AS pct_atrasados
+FROM d WHERE atraso_dias IS NOT NULL GROUP BY 1
+"""
+
+DELIVERY_STAGE_TIMES_SQL = f"""{_D}
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS mes, count(*) AS qtd_pedidos,
+       avg((epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)) / 3600000000.0) AS horas_aprovacao,
+       avg((epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 3600000000.0) AS horas_coleta,
+       avg((epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date)) / 3600000000.0) AS horas_transporte
+FROM d GROUP BY 1
+"""
+
+WEEKDAY_HOUR_ORDERS_SQL = f"""{_D}
+SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS dia_semana,
+       CAST(hour(order_purchase_timestamp) AS INTEGER) AS hora, count(*) AS qtd_pedidos
+FROM d WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+"""
