@@ -41,7 +41,6 @@ PERSON = "customer_unique_id"
 # order_id is unique in the orders feed and every join below is many-to-one,
 # so counting rows per person counts distinct orders without a distinct
 # aggregate.
-_ALL = Window.partitionBy()  # used only on per-segment tables of a few rows
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
@@ -165,7 +164,7 @@ def rfm_segments(spark: SparkSession, source: "Tables | str") -> DataFrame:
     agg = s.groupBy("segmento").agg(
         F.count(F.lit(1)).alias("clientes"), money_total(F.sum("monetario")).alias("receita")
     )
-    return agg.withColumn("pct", percent("receita", F.sum("receita").over(_ALL))).orderBy(
+    return agg.withColumn("pct", percent("receita", F.sum("receita").over(Window.partitionBy()))).orderBy(
         F.desc("receita"), "segmento"
     )
 

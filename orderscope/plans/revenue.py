@@ -29,9 +29,8 @@ from orderscope.plans.orders import (
 )
 from orderscope.sources.tables import Tables, as_tables
 
-# One row per month, region or type: these small aggregated tables are the
-# only ones a whole-table window (running total, share of total) runs over.
-_ALL = Window.partitionBy()
+# Whole-table windows below (running totals, shares of a total) run only over
+# aggregated tables with one row per month, region or payment type.
 
 
 def _paid_sum(c: str = "payment_value") -> F.Column:
@@ -125,7 +124,7 @@ def state_revenue_share(spark: SparkSession, source: "Tables | str") -> DataFram
     """Each region's delivered revenue and its percentage of the total."""
     fact = order_rows(as_tables(spark, source), payments="left", customers="left")
     agg = fact.groupBy("customer_state").agg(_paid_sum().alias("receita"))
-    return agg.withColumn("pct", percent("receita", F.sum("receita").over(_ALL)))
+    return agg.withColumn("pct", percent("receita", F.sum("receita").over(Window.partitionBy())))
 
 
 def revenue_by_state_month(spark: SparkSession, source: "Tables | str") -> DataFrame:
@@ -206,7 +205,7 @@ def payment_type_mix(spark: SparkSession, source: "Tables | str") -> DataFrame:
         "qtd_pedidos",
         "qtd_pagamentos",
         "valor",
-        percent("valor", F.sum("valor").over(_ALL)).alias("pct_valor"),
+        percent("valor", F.sum("valor").over(Window.partitionBy())).alias("pct_valor"),
         "parcelas_media",
     )
 
