@@ -82,6 +82,37 @@ def _repeat_within(fact: DataFrame, by: str) -> DataFrame:
     )
 
 
+def repeat_rate_within(
+    spark: SparkSession,
+    source: "Tables | str",
+    by: tuple[str, ...] = ("customer_state", "ano_mes"),
+    where=None,
+) -> DataFrame:
+    """Repeat-buyer fraction recounted inside every slice of the fact table.
+
+    ``by`` names fact columns to slice on and ``where`` optionally filters
+    the fact rows first (a Column), as a dashboard filter would.  A person
+    repeats in a slice when they have more than one order inside it.
+    """
+    fact = order_rows(as_tables(spark, source), payments="left", customers="inner", categories="categoria" in by)
+    if where is not None:
+        fact = fact.where(where)
+    rows = fact.where(F.col(PERSON).isNotNull())
+    per = rows.groupBy(*by, PERSON).agg(F.count(F.lit(1)).alias("n"))
+    agg = per.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("clientes"), F.count_if(F.col("n") > 1).alias("recorrentes")
+    )
+    return agg.withColumn(
+        "taxa_recompra", F.try_divide(F.col("recorrentes").cast("double"), F.col("clientes"))
+    )
+
+
+def repeat_rate_by_slice(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Repeat-buyer fraction per region and purchase month (the dashboard's
+    default slicing of the repeat measure)."""
+    return repeat_rate_within(spark, source)
+
+
 def repeat_rate_by_state(spark: SparkSession, source: "Tables | str") -> DataFrame:
     """Repeat-buyer fraction among people with delivered orders, per region."""
     fact = order_rows(as_tables(spark, source), payments=None, customers="inner")
@@ -365,18 +396,21 @@ FROM per
 """
 
 
-def _sql_repeat_within(by: str) -> str:
+def _sql_repeat_within(*by: str) -> str:
+    keys = ", ".join(by)
+    groups = ", ".join(str(i + 1) for i in range(len(by)))
     return f"""{_F},
-per AS (SELECT {by}, customer_unique_id, count(DISTINCT order_id) AS n
-        FROM f WHERE customer_unique_id IS NOT NULL GROUP BY 1, 2)
-SELECT {by}, count(*) AS clientes, count_if(n > 1) AS recorrentes,
+per AS (SELECT {keys}, customer_unique_id, count(DISTINCT order_id) AS n
+        FROM f WHERE customer_unique_id IS NOT NULL GROUP BY {keys}, customer_unique_id)
+SELECT {keys}, count(*) AS clientes, count_if(n > 1) AS recorrentes,
        CAST(count_if(n > 1) AS DOUBLE) / count(*) AS taxa_recompra
-FROM per GROUP BY 1
+FROM per GROUP BY {groups}
 """
 
 
 REPEAT_RATE_BY_STATE_SQL = _sql_repeat_within("customer_state")
 REPEAT_RATE_BY_MONTH_SQL = _sql_repeat_within("ano_mes")
+REPEAT_RATE_BY_SLICE_SQL = _sql_repeat_within("customer_state", "ano_mes")
 
 RFM_METRICS_SQL = f"""{_D},
 anchor AS (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY AS a FROM d)

@@ -1,14 +1,17 @@
 """Writers for the fact table and report outputs.
 
-Each writer overwrites its output folder and counts the rows it wrote with
-``DataFrame.observe``, so the count comes from the same pass as the write.
+Each writer overwrites its output folder and reports how many rows the
+folder holds afterwards.  For Parquet that count is answered from the file
+footers without reading the data.  (``DataFrame.observe`` would count in the
+same pass, but it leaves a non-serializable observation manager on the
+session that later breaks Spark ML models holding a training summary.)
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType,
@@ -54,15 +57,18 @@ CSV_OPTIONS = {
 def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                   options: dict[str, str] | None = None) -> int:
     """Overwrite ``path`` with ``df`` and return the number of rows written."""
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = int(obs.get.get("rows", 0))
+    reader = df.sparkSession.read.format(fmt).schema(df.schema)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    if fmt == "csv":
+        reader = reader.option("multiLine", "true")
+    rows = reader.load(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
