@@ -47,8 +47,8 @@ def value_spans(df: DataFrame, column: str) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Linearly interpolated quantiles: position p (n - 1) of the sorted values."""
+    # spans are computed from a staged sort, so reading them twice is stable
     spans = value_spans(df, column)
-    spans = stage(spans, "quantile-spans")
     n = spans.agg(F.max("hi")).first()[0]
     if n is None:
         return [None for _ in probs]
