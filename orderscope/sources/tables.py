@@ -172,15 +172,27 @@ def _bind(df: DataFrame, schema: StructType, table: str, cast: bool) -> DataFram
     return df.select(*cols)
 
 
+# Stored column names already checked, per (application, path): one job
+# that loads the same tables for many reports reads their footers once.
+_CHECKED: dict[tuple[str, str], frozenset[str]] = {}
+
+
+def _stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        _CHECKED[key] = frozenset(c.lower() for c in spark.read.parquet(path).columns)
+    return _CHECKED[key]
+
+
 def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table stored as Parquet with its declared schema.
 
-    The file schema is only inspected (one footer) to fail on a missing
-    column; the scan itself uses the declared schema, so projections and
-    filters are pushed into the Parquet reader.
+    The file schema is only inspected (one footer, once per application and
+    path) to fail on a missing column; the scan itself uses the declared
+    schema, so projections and filters are pushed into the Parquet reader.
     """
     schema = SCHEMAS[table]
-    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    stored = _stored_columns(spark, path)
     missing = [f.name for f in schema.fields if f.name.lower() not in stored]
     if missing:
         raise MissingColumnError(f"{table}: declared columns missing: {missing}")

@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import check_against_sql
 
-MODULES = ("orders", "revenue", "satisfaction", "customers", "reports", "quality")
+MODULES = ("orders", "revenue", "satisfaction", "customers", "reports", "quality", "logistics")
 
 
 def _pairs():
