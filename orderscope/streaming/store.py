@@ -5,16 +5,19 @@ batches handed to an upsert job), in any order: a payment before its order,
 a review months late, a customer row after the order.  No watermark could
 drop such a row without changing the result, so instead every batch is
 
-1. landed: its rows are appended to ``landing/<table>/batch=<id>``
-   (overwritten when the same batch is merged again);
+1. landed: its rows are appended to ``landing/<table>``, by order bucket
+   (a hash of order_id) and batch id for the order feeds, by batch id for
+   the lookup tables (overwritten when the same batch is merged again);
 2. traced: the order_ids whose result can change are found from the batch
    rows (directly by order_id, or through customer_id, product_id and
    category code for the lookup tables);
-3. recomputed: the per-order rows of just those orders are rebuilt from all
-   landed rows with the same plan functions as the batch reports;
-4. committed: the new snapshot (previous snapshot minus the affected orders,
-   plus their new rows) is written as ``snapshot/v=<id>``, then a commit
-   marker for the batch.
+3. recomputed: the per-order rows of just those orders are rebuilt with the
+   same plan functions as the batch reports, from the landed rows of the
+   buckets those orders fall in;
+4. committed: each touched bucket gets a new version (its previous rows
+   minus the affected orders, plus their new rows) under
+   ``snapshot/v=<id>/bucket=<n>``, then commit rows naming the batch and
+   the buckets it wrote.
 
 A batch whose commit marker exists is skipped, and an interrupted batch is
 simply merged again from the start, so reruns and restarts neither lose nor
@@ -29,7 +32,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from orderscope.sources.tables import SCHEMAS, Tables
 
@@ -40,7 +43,24 @@ KEYS = {
     "category_translation": "product_category_name",
 }
 
-_COMMIT_SCHEMA = StructType([StructField("batch", LongType())])
+# Feeds whose rows belong to one order; they are stored by order bucket.
+ORDER_FEEDS = ("shop_orders", "order_items", "order_payments", "order_reviews")
+
+_COMMIT_SCHEMA = StructType(
+    [
+        StructField("batch", LongType()),
+        StructField("bucket", LongType()),
+        StructField("present", BooleanType()),
+    ]
+)
+
+
+def order_bucket(c: str = "order_id", buckets: int = 64):
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("long")
+
+
+def _missing(e: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
 
 
 class OrderSnapshotStore:
@@ -49,6 +69,11 @@ class OrderSnapshotStore:
     ``build`` turns raw :class:`Tables` into rows keyed by ``order_id``; it
     must give each order's row from that order's raw rows and the lookup
     tables alone, which holds for the fact table and its per-order parts.
+
+    Order feeds are landed and the snapshot is written by order bucket
+    (``pmod(xxhash64(order_id), buckets)``).  A batch reads the landed rows
+    of the buckets it touches only (partition pruning) and writes new
+    versions of those buckets only; the other buckets keep their version.
     """
 
     def __init__(
@@ -57,43 +82,64 @@ class OrderSnapshotStore:
         root: str,
         build: Callable[[Tables], DataFrame],
         tables: tuple[str, ...] = tuple(SCHEMAS),
+        buckets: int = 64,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.build = build
         self.tables = tables
+        self.buckets = buckets
 
     # -- storage layout ---------------------------------------------------
     def _landing(self, table: str) -> str:
         return f"{self.root}/landing/{table}"
 
-    def _snapshot(self, batch: int) -> str:
-        return f"{self.root}/snapshot/v={batch:012d}"
+    def _snapshots(self) -> str:
+        return f"{self.root}/snapshot"
 
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def committed(self) -> list[int]:
+    def _commit_rows(self) -> list:
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits()).collect()
-        except Exception as e:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits()).collect()
+        except Exception as e:
+            if _missing(e):
                 return []
             raise
-        return sorted(r["batch"] for r in rows if r["batch"] is not None)
+
+    def committed(self) -> list[int]:
+        """Merged batch ids (one commit row per touched bucket, at most
+        ``buckets`` rows per batch)."""
+        return sorted({r["batch"] for r in self._commit_rows() if r["batch"] is not None})
+
+    def _versions(self) -> dict[int, tuple[int, bool]]:
+        """Latest snapshot version of every bucket written so far, and
+        whether that version holds any rows."""
+        latest: dict[int, tuple[int, bool]] = {}
+        for r in self._commit_rows():
+            b = r["bucket"]
+            if b is not None and (b not in latest or r["batch"] > latest[b][0]):
+                latest[b] = (r["batch"], bool(r["present"]))
+        return latest
 
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    def _landed(self, table: str, upto: int) -> DataFrame:
-        schema = StructType(SCHEMAS[table].fields + [StructField("batch", LongType())])
+    def _landed(self, table: str, upto: int, buckets: list[int] | None = None) -> DataFrame:
+        extra = [StructField("batch", LongType())]
+        if table in ORDER_FEEDS:
+            extra = [StructField("bucket", LongType())] + extra
+        schema = StructType(SCHEMAS[table].fields + extra)
         try:
             df = self.spark.read.schema(schema).parquet(self._landing(table))
         except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            if _missing(e):
                 return self._empty(table)
             raise
         df = df.where(F.col("batch") <= upto)
+        if buckets is not None and table in ORDER_FEEDS:
+            df = df.where(F.col("bucket").isin(buckets))
         key = KEYS.get(table)
         cols = [f.name for f in SCHEMAS[table].fields]
         if key:
@@ -104,18 +150,31 @@ class OrderSnapshotStore:
             return latest.select(key, "r.*").select(*cols)
         return df.select(*cols)
 
-    def _tables(self, upto: int) -> Tables:
+    def _tables(self, upto: int, buckets: list[int] | None = None) -> Tables:
         frames = {
-            t: (self._landed(t, upto) if t in self.tables else self._empty(t)) for t in SCHEMAS
+            t: (self._landed(t, upto, buckets) if t in self.tables else self._empty(t)) for t in SCHEMAS
         }
         return _tables_of(self.spark, frames)
 
+    def _read_buckets(self, versions: dict[int, tuple[int, bool]]) -> DataFrame | None:
+        # explicit bucket folders: listing cost follows the bucket count,
+        # not the number of versions written so far
+        paths = [
+            f"{self._snapshots()}/v={v}/bucket={b}"
+            for b, (v, present) in sorted(versions.items())
+            if present
+        ]
+        if not paths:
+            return None
+        return (
+            self.spark.read.option("basePath", self._snapshots())
+            .parquet(*paths)
+            .drop("v", "bucket")
+        )
+
     # -- merging ----------------------------------------------------------
     def current(self) -> DataFrame | None:
-        done = self.committed()
-        if not done:
-            return None
-        return self.spark.read.parquet(self._snapshot(done[-1]))
+        return self._read_buckets(self._versions())
 
     def merge(self, batch: int, frames: dict[str, DataFrame]) -> bool:
         """Merge one batch of raw rows; returns False if it was merged before."""
@@ -124,36 +183,80 @@ class OrderSnapshotStore:
             return False
         if done and batch < done[-1]:
             raise ValueError(f"batch {batch} is older than the last merged batch {done[-1]}")
+        self._land(batch, frames)
+        everything = self._tables(batch)
+        affected = self._affected(everything, frames).distinct().withColumn(
+            "bucket", order_bucket("order_id", self.buckets)
+        )
+        touched = sorted(r["bucket"] for r in affected.select("bucket").distinct().collect())
+        commit = [(batch, None, None)]
+        if touched:
+            ids = affected.select("order_id")
+            local = self._tables(batch, touched)
+            scoped = _tables_of(
+                self.spark,
+                {
+                    "shop_orders": local.orders.join(ids, "order_id", "left_semi"),
+                    "shop_customers": local.customers,
+                    "order_items": local.items.join(ids, "order_id", "left_semi"),
+                    "order_payments": local.payments.join(ids, "order_id", "left_semi"),
+                    "order_reviews": local.reviews.join(ids, "order_id", "left_semi"),
+                    "products": local.products,
+                    "category_translation": local.translation,
+                },
+            )
+            fresh = self.build(scoped)
+            versions = self._versions()
+            previous = self._read_buckets({b: versions[b] for b in touched if b in versions})
+            if previous is not None:
+                fresh = previous.join(ids, "order_id", "left_anti").unionByName(fresh)
+            target = f"{self._snapshots()}/v={batch}"
+            fresh = fresh.withColumn("bucket", order_bucket("order_id", self.buckets))
+            fresh.write.mode("overwrite").partitionBy("bucket").parquet(target)
+            # a touched bucket left without rows still gets a new (empty)
+            # version, so its older rows stop counting
+            written = {
+                r["bucket"]
+                for r in self.spark.read.schema(fresh.schema).parquet(target)
+                .select("bucket")
+                .distinct()
+                .collect()
+            }
+            commit += [(batch, b, b in written) for b in touched if b in written or b in versions]
+        self._commit(batch, commit)
+        return True
+
+    def _land(self, batch: int, frames: dict[str, DataFrame]) -> None:
         for table, df in frames.items():
             if table not in self.tables:
                 continue
             cols = [f.name for f in SCHEMAS[table].fields]
-            df.select(*cols).write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch}")
-        everything = self._tables(batch)
-        affected = self._affected(everything, frames).distinct()
-        scoped = _tables_of(
-            self.spark,
-            {
-                "shop_orders": everything.orders.join(affected, "order_id", "left_semi"),
-                "shop_customers": everything.customers,
-                "order_items": everything.items.join(affected, "order_id", "left_semi"),
-                "order_payments": everything.payments.join(affected, "order_id", "left_semi"),
-                "order_reviews": everything.reviews.join(affected, "order_id", "left_semi"),
-                "products": everything.products,
-                "category_translation": everything.translation,
-            },
+            rows = df.select(*cols)
+            if table in ORDER_FEEDS:
+                (
+                    rows.withColumn("bucket", order_bucket("order_id", self.buckets))
+                    .withColumn("batch", F.lit(batch).cast("long"))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("bucket", "batch")
+                    .parquet(self._landing(table))
+                )
+            else:
+                rows.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch}")
+
+    def _commit(self, batch: int, rows: list[tuple[int, int | None, bool | None]]) -> None:
+        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+            self._commits()
         )
-        fresh = self.build(scoped)
-        previous = self.current()
-        if previous is not None:
-            fresh = previous.join(affected, "order_id", "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(self._snapshot(batch))
-        self.spark.createDataFrame([(batch,)], _COMMIT_SCHEMA).write.mode("append").json(self._commits())
-        return True
 
     def _affected(self, everything: Tables, frames: dict[str, DataFrame]) -> DataFrame:
+        # lookup rows reach their orders through a scan of the landed order
+        # keys, so that scan runs only when the batch has such rows
+        frames = {
+            t: df for t, df in frames.items() if t in ORDER_FEEDS or not df.isEmpty()
+        }
         ids: list[DataFrame] = []
-        for table in ("shop_orders", "order_items", "order_payments", "order_reviews"):
+        for table in ORDER_FEEDS:
             if table in frames and table in self.tables:
                 ids.append(frames[table].select("order_id"))
         if "shop_customers" in frames and "shop_customers" in self.tables:

@@ -93,3 +93,25 @@ def test_upsert_removes_orders_no_longer_delivered(spark, sf0001):
     after = upsert_order_fact(spark, root, [(1, {"shop_orders": changed})])
     assert after.where(F.col("order_id") == victim).count() == 0
     assert after.count() == first.count() - 1
+
+
+def test_upsert_handles_batches_that_empty_a_bucket(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    # a first batch with one undelivered order yields no fact rows at all
+    pending = t.orders.where(F.col("order_status") != "delivered").orderBy("order_id").limit(1)
+    assert upsert_order_fact(spark, root, [(0, {"shop_orders": pending})]).count() == 0
+    one = t.orders.where(F.col("order_status") == "delivered").orderBy("order_id").limit(1)
+    ids = one.select("order_id")
+    lookups = {"shop_customers": t.customers, "products": t.products, "category_translation": t.translation}
+    first = {
+        "shop_orders": one,
+        "order_items": t.items.join(ids, "order_id", "left_semi"),
+        "order_payments": t.payments.join(ids, "order_id", "left_semi"),
+        **lookups,
+    }
+    assert upsert_order_fact(spark, root, [(1, first)]).count() == 1
+    # canceling the only order of its bucket leaves that bucket empty
+    canceled = one.withColumn("order_status", F.lit("canceled"))
+    assert upsert_order_fact(spark, root, [(2, {"shop_orders": canceled})]).count() == 0
+    assert upsert_order_fact(spark, root, [(3, {"shop_orders": one})]).count() == 1
