@@ -143,6 +143,48 @@ def revenue_by_category_month(spark: SparkSession, source: "Tables | str") -> Da
     )
 
 
+def category_month_share(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Each dominant category's share of its month's delivered revenue, and
+    its running share of the year's revenue up to and including that month.
+
+    The windows run over the (category, month) aggregate, whose size is
+    bounded by categories times months, not by the orders.
+    """
+    cells = revenue_by_category_month(spark, source).select(
+        "categoria", "ano_mes", "receita_total", F.substring("ano_mes", 1, 4).alias("ano")
+    )
+    running = (
+        Window.partitionBy("categoria", "ano").orderBy("ano_mes").rangeBetween(Window.unboundedPreceding, 0)
+    )
+    # revenue of the whole year up to each month: one row per month
+    months = cells.groupBy("ano", "ano_mes").agg(F.sum("receita_total").alias("receita_mes"))
+    year_to_date = months.select(
+        F.col("ano_mes").alias("mes"),
+        "receita_mes",
+        money_total(
+            F.sum("receita_mes").over(
+                Window.partitionBy("ano").orderBy("ano_mes").rangeBetween(Window.unboundedPreceding, 0)
+            )
+        ).alias("receita_ano_acumulada"),
+    )
+    shares = cells.select(
+        "categoria",
+        "ano_mes",
+        "receita_total",
+        money_total(F.sum("receita_total").over(running)).alias("receita_categoria_acumulada"),
+    ).join(year_to_date, F.col("ano_mes").eqNullSafe(F.col("mes")), "inner").drop("mes")
+    return shares.select(
+        "categoria",
+        "ano_mes",
+        "receita_total",
+        money_total("receita_mes").alias("receita_mes"),
+        percent("receita_total", "receita_mes").alias("pct_mes"),
+        "receita_categoria_acumulada",
+        "receita_ano_acumulada",
+        percent("receita_categoria_acumulada", "receita_ano_acumulada").alias("pct_ano_acumulado"),
+    )
+
+
 def top_categories_by_items(
     spark: SparkSession, source: "Tables | str", k: int = 10
 ) -> DataFrame:
@@ -291,6 +333,25 @@ SELECT categoria, ano_mes, count(*) AS qtd_pedidos,
 FROM f GROUP BY 1, 2
 """
 
+CATEGORY_MONTH_SHARE_SQL = f"""
+WITH c AS (SELECT *, substr(ano_mes, 1, 4) AS ano FROM ({REVENUE_BY_CATEGORY_MONTH_SQL}) x),
+m AS (SELECT ano, ano_mes, sum(receita_total) AS receita_mes FROM c GROUP BY 1, 2),
+y AS (SELECT ano_mes, receita_mes,
+             CAST(sum(receita_mes) OVER (PARTITION BY ano ORDER BY ano_mes
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS receita_ano_acumulada
+      FROM m),
+r AS (SELECT categoria, ano_mes, receita_total,
+             CAST(sum(receita_total) OVER (PARTITION BY categoria, ano ORDER BY ano_mes
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS receita_categoria_acumulada
+      FROM c)
+SELECT r.categoria, r.ano_mes, r.receita_total, CAST(y.receita_mes AS DECIMAL(38,2)) AS receita_mes,
+       100.0 * CAST(r.receita_total AS DOUBLE) / nullif(CAST(y.receita_mes AS DOUBLE), 0) AS pct_mes,
+       r.receita_categoria_acumulada, y.receita_ano_acumulada,
+       100.0 * CAST(r.receita_categoria_acumulada AS DOUBLE)
+         / nullif(CAST(y.receita_ano_acumulada AS DOUBLE), 0) AS pct_ano_acumulado
+FROM r JOIN y ON r.ano_mes IS NOT DISTINCT FROM y.ano_mes
+"""
+
 TOP_CATEGORIES_BY_ITEMS_SQL = """
 SELECT coalesce(t.product_category_name_english, p.product_category_name) AS categoria,
        count(*) AS qtd_itens, CAST(sum(CAST(i.price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS receita_itens
