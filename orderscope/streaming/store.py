@@ -27,9 +27,11 @@ translation) keep the latest landed version of each key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -63,6 +65,30 @@ def _missing(e: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
 
 
+def _run_together(actions: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions as concurrent jobs and re-raise the
+    first failure.  Small per-table writes then share the executors instead
+    of leaving most of them idle one job after another."""
+    errors: list[BaseException] = []
+
+    def guarded(action: Callable[[], None]) -> None:
+        try:
+            action()
+        except BaseException as e:
+            errors.append(e)
+
+    threads = [InheritableThread(target=guarded, args=(a,)) for a in actions]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+
+
+_BUCKET_DIR = re.compile(r"/bucket=(\d+)/")
+
+
 class OrderSnapshotStore:
     """A per-order result table kept current batch by batch.
 
@@ -211,38 +237,41 @@ class OrderSnapshotStore:
             if previous is not None:
                 fresh = previous.join(ids, "order_id", "left_anti").unionByName(fresh)
             target = f"{self._snapshots()}/v={batch}"
-            fresh = fresh.withColumn("bucket", order_bucket("order_id", self.buckets))
+            fresh = fresh.withColumn("bucket", order_bucket("order_id", self.buckets)).hint(
+                "rebalance", "bucket"
+            )
             fresh.write.mode("overwrite").partitionBy("bucket").parquet(target)
             # a touched bucket left without rows still gets a new (empty)
-            # version, so its older rows stop counting
+            # version, so its older rows stop counting; the buckets written
+            # are read off the file listing, without a job
             written = {
-                r["bucket"]
-                for r in self.spark.read.schema(fresh.schema).parquet(target)
-                .select("bucket")
-                .distinct()
-                .collect()
+                int(m.group(1))
+                for f in self.spark.read.schema(fresh.schema).parquet(target).inputFiles()
+                if (m := _BUCKET_DIR.search(f))
             }
             commit += [(batch, b, b in written) for b in touched if b in written or b in versions]
         self._commit(batch, commit)
         return True
 
     def _land(self, batch: int, frames: dict[str, DataFrame]) -> None:
-        for table, df in frames.items():
-            if table not in self.tables:
-                continue
+        def land(table: str, df: DataFrame) -> Callable[[], None]:
             cols = [f.name for f in SCHEMAS[table].fields]
             rows = df.select(*cols)
             if table in ORDER_FEEDS:
-                (
+                return lambda: (
                     rows.withColumn("bucket", order_bucket("order_id", self.buckets))
                     .withColumn("batch", F.lit(batch).cast("long"))
+                    # few, whole files per bucket; AQE still splits a hot bucket
+                    .hint("rebalance", "bucket")
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("bucket", "batch")
                     .parquet(self._landing(table))
                 )
-            else:
-                rows.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch}")
+            return lambda: rows.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch}")
+
+        # each table has its own landing folder, so the writes are independent
+        _run_together([land(t, df) for t, df in frames.items() if t in self.tables])
 
     def _commit(self, batch: int, rows: list[tuple[int, int | None, bool | None]]) -> None:
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
