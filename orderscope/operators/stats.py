@@ -4,8 +4,9 @@
 ``percentile`` aggregate merges a map of every distinct value in one final
 task.  Here a column is first reduced to (distinct value, count) with a
 partial aggregation, that table is sorted by the distributed range sort,
-and running counts give each value its span of positions.  The quartile
-positions come from n alone, so only the handful of rows holding them are
+and running counts give each value its span of positions.  All columns
+share one sort (pairs of column name and value).  The quartile positions
+come from the counts alone, so only the handful of rows holding them are
 read back.
 """
 
@@ -22,14 +23,18 @@ DESCRIBE_STATS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 _POSITION_BITS = 33
 
 
-def value_spans(df: DataFrame, column: str) -> DataFrame:
-    """Distinct non-NULL values of ``column`` with 0-based [lo, hi] positions
-    in the sorted multiset of all its values."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
+def value_spans(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct non-NULL (column, value) pairs, values as doubles, with
+    0-based [lo, hi] positions in the sorted multiset of all pairs.
+
+    Pairs sort by column name, then value, so every column's values hold
+    one contiguous run of positions; one distributed sort serves them all.
+    """
+    doubles = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    pairs = doubles.unpivot([], columns, "_k", "_v").where(F.col("_v").isNotNull())
+    counts = pairs.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
     staged = stage(
-        counts.orderBy("_v").withColumn("_pos", F.monotonically_increasing_id()), "spans"
+        counts.orderBy("_k", "_v").withColumn("_pos", F.monotonically_increasing_id()), "spans"
     )
     staged = staged.withColumn("_pid", F.shiftright("_pos", _POSITION_BITS))
     per_part = staged.groupBy("_pid").agg(F.sum("_c").alias("_pc"))
@@ -38,6 +43,7 @@ def value_spans(df: DataFrame, column: str) -> DataFrame:
     offsets = per_part.select("_pid", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     spans = staged.join(F.broadcast(offsets), "_pid").select(
+        F.col("_k").alias("column"),
         F.col("_v").alias("value"),
         (F.col("_off") + F.sum("_c").over(within) - F.col("_c")).alias("lo"),
         (F.col("_off") + F.sum("_c").over(within) - 1).alias("hi"),
@@ -45,23 +51,41 @@ def value_spans(df: DataFrame, column: str) -> DataFrame:
     return spans
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Linearly interpolated quantiles: position p (n - 1) of the sorted values."""
-    # spans are computed from a staged sort, so reading them twice is stable
-    spans = value_spans(df, column)
-    n = spans.agg(F.max("hi")).first()[0]
-    if n is None:
-        return [None for _ in probs]
-    n = n + 1
+def exact_quantiles_of(
+    df: DataFrame,
+    columns: list[str],
+    probs: list[float],
+    counts: dict[str, int] | None = None,
+) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles (position p (n - 1) of the sorted
+    values) of several columns; NULLs are ignored.
+
+    ``counts`` gives each column's non-NULL count when the caller already
+    has it, which saves a pass.
+    """
+    if counts is None:
+        row = df.agg(*[F.count(F.col(c).cast("double")).alias(c) for c in columns]).first()
+        counts = {c: row[c] for c in columns}
+    out: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
+    present = sorted(c for c in columns if counts[c])
+    if not present:
+        return out
+    # each column's first position in the sort by (column, value)
+    start, offset = {}, 0
+    for c in present:
+        start[c] = offset
+        offset += counts[c]
     wanted = set()
-    for p in probs:
-        h = p * (n - 1)
-        wanted.update({math.floor(h), math.ceil(h)})
+    for c in present:
+        for p in probs:
+            h = p * (counts[c] - 1)
+            wanted.update({start[c] + math.floor(h), start[c] + math.ceil(h)})
     cond = None
     for pos in sorted(wanted):
-        c = (F.col("lo") <= pos) & (F.col("hi") >= pos)
-        cond = c if cond is None else cond | c
-    rows = spans.where(cond).select("value", "lo", "hi").collect()  # at most 2 per p
+        hit = (F.col("lo") <= pos) & (F.col("hi") >= pos)
+        cond = hit if cond is None else cond | hit
+    # at most two rows per column and probability
+    rows = value_spans(df, present).where(cond).select("value", "lo", "hi").collect()
 
     def at(pos: int) -> float:
         for r in rows:
@@ -69,15 +93,22 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[floa
                 return float(r["value"])
         raise AssertionError(pos)
 
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        lo, hi = math.floor(h), math.ceil(h)
-        a, b = at(lo), at(hi)
-        out.append(a + (b - a) * (h - lo))
+    for c in present:
+        values = []
+        for p in probs:
+            h = p * (counts[c] - 1)
+            lo, hi = math.floor(h), math.ceil(h)
+            a, b = at(start[c] + lo), at(start[c] + hi)
+            values.append(a + (b - a) * (h - lo))
+        out[c] = values
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    """Linearly interpolated quantiles of one column."""
+    return exact_quantiles_of(df, [column], probs)[column]
+
+
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, 25%, 50%, 75%, max of each column.
 
@@ -96,9 +127,12 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
             F.max(x).alias(f"{c}__max"),
         ]
     base = df.agg(*aggs).first()
+    quartiles = exact_quantiles_of(
+        df, columns, [0.25, 0.5, 0.75], {c: base[f"{c}__count"] for c in columns}
+    )
     values: dict[str, dict[str, float | None]] = {}
     for c in columns:
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        q = quartiles[c]
         std = base[f"{c}__std"]
         if std is not None and math.isnan(std):
             std = None

@@ -45,3 +45,29 @@ def test_exact_quantiles_interpolate(spark):
     assert d["count"] == 4 and d["min"] == 1.0 and d["max"] == 10.0 and d["50%"] == 2.5
     one = {r[0]: r[1] for r in describe(spark.createDataFrame([(5.0,)], "x double"), ["x"]).collect()}
     assert one["std"] is None and one["25%"] == 5.0
+
+
+def test_describe_columns_share_one_sort(spark):
+    # columns of different lengths, repeated values, a column of NULLs only,
+    # and names that sort in a different order than they are given
+    import numpy as np
+
+    rows = [(i % 7 - 3, None if i % 4 == 0 else float(i * i % 11), None) for i in range(203)]
+    df = spark.createDataFrame(rows, "zeta int, alpha double, empty double")
+    got = {r[0]: r[1:] for r in describe(df, ["zeta", "alpha", "empty"]).collect()}
+    for i, name in enumerate(["zeta", "alpha"]):
+        xs = np.array([r[i] for r in rows if r[i] is not None], dtype=float)
+        want = {
+            "count": float(len(xs)),
+            "mean": xs.mean(),
+            "std": xs.std(ddof=1),
+            "min": xs.min(),
+            "25%": np.percentile(xs, 25),
+            "50%": np.percentile(xs, 50),
+            "75%": np.percentile(xs, 75),
+            "max": xs.max(),
+        }
+        for stat, value in want.items():
+            assert abs(got[stat][i] - value) < 1e-9, (name, stat)
+    assert got["count"][2] == 0.0
+    assert all(got[s][2] is None for s in ("mean", "std", "min", "25%", "50%", "75%", "max"))
