@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderscope.jobs.export import Written, default_output
+from orderscope.operators.concurrent import run_together
 from orderscope.plans import customers, orders, reports, revenue, satisfaction
 from orderscope.sources.sinks import write_counted, write_fact_parquet
 from orderscope.sources.tables import Tables, as_tables
@@ -43,15 +44,23 @@ NOTEBOOK_REPORTS: dict[str, Report] = {
 }
 
 
+def report_writers(
+    spark: SparkSession, t: Tables, output: str, wanted: dict[str, Report]
+) -> list[Callable[[], tuple[str, Written]]]:
+    """One action per report: write it under ``output/<name>`` and count it."""
+
+    def write(name: str, report: Report) -> Callable[[], tuple[str, Written]]:
+        path = f"{output.rstrip('/')}/{name}"
+        return lambda: (name, Written(path, write_counted(report(spark, t), path)))
+
+    return [write(name, report) for name, report in wanted.items()]
+
+
 def run_reports(
     spark: SparkSession, source: "Tables | str", output: str, wanted: dict[str, Report]
 ) -> list[tuple[str, Written]]:
-    t = as_tables(spark, source)
-    done = []
-    for name, report in wanted.items():
-        path = f"{output.rstrip('/')}/{name}"
-        done.append((name, Written(path, write_counted(report(spark, t), path))))
-    return done
+    # the reports are independent, so their jobs share the executors
+    return run_together(report_writers(spark, as_tables(spark, source), output, wanted))
 
 
 def _summary(spark: SparkSession, done: list[tuple[str, Written]]) -> DataFrame:
@@ -70,7 +79,9 @@ def notebook_report_job(spark: SparkSession, source: "Tables | str", output: str
     """Write the exploratory report's tables and the fact export."""
     t = as_tables(spark, source)
     out = output or default_output(spark, "report")
-    done = run_reports(spark, t, out, NOTEBOOK_REPORTS)
     fact_path = f"{out.rstrip('/')}/order_fact"
-    done.append(("order_fact", Written(fact_path, write_fact_parquet(orders.build_order_fact(t), fact_path))))
-    return _summary(spark, done)
+
+    def fact() -> tuple[str, Written]:
+        return "order_fact", Written(fact_path, write_fact_parquet(orders.build_order_fact(t), fact_path))
+
+    return _summary(spark, run_together(report_writers(spark, t, out, NOTEBOOK_REPORTS) + [fact]))

@@ -10,6 +10,7 @@ quarantined rather than lost at read time.
 from __future__ import annotations
 
 import os
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -135,6 +136,8 @@ class Tables:
     translation: DataFrame
     source: str | None = None
     derived: dict = field(default_factory=dict)
+    _guard: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
+    _building: dict = field(default_factory=dict, repr=False, compare=False)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -148,9 +151,15 @@ class Tables:
         }
 
     def memo(self, key: str, build):
-        if key not in self.derived:
-            self.derived[key] = build()
-        return self.derived[key]
+        # one lock per key: reports running in parallel threads build each
+        # shared plan (some stage data while building) once; plans depend on
+        # each other without cycles, so these locks cannot deadlock
+        with self._guard:
+            lock = self._building.setdefault(key, threading.Lock())
+        with lock:
+            if key not in self.derived:
+                self.derived[key] = build()
+            return self.derived[key]
 
     def register_views(self, prefix: str = "") -> None:
         """Register every feed as a temporary view under its table name."""

@@ -31,11 +31,11 @@ import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from orderscope.operators.concurrent import run_together
 from orderscope.sources.tables import SCHEMAS, Tables
 
 KEYS = {
@@ -65,27 +65,6 @@ def _missing(e: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
 
 
-def _run_together(actions: list[Callable[[], None]]) -> None:
-    """Run independent Spark actions as concurrent jobs and re-raise the
-    first failure.  Small per-table writes then share the executors instead
-    of leaving most of them idle one job after another."""
-    errors: list[BaseException] = []
-
-    def guarded(action: Callable[[], None]) -> None:
-        try:
-            action()
-        except BaseException as e:
-            errors.append(e)
-
-    threads = [InheritableThread(target=guarded, args=(a,)) for a in actions]
-    for t in threads:
-        t.start()
-    for t in threads:
-        t.join()
-    if errors:
-        raise errors[0]
-
-
 _BUCKET_DIR = re.compile(r"/bucket=(\d+)/")
 
 
@@ -271,7 +250,7 @@ class OrderSnapshotStore:
             return lambda: rows.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch}")
 
         # each table has its own landing folder, so the writes are independent
-        _run_together([land(t, df) for t, df in frames.items() if t in self.tables])
+        run_together([land(t, df) for t, df in frames.items() if t in self.tables])
 
     def _commit(self, batch: int, rows: list[tuple[int, int | None, bool | None]]) -> None:
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(

@@ -67,3 +67,21 @@ def test_raw_csv_missing_column_fails(spark):
         f.write("product_category_name\nbrinquedos\n")
     with pytest.raises(MissingColumnError):
         read_csv_table(spark, path, "category_translation")
+
+
+@pytest.mark.parametrize("job, reports", [("sql_metrics_job", "SQL_METRICS"), ("notebook_report_job", "NOTEBOOK_REPORTS")])
+def test_report_jobs_write_each_report_whole(spark, odd_dir, job, reports):
+    # the reports run as concurrent jobs over one shared set of tables; each
+    # written folder must hold exactly the rows of the report run alone
+    from orderscope.jobs import reports as jobs
+
+    out = tempfile.mkdtemp(prefix="orderscope-reports-")
+    summary = {r["report"]: (r["rows"], r["path"]) for r in getattr(jobs, job)(spark, odd_dir, out).collect()}
+    wanted = getattr(jobs, reports)
+    assert set(wanted) <= set(summary)
+    for name, report in wanted.items():
+        rows, path = summary[name]
+        alone = report(spark, odd_dir)
+        written = spark.read.schema(alone.schema).parquet(path)
+        assert rows == written.count() == alone.count(), name
+        assert written.exceptAll(alone).isEmpty() and alone.exceptAll(written).isEmpty(), name
