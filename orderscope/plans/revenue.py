@@ -147,37 +147,32 @@ def category_month_share(spark: SparkSession, source: "Tables | str") -> DataFra
     """Each dominant category's share of its month's delivered revenue, and
     its running share of the year's revenue up to and including that month.
 
-    The windows run over the (category, month) aggregate, whose size is
-    bounded by categories times months, not by the orders.
+    One aggregate per (category, month); the month total, the year-to-date
+    total and the category's running total are windows over it, so each
+    window partition is bounded by categories times months, not by orders.
     """
     cells = revenue_by_category_month(spark, source).select(
         "categoria", "ano_mes", "receita_total", F.substring("ano_mes", 1, 4).alias("ano")
     )
+    month = Window.partitionBy("ano_mes")
+    # a range frame counts every category of the months up to this one
+    year_to_date = Window.partitionBy("ano").orderBy("ano_mes").rangeBetween(Window.unboundedPreceding, 0)
     running = (
         Window.partitionBy("categoria", "ano").orderBy("ano_mes").rangeBetween(Window.unboundedPreceding, 0)
     )
-    # revenue of the whole year up to each month: one row per month
-    months = cells.groupBy("ano", "ano_mes").agg(F.sum("receita_total").alias("receita_mes"))
-    year_to_date = months.select(
-        F.col("ano_mes").alias("mes"),
-        "receita_mes",
-        money_total(
-            F.sum("receita_mes").over(
-                Window.partitionBy("ano").orderBy("ano_mes").rangeBetween(Window.unboundedPreceding, 0)
-            )
-        ).alias("receita_ano_acumulada"),
-    )
     shares = cells.select(
         "categoria",
         "ano_mes",
         "receita_total",
+        money_total(F.sum("receita_total").over(month)).alias("receita_mes"),
         money_total(F.sum("receita_total").over(running)).alias("receita_categoria_acumulada"),
-    ).join(year_to_date, F.col("ano_mes").eqNullSafe(F.col("mes")), "inner").drop("mes")
+        money_total(F.sum("receita_total").over(year_to_date)).alias("receita_ano_acumulada"),
+    )
     return shares.select(
         "categoria",
         "ano_mes",
         "receita_total",
-        money_total("receita_mes").alias("receita_mes"),
+        "receita_mes",
         percent("receita_total", "receita_mes").alias("pct_mes"),
         "receita_categoria_acumulada",
         "receita_ano_acumulada",
