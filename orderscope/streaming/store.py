@@ -131,7 +131,9 @@ class OrderSnapshotStore:
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], SCHEMAS[table])
 
-    def _landed(self, table: str, upto: int, buckets: list[int] | None = None) -> DataFrame:
+    def _landed(
+        self, table: str, upto: int, buckets: list[int] | None = None, latest: bool = True
+    ) -> DataFrame:
         extra = [StructField("batch", LongType())]
         if table in ORDER_FEEDS:
             extra = [StructField("bucket", LongType())] + extra
@@ -147,7 +149,7 @@ class OrderSnapshotStore:
             df = df.where(F.col("bucket").isin(buckets))
         key = KEYS.get(table)
         cols = [f.name for f in SCHEMAS[table].fields]
-        if key:
+        if key and latest:
             # latest landed version of each key
             latest = df.groupBy(key).agg(
                 F.max_by(F.struct(*[c for c in cols if c != key]), F.col("batch")).alias("r")
@@ -155,9 +157,10 @@ class OrderSnapshotStore:
             return latest.select(key, "r.*").select(*cols)
         return df.select(*cols)
 
-    def _tables(self, upto: int, buckets: list[int] | None = None) -> Tables:
+    def _tables(self, upto: int, buckets: list[int] | None = None, latest: bool = True) -> Tables:
         frames = {
-            t: (self._landed(t, upto, buckets) if t in self.tables else self._empty(t)) for t in SCHEMAS
+            t: (self._landed(t, upto, buckets, latest) if t in self.tables else self._empty(t))
+            for t in SCHEMAS
         }
         return _tables_of(self.spark, frames)
 
@@ -189,7 +192,9 @@ class OrderSnapshotStore:
         if done and batch < done[-1]:
             raise ValueError(f"batch {batch} is older than the last merged batch {done[-1]}")
         self._land(batch, frames)
-        everything = self._tables(batch)
+        # every landed version, not just the latest: tracing through all of
+        # them finds a superset of the affected orders without a shuffle
+        everything = self._tables(batch, latest=False)
         affected = self._affected(everything, frames).distinct().withColumn(
             "bucket", order_bucket("order_id", self.buckets)
         )
