@@ -115,3 +115,36 @@ def test_upsert_handles_batches_that_empty_a_bucket(spark, sf0001):
     canceled = one.withColumn("order_status", F.lit("canceled"))
     assert upsert_order_fact(spark, root, [(2, {"shop_orders": canceled})]).count() == 0
     assert upsert_order_fact(spark, root, [(3, {"shop_orders": one})]).count() == 1
+
+
+def test_upsert_follows_later_customer_changes(spark, sf0001):
+    # a customer row that changes after its order landed, then an order that
+    # moves to another customer: the fact row follows the latest of each
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    one = t.orders.where(F.col("order_status") == "delivered").orderBy("order_id").limit(1)
+    ids = one.select("order_id")
+    customer = t.customers.join(one.select("customer_id"), "customer_id", "left_semi")
+    first = {
+        "shop_orders": one,
+        "order_items": t.items.join(ids, "order_id", "left_semi"),
+        "order_payments": t.payments.join(ids, "order_id", "left_semi"),
+        "shop_customers": customer,
+        "products": t.products,
+        "category_translation": t.translation,
+    }
+    upsert_order_fact(spark, root, [(1, first)])
+    # made-up region codes for the test
+    moved = customer.withColumn("customer_state", F.lit("ZZ"))
+    fact = upsert_order_fact(spark, root, [(2, {"shop_customers": moved})])
+    assert [r[0] for r in fact.select("customer_state").collect()] == ["ZZ"]
+    other = customer.withColumn("customer_id", F.lit("made-up-customer")).withColumn(
+        "customer_state", F.lit("YY")
+    )
+    fact = upsert_order_fact(
+        spark, root, [(3, {"shop_orders": one.withColumn("customer_id", F.lit("made-up-customer")), "shop_customers": other})]
+    )
+    assert [r[0] for r in fact.select("customer_state").collect()] == ["YY"]
+    # a later change to the first customer no longer touches the order
+    fact = upsert_order_fact(spark, root, [(4, {"shop_customers": customer})])
+    assert [r[0] for r in fact.select("customer_state").collect()] == ["YY"]
