@@ -37,12 +37,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in the checkpoint folder and read it back.
 
     Runs the plan once; every later use reads the same rows.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/staged-{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
+    return spark.read.schema(df.schema).parquet(path)
