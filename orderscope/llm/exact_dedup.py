@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from orderscope.llm.tables import read_table
 from orderscope.operators.staging import checkpoint_root, stage
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep the state on disk.  Each of many small stores would otherwise reserve
+#: megabytes of disk ahead of its data.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def text_digest(text: Column) -> Column:
@@ -40,14 +44,16 @@ def update_groups(records: DataFrame, folder: str) -> DataFrame:
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         groups.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/state").trigger(
             availableNow=True
         ).foreachBatch(write).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     changes = spark.read.schema(groups.schema).parquet(f"{folder}/changes")
     return changes.groupBy("digest", "size").agg(
         F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")
