@@ -27,7 +27,7 @@ from orderscope.operators.staging import stage
 #: Pivots, taken from the vectors by a hash of their ids.
 PIVOTS = 32
 #: Vectors in one annulus.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 2048
 #: Relative slack of the distance bounds against rounding.
 SLACK = 1e-6
 
@@ -53,6 +53,15 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def smallest_type(largest: float) -> str:
+    """The smallest type that holds whole numbers up to ``largest``."""
+    return next((t for t in ("i1", "i2", "i4") if largest <= np.iinfo(t).max), "f8")
+
+
+def _unpack(vectors: bytes, kind: str, width: int) -> np.ndarray:
+    return np.frombuffer(vectors, kind).reshape(-1, width).astype(np.float64)
+
+
 def _level(vectors: np.ndarray, longest: float) -> np.ndarray:
     """The component that brings each vector to the common length."""
     return np.sqrt(np.maximum(longest - (vectors**2).sum(1), 0))
@@ -64,7 +73,7 @@ def _distances(squares: np.ndarray, products: np.ndarray, longest: float) -> np.
     return np.sqrt(np.maximum(squares[:, None] + longest - 2 * products, 0))
 
 
-def build_index(vectors: DataFrame, pivots: np.ndarray, longest: float, width: int) -> DataFrame:
+def build_index(vectors: DataFrame, pivots: np.ndarray, longest: float, width: int, kind: str) -> DataFrame:
     """Blocks of at most :data:`BLOCK_ROWS` vectors with the same nearest pivot
     and neighbouring distances to it."""
     pivot_level = _level(pivots, longest)
@@ -79,7 +88,7 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, longest: float, width: i
                 batch.column(0),
                 pa.array(nearest, pa.int32()),
                 pa.array(distance[np.arange(len(rows)), nearest]),
-                pa.array([r.tobytes() for r in rows], pa.binary()),
+                pa.array([r.tobytes() for r in rows.astype(kind)], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["id", "pivot", "distance", "vector"])
 
@@ -123,7 +132,7 @@ def _radius(vectors: np.ndarray, least: np.ndarray, longest: float) -> np.ndarra
 
 
 def start_queries(
-    blocks: DataFrame, pivots: np.ndarray, longest: float, width: int, k: int, every: int
+    blocks: DataFrame, pivots: np.ndarray, longest: float, width: int, kind: str, k: int, every: int
 ) -> DataFrame:
     """The queries of each block with the k-th best score they have in it, and
     the distances from each pivot that they have to reach."""
@@ -134,7 +143,7 @@ def start_queries(
         for batch in batches:
             out = []
             for block, ids, vectors in zip(*(batch.column(c).to_pylist() for c in ("block", "ids", "vectors"))):
-                ids, rows = np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, width)
+                ids, rows = np.frombuffer(ids, np.int64), _unpack(vectors, kind, width)
                 asked = ids % every == 0
                 if not asked.any():
                     continue
@@ -146,7 +155,7 @@ def start_queries(
                 reach = [
                     {"pivot": p, "low": low[p], "high": high[p], "at": float(away[:, p].mean())} for p in range(len(pivots))
                 ]
-                out.append((block, ids[asked].tobytes(), queries.tobytes(), least.tobytes(), reach))
+                out.append((block, ids[asked].tobytes(), queries.astype(kind).tobytes(), least.tobytes(), reach))
             if out:
                 reach_type = pa.list_(
                     pa.struct([("pivot", pa.int32()), ("low", pa.float64()), ("high", pa.float64()), ("at", pa.float64())])
@@ -158,7 +167,7 @@ def start_queries(
     return stage(blocks.select("block", "ids", "vectors").mapInArrow(started, _QUERIES), "vector-queries")
 
 
-def visit_annuli(visits: DataFrame, pivots: np.ndarray, longest: float, width: int, k: int) -> DataFrame:
+def visit_annuli(visits: DataFrame, pivots: np.ndarray, longest: float, width: int, kind: str, k: int) -> DataFrame:
     """(query_id, vec_id, score) of all rows that can be among the k best.
 
     ``visits`` are sorted by queries, pivot and gap, so one group of queries
@@ -174,7 +183,7 @@ def visit_annuli(visits: DataFrame, pivots: np.ndarray, longest: float, width: i
                 if current != (v["queries"], v["pivot"]):
                     current = (v["queries"], v["pivot"])
                     query_ids = np.frombuffer(v["query_ids"], np.int64)
-                    queries = np.frombuffer(v["query_vectors"]).reshape(-1, width)
+                    queries = _unpack(v["query_vectors"], kind, width)
                     least = np.frombuffer(v["least"])
                     p = v["pivot"]
                     away = np.sqrt(np.maximum((queries**2).sum(1) + norms[p] - 2 * queries @ pivots[p], 0))
@@ -183,7 +192,7 @@ def visit_annuli(visits: DataFrame, pivots: np.ndarray, longest: float, width: i
                 if not open_.any():
                     continue
                 ids = np.frombuffer(v["ids"], np.int64)
-                scores = _scores(queries[open_], np.frombuffer(v["vectors"]).reshape(-1, width), query_ids[open_], ids)
+                scores = _scores(queries[open_], _unpack(v["vectors"], kind, width), query_ids[open_], ids)
                 raised = np.maximum(least[open_], _kth_best(scores, k))
                 least = least.copy()
                 least[open_] = raised
@@ -213,14 +222,16 @@ def search(
     vectors = table.select(F.col(id_col).cast("long").alias("id"), whole_numbers(F.col(vector_col), scale).alias("vector"))
     vectors = vectors.where(F.col("vector").isNotNull() & F.col("id").isNotNull())
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    longest, width = vectors.agg(F.max(square), F.max(F.size("vector"))).first()
+    largest = F.array_max(F.transform("vector", F.abs))
+    longest, width, most = vectors.agg(F.max(square), F.max(F.size("vector")), F.max(largest)).first()
     if width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     pivots = _matrix(pa.array([r["vector"] for r in sample]), width)
 
-    blocks = build_index(vectors, pivots, longest, width)
-    queries = start_queries(blocks, pivots, longest, width, k, every)
+    kind = smallest_type(most)
+    blocks = build_index(vectors, pivots, longest, width, kind)
+    queries = start_queries(blocks, pivots, longest, width, kind, k, every)
     reach = queries.select("queries", F.explode("reach").alias("reach")).select("queries", "reach.*")
     annuli = blocks.select("block", "pivot", F.col("low").alias("inner"), F.col("high").alias("outer"))
     met = reach.join(annuli, "pivot").where((F.col("inner") <= F.col("high")) & (F.col("outer") >= F.col("low")))
@@ -235,7 +246,7 @@ def search(
         .sortWithinPartitions("queries", "pivot", "gap", "block")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = visit_annuli(visits, pivots, longest, width, k)
+    found = visit_annuli(visits, pivots, longest, width, kind, k)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
