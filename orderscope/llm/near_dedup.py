@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connect
@@ -73,31 +73,36 @@ def describe_sets(docs: DataFrame, size: int, id_col: str, text_col: str) -> Dat
 
 
 def shared_buckets(classes: DataFrame) -> DataFrame:
-    """(bucket, id, hub, members) for all buckets with more than one class; hub
+    """(bucket, band, id, hub, members) for all buckets with more than one class; hub
     is the smallest id in it."""
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(HASHES // BAND_ROWS - 1)),
         lambda i: F.xxhash64(i, F.substring("minima", i * BAND_ROWS + 1, F.lit(BAND_ROWS))),
     )
-    rows = classes.select("id", F.explode(bands).alias("bucket"))
+    rows = classes.select("id", F.posexplode(bands).alias("band", "bucket"))
     one = Window.partitionBy("bucket")
     counted = rows.withColumns({"hub": F.min("id").over(one), "members": F.count(F.lit(1)).over(one)})
-    return counted.where("members > 1").select("bucket", "id", "hub", "members")
+    return counted.where("members > 1").select("bucket", "band", "id", "hub", "members")
 
 
-def _agreement(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _estimate(equal_share: np.ndarray) -> np.ndarray:
     """Estimated similarity; unequal minima have the same byte once in 256."""
-    return ((one == other).mean(-1) - 1 / 256) / (1 - 1 / 256)
+    return (equal_share - 1 / 256) / (1 - 1 / 256)
 
 
-def _least_agreement(percent: int) -> float:
+def _least_estimate(percent: int) -> float:
     s = percent / 100
     return s - DOUBT * (s * (1 - s) / HASHES) ** 0.5
 
 
-def confirm(pairs: DataFrame, minima: DataFrame | None, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The (high, low) pairs whose full sets are similar enough.  ``minima``, if
-    given, first rules out pairs by their estimate."""
+def are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(other) - common)
+
+
+def confirm(pairs: DataFrame, minima: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The (high, low) pairs whose full sets are similar enough, after their
+    minima have ruled out most others."""
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +110,7 @@ def confirm(pairs: DataFrame, minima: DataFrame | None, texts: DataFrame, size:
                 np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES)
                 for c in ("high_minima", "low_minima")
             )
-            keep = _agreement(one, other) >= _least_agreement(percent)
+            keep = _estimate((one == other).mean(1)) >= _least_estimate(percent)
             yield batch.select(["high", "low"]).filter(pa.array(keep))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,11 +118,8 @@ def confirm(pairs: DataFrame, minima: DataFrame | None, texts: DataFrame, size:
             for rows in by_bytes(batch, "high_text", TEXT_BYTES // 2):
                 hubs = rows.column("low_text").dictionary_encode()
                 low_sets, places = list(shingle_sets(hubs.dictionary, size)), hubs.indices.to_pylist()
-                keep = []
-                for high, place in zip(shingle_sets(rows.column("high_text"), size), places):
-                    low = low_sets[place]
-                    common = len(np.intersect1d(high, low, assume_unique=True))
-                    keep.append(100 * common >= percent * (len(high) + len(low) - common))
+                highs = shingle_sets(rows.column("high_text"), size)
+                keep = [are_similar(high, low_sets[place], percent) for high, place in zip(highs, places)]
                 yield rows.select(["high", "low"]).filter(pa.array(keep, pa.bool_()))
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -126,68 +128,93 @@ def confirm(pairs: DataFrame, minima: DataFrame | None, texts: DataFrame, size:
         return pairs
 
     kind = pairs.schema["high"].dataType.simpleString()
-    if minima is not None:
-        pairs = with_both(pairs, minima, "minima").mapInArrow(likely, f"high {kind}, low {kind}")
+    pairs = with_both(pairs, minima, "minima").mapInArrow(likely, f"high {kind}, low {kind}")
     return with_both(pairs, texts, "text").mapInArrow(similar, f"high {kind}, low {kind}")
 
 
-def missed_pairs(buckets: DataFrame, stars: DataFrame, minima: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes in one bucket but in different components that may be
-    similar enough, without those compared before (with the bucket's hub).
+def missed_links(
+    buckets: DataFrame, stars: DataFrame, minima: DataFrame, texts: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """(high, low) links between classes of one bucket that ``stars`` leave in
+    different components; their hub has been compared with all of them.
 
-    Members of the hub's component only need comparing with the others.  They
-    are dealt to groups of bounded size, and each group gets all the others."""
+    Members outside the hub's component are apart.  They are compared with all
+    members, in groups of bounded size: blocks of those apart times blocks of
+    all.  A pair with several common buckets is compared in the first one."""
     labels = stars.select(F.col("high").alias("id"), F.col("low").alias("component"))
     hub_labels = stars.select(F.col("high").alias("hub"), F.col("low").alias("hub_component"))
     placed = (
         buckets.where("members > 2 and id != hub")
         .join(labels, "id", "left")
         .join(hub_labels, "hub", "left")
-        .select(
-            "bucket",
-            "id",
-            F.coalesce("component", "id").alias("component"),
-            (F.coalesce("component", "id") != F.coalesce("hub_component", "hub")).alias("apart"),
-            F.ceil(F.col("members") / GROUP_ROWS).cast("int").alias("groups"),
-        )
+        .withColumn("component", F.coalesce("component", "id"))
+        .withColumn("apart", F.col("component") != F.coalesce("hub_component", "hub"))
     )
-    open_buckets = placed.where("apart").select("bucket").distinct()
-    everywhere = F.sequence(F.lit(0), F.col("groups") - 1)
-    group = F.when(F.col("apart"), everywhere).otherwise(F.array(F.pmod(F.xxhash64("id"), F.col("groups")).cast("int")))
+    counts = placed.groupBy("bucket").agg(F.count_if("apart").alias("n_apart"), F.count(F.lit(1)).alias("n_all"))
+
+    def blocks(count: str) -> Column:
+        return F.ceil(F.col(count) / GROUP_ROWS).cast("int")
+
+    def own_block(count: str) -> Column:
+        return F.array(F.pmod(F.xxhash64("id"), blocks(count)).cast("int"))
+
+    def every_block(count: str) -> Column:
+        return F.sequence(F.lit(0), blocks(count) - 1)
+
+    rows = placed.join(counts.where("n_apart > 0 and n_all > 1"), "bucket")
+    sides = [
+        (rows.where("apart"), True, own_block("n_apart"), every_block("n_all")),
+        (rows, False, every_block("n_apart"), own_block("n_all")),
+    ]
+    dealt = None
+    for side, first, block, other_block in sides:
+        side = side.withColumn("block", F.explode(block)).withColumn("other_block", F.explode(other_block))
+        side = side.select("bucket", "band", "block", "other_block", F.lit(first).alias("first"), "id", "component", "apart")
+        dealt = side if dealt is None else dealt.unionByName(side)
+    group = ["bucket", "block", "other_block"]
     dealt = (
-        placed.join(open_buckets, "bucket", "left_semi")
-        .select("bucket", "id", "component", "apart", F.explode(group).alias("group"))
-        .join(minima.select("id", "minima"), "id")
-        .repartition("bucket", "group")
-        .sortWithinPartitions("bucket", "group", F.desc("apart"))
+        dealt.join(minima.select("id", "minima"), "id")
+        .join(texts, "id")
+        .repartition(*group)
+        .sortWithinPartitions(*group, F.desc("first"))
     )
     kind = buckets.schema["id"].dataType.simpleString()
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, others = None, []  # the members apart, which come first
-        for batch in batches:
+        current = None
+        for rows in (part for batch in batches for part in by_bytes(batch, "text", TEXT_BYTES)):
             highs, lows = [], []
-            for bucket, group, id_, component, apart, minima in zip(
-                *(batch.column(c).to_pylist() for c in ("bucket", "group", "id", "component", "apart", "minima"))
+            columns = (rows.column(c).to_pylist() for c in ("band", "first", "id", "component", "apart", "minima"))
+            keys = zip(*(rows.column(c).to_pylist() for c in group))
+            for key, shingles, (band, first, id_, component, apart, own) in zip(
+                keys, shingle_sets(rows.column("text"), size), zip(*columns)
             ):
-                if current != (bucket, group):
-                    current, others, known = (bucket, group), [], np.zeros((16, HASHES), np.uint8)
-                own = np.frombuffer(minima, np.uint8)
-                if others:
-                    near = np.flatnonzero(_agreement(known[: len(others)], own) >= _least_agreement(percent))
-                    for other, label in (others[i] for i in near):
-                        if label != component and other != id_:
-                            highs.append(max(id_, other))
-                            lows.append(min(id_, other))
-                if apart:
-                    if len(others) == len(known):
-                        known = np.concatenate([known, np.zeros_like(known)])
-                    known[len(others)] = own
-                    others.append((id_, component))
-            type_ = batch.schema.field("id").type
+                if current != key:
+                    current, known, linked = key, [], set()
+                    bands = np.zeros((16, HASHES // BAND_ROWS, BAND_ROWS), np.uint8)
+                own = np.frombuffer(own, np.uint8).reshape(-1, BAND_ROWS)
+                if first:
+                    if len(known) == len(bands):
+                        bands = np.concatenate([bands, np.zeros_like(bands)])
+                    bands[len(known)] = own
+                    known.append((id_, component, shingles))
+                    continue
+                equal = bands[: len(known)] == own
+                likely = _estimate(equal.mean((1, 2))) >= _least_estimate(percent)
+                likely &= equal.all(2).argmax(1) == band
+                for i in np.flatnonzero(likely):
+                    other, other_component, other_shingles = known[i]
+                    joint = (component, other_component)
+                    if component == other_component or joint in linked or (apart and other <= id_):
+                        continue
+                    if are_similar(shingles, other_shingles, percent):
+                        linked.add(joint)
+                        highs.append(max(id_, other))
+                        lows.append(min(id_, other))
+            type_ = rows.schema.field("id").type
             yield pa.RecordBatch.from_arrays([pa.array(highs, type_), pa.array(lows, type_)], ["high", "low"])
 
-    return dealt.mapInArrow(compared, f"high {kind}, low {kind}").distinct()
+    return dealt.mapInArrow(compared, f"high {kind}, low {kind}")
 
 
 def group_near_copies(
@@ -216,9 +243,9 @@ def group_near_copies(
 
     hubs = buckets.where("id != hub").select(F.col("id").alias("high"), F.col("hub").alias("low")).distinct()
     stars = connect(confirm(hubs, classes, texts, size, percent))
-    missed = stage(missed_pairs(buckets, stars, classes, percent), "missed-pairs")
+    missed = stage(missed_links(buckets, stars, classes, texts, size, percent), "missed-links")
     if not missed.isEmpty():
-        stars = connect(stars.unionByName(confirm(missed, None, texts, size, percent)))
+        stars = connect(stars.unionByName(missed))
 
     labels = classes.join(stars.withColumnRenamed("high", "id"), "id", "left").select(
         "digest", F.coalesce("low", "id").alias("component_id")
