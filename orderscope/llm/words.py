@@ -27,6 +27,13 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(pa.array(there)).dictionary_encode(), ends
 
 
+def hash_words(words: pa.DictionaryArray, letters: int | None = None) -> np.ndarray:
+    """A 64-bit code for every word, or for its first ``letters`` letters."""
+    different = words.dictionary if letters is None else pc.utf8_slice_codeunits(words.dictionary, 0, letters)
+    codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in different.to_pylist()), np.uint64, len(different))
+    return codes[np.asarray(words.indices)]
+
+
 def mix_bits(codes: np.ndarray) -> np.ndarray:
     codes = (codes ^ (codes >> np.uint64(32))) * _SPREAD
     return codes ^ (codes >> np.uint64(29))
@@ -37,9 +44,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     hashes.  A text with fewer words has its whole sequence as the only one; a
     text without words has none."""
     words, ends = split_words(texts)
-    codes = np.fromiter(
-        (xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()), np.uint64, len(words.dictionary)
-    )[np.asarray(words.indices)]
+    codes = hash_words(words)
     runs = np.zeros(max(0, len(codes) - size + 1), np.uint64)
     for i in range(size if len(runs) else 0):
         runs = mix_bits(runs + codes[i : i + len(runs)] + np.uint64(i + 1))
