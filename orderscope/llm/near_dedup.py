@@ -37,7 +37,7 @@ DOUBT = 5
 #: Classes of one bucket that are compared in one go.
 GROUP_ROWS = 2048
 #: Bytes of text that a Python worker turns into shingles at once.
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 4_000_000
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32) | np.uint32(1)

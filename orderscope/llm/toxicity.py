@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm.tables import read_table
+from orderscope.llm.tables import by_bytes, read_table
 from orderscope.llm.words import hash_words, split_words
 
 #: Labelled documents of each kind to learn from, at most.
@@ -33,6 +33,8 @@ LETTERS, WINDOW = 4, 16
 LEVEL = 9
 #: Bytes of the two dictionaries.
 ORDINARY_BYTES, TOXIC_BYTES = 16_384, 2_048
+#: Bytes of text that a Python worker turns into codes at once.
+TEXT_BYTES = 4_000_000
 #: How much more usual in toxic documents a word must be to enter the toxic dictionary.
 CONTRAST = 4
 #: Every document with this remainder of crc32(id) mod :data:`FOLDS` is held out.
@@ -107,7 +109,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1 for each text; higher is more likely toxic."""
-        features = measure(code_texts(texts), self.ordinary, self.toxic)
+        parts = by_bytes(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES)
+        measured = [measure(code_texts(part.column(0)), self.ordinary, self.toxic) for part in parts]
+        features = np.concatenate([np.zeros((0, 3)), *measured])
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + features @ self.weights[1:], -30, 30)))
 
 
