@@ -24,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ from orderscope.llm.words import split_words
 from orderscope.operators.staging import stage
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
+#: Bits of a word's corpus count, beside its place in a block in one number.
+COUNT_BITS = 42
 #: Added to the count of every word, and of one unknown word.
 ADDED = 0.1
 #: Share of all tokens that a word or an ending needs to be an item.
@@ -47,6 +50,14 @@ FOLDS, HELD_OUT = 10, 0
 END = "\n"
 
 
+def pack_tokens(tokens: np.ndarray) -> bytes:
+    return zstandard.compress(tokens.astype("<i4").tobytes(), 1)
+
+
+def unpack_tokens(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<i4")
+
+
 def held_out(id_: Column) -> Column:
     return F.crc32(id_.cast("string").cast("binary")) % FOLDS == HELD_OUT
 
@@ -70,7 +81,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
                 "ids": pa.array([rows.column("id").to_pylist()], pa.list_(rows.schema.field("id").type)),
                 "held": pa.array([held.tolist()], pa.list_(pa.bool_())),
                 "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                "tokens": pa.array([tokens.astype("<i4").tobytes()], pa.binary()),
+                "tokens": pa.array([pack_tokens(tokens)], pa.binary()),
                 "words": pa.array([[*words.dictionary.to_pylist(), END]], pa.list_(pa.string())),
                 "counts": pa.array([counts], pa.list_(pa.int64())),
             }
@@ -141,12 +152,13 @@ def place_items(blocks: DataFrame, counted: DataFrame, items: Items, tokens: int
     def placed(block: pa.Table, counts: pa.Table) -> pa.Table:
         words = block["words"].combine_chunks().flatten()
         count = np.zeros(len(words))
-        count[np.asarray(counts["place"])] = np.asarray(counts["count"])
+        known = np.asarray(counts["entry"])
+        count[known >> COUNT_BITS] = known & ((1 << COUNT_BITS) - 1)
         item = items.find(words)
         base = np.log10((count + ADDED) / (tokens + ADDED * (different + 1)))
         inner = np.log10((count + ADDED) / (items.total[item] + ADDED * (items.different[item] + 1)))
         inner[item < n_words] = 0
-        order = np.frombuffer(block["tokens"][0].as_buffer(), "<i4")
+        order = unpack_tokens(block["tokens"][0].as_py())
         lengths = np.asarray(block["lengths"].combine_chunks().flatten())
         starts = np.cumsum(lengths) - lengths
 
@@ -157,7 +169,7 @@ def place_items(blocks: DataFrame, counted: DataFrame, items: Items, tokens: int
             "ids": block["ids"].combine_chunks(),
             "held": block["held"].combine_chunks(),
             "lengths": block["lengths"].combine_chunks(),
-            "items": pa.array([item.astype("<i4")[order].tobytes()], pa.binary()),
+            "items": pa.array([pack_tokens(item[order])], pa.binary()),
             "known": per_document((count > 0).astype(np.int64), pa.int64()),
             "base": per_document(base, pa.float64()),
             "inner": per_document(inner, pa.float64()),
@@ -166,13 +178,14 @@ def place_items(blocks: DataFrame, counted: DataFrame, items: Items, tokens: int
 
     schema = f"ids {id_list}, held array<boolean>, lengths array<int>, items binary, known array<long>, base array<double>, inner array<double>"
     texts = blocks.select("block", "ids", "held", "lengths", "tokens", "words").groupBy("block")
-    return texts.cogroup(counted.select("block", "place", "count").groupBy("block")).applyInArrow(placed, schema)
+    entry = F.shiftleft(F.col("place").cast("long"), COUNT_BITS) + F.col("count")
+    return texts.cogroup(counted.select("block", entry.alias("entry")).groupBy("block")).applyInArrow(placed, schema)
 
 
 def _sequences(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The items of a block, and where its documents start."""
     lengths = np.asarray(row["lengths"])
-    return np.frombuffer(row["items"], "<i4"), np.cumsum(lengths) - lengths
+    return unpack_tokens(row["items"]), np.cumsum(lengths) - lengths
 
 
 def count_contexts(placed: DataFrame, classes: np.ndarray, end: int) -> np.ndarray:
