@@ -246,23 +246,31 @@ def format_millions(v: "Column | str", places: int = 2) -> Column:
     return F.concat(F.lit("R$ "), F.translate(num, ".", ","), F.lit(" mi"))
 
 
-def format_percent(p: "Column | str", places: int = 0) -> Column:
+def format_count(n: "Column | str") -> Column:
+    """A whole number with a comma before each group of three digits."""
+    return F.format_number(col(n).cast("bigint"), 0)
+
+
+def format_decimal(v: "Column | str", places: int = 2) -> Column:
     pattern = "0." + "0" * places if places else "0"
-    return F.concat(F.call_function("format_number", col(p).cast("double"), F.lit(pattern)), F.lit("%"))
+    return F.call_function("format_number", col(v).cast("double"), F.lit(pattern))
+
+
+def format_percent(p: "Column | str", places: int = 0) -> Column:
+    return F.concat(format_decimal(p, places), F.lit("%"))
 
 
 def _accent_fold_table() -> tuple[str, str]:
-    """Latin letters with accents and their unaccented base letters.
+    """Letters with accents, of any script, and their unaccented base letters.
 
-    Built by rule from the Unicode decomposition of the Latin blocks
-    (U+00C0-U+024F and U+1E00-U+1EFF): a letter whose canonical
-    decomposition is one base letter plus combining marks maps to that base.
+    Built by rule from the Unicode decomposition: a character whose canonical
+    decomposition is one base character plus combining marks maps to that base.
     """
+    import sys
     import unicodedata
 
     src, dst = [], []
-    for cp in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
-        ch = chr(cp)
+    for ch in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
         decomposed = unicodedata.normalize("NFD", ch)
         base = "".join(c for c in decomposed if not unicodedata.combining(c))
         if len(base) == 1 and base != ch:

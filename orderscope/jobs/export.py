@@ -21,8 +21,8 @@ from orderscope.sources.sinks import (
     write_fact_csv,
     write_fact_parquet,
 )
-from orderscope.sources.tables import Tables, as_tables
-from orderscope.plans.quality import timestamp_quarantine
+from orderscope.sources.tables import Tables, as_tables, load_tables
+from orderscope.plans.quality import bad_timestamps
 
 
 @dataclass
@@ -65,6 +65,18 @@ def quarantine_bad_timestamps(spark: SparkSession, source: "Tables | str", outpu
     """Write every unparseable timestamp value to ``{output}/timestamp_quarantine``
     beside the clean fact table in ``{output}/order_fact``."""
     t = as_tables(spark, source)
-    rows = write_counted(timestamp_quarantine(spark, t), f"{output}/timestamp_quarantine")
+    rows = write_counted(bad_timestamps(spark, t), f"{output}/timestamp_quarantine")
     write_fact_parquet(build_order_fact(t), f"{output}/order_fact")
     return Written(f"{output}/timestamp_quarantine", rows)
+
+
+def timestamp_quarantine(spark: SparkSession, source: "Tables | str", output: str | None = None) -> DataFrame:
+    """Set the bad timestamp values aside and return them as stored."""
+    written = quarantine_bad_timestamps(spark, source, output or default_output(spark, "clean"))
+    return spark.read.parquet(written.path)
+
+
+def fact_from_csv(spark: SparkSession, feeds: str, output: str | None = None) -> DataFrame:
+    """Build the fact table from CSV feeds alone, write it as CSV and return it
+    as stored.  An unquoted empty field is NULL; all other text is a value."""
+    return fact_csv_export(spark, load_tables(spark, feeds, fmt="csv", null_tokens=()), output)

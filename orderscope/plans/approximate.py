@@ -3,19 +3,17 @@
 * distinct buyers per month: HyperLogLog++ (``approx_count_distinct``);
 * percentiles and quintile edges: Greenwald-Khanna (``percentile_approx``),
   which returns actual column values within a rank error of 1/accuracy;
-* frequent products: mergeable Misra-Gries summaries built per partition
-  with pandas, then added up.  Each partition keeps at most ``k`` counters,
-  so memory and shuffle do not grow with the number of products.
+* frequent products: a frequent-items sketch (``approx_top_k``), whose memory
+  and shuffle do not grow with the number of products.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.functions.expressions import year_month
-from orderscope.plans.customers import PERSON, build_rfm_metrics, with_scalar
+from orderscope.plans.customers import PERSON, build_rfm_metrics
 from orderscope.plans.orders import build_delivered_orders
 from orderscope.sources.tables import Tables, as_tables
 
@@ -64,49 +62,18 @@ def approx_rfm_quintile_edges(
     return _percentile_rows(m, ["monetario", "recencia"], QUINTILE_EDGES, accuracy)
 
 
-def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Mergeable frequent-item summary of ``column``.
-
-    Returns (value, count) counters whose counts underestimate the true
-    frequency by at most n / (k + 1), plus the total row count n as a
-    column.  Each partition folds its Arrow batches into at most k counters
-    (add the batch's value counts, then subtract the (k+1)-th largest count
-    and drop what falls to zero); partition summaries are then added.
-    """
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            summary = summary.add(b[column].value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame(
-            {column: summary.index.astype(object), "c": summary.values.astype("int64"), "rows": 0}
-        )
-        yield pd.DataFrame({column: [None], "c": [0], "rows": [rows]})
-
-    parts = df.select(column).mapInPandas(summarize, f"{column} string, c long, rows long")
-    total = parts.agg(F.sum("rows").alias("n"))
-    counters = parts.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("c").alias("c"))
-    return with_scalar(counters, total)
-
-
 def approx_top_products(
-    spark: SparkSession,
-    source: "Tables | str",
-    share: float = 0.02,
-    k: int = 1000,
+    spark: SparkSession, source: "Tables | str", share: float = 0.02, tracked: int = 10_000
 ) -> DataFrame:
-    """Products holding at least ``share`` of all item lines, found from
-    Misra-Gries counters (error at most n / (k + 1))."""
+    """Products holding at least ``share`` of all item lines, from a sketch of
+    at most ``tracked`` counters filled in one pass over the lines."""
     t = as_tables(spark, source)
-    counters = misra_gries(t.items, "product_id", k)
-    # a product at the share keeps at least share*n - n/(k+1) counts; one
-    # below half the share cannot reach the cut
-    cut = F.col("n") * (share * 0.75)
-    return counters.where(F.col("c") >= cut).select(
-        "product_id", F.col("c").cast("bigint").alias("linhas_estimadas")
+    most = int(2 / share)  # no more products can hold half the share
+    sketch = t.items.agg(
+        F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
+    )
+    products = sketch.select("n", F.explode("top").alias("top"))
+    # a sketch may be off by far less than a quarter of the share
+    return products.where((F.col("top.count") >= F.col("n") * (share * 0.75)) & F.col("top.item").isNotNull()).select(
+        F.col("top.item").alias("product_id"), F.col("top.count").cast("bigint").alias("linhas_estimadas")
     )

@@ -146,7 +146,11 @@ def build_rfm_metrics(t: Tables) -> DataFrame:
         per = with_scalar(per, anchor)
         return per.select(
             PERSON,
-            F.greatest(whole_days("_anchor", "_last"), F.lit(1).cast("bigint")).alias("recencia"),
+            # NULL for a person whose purchase times are all unreadable
+            F.when(
+                F.col("_last").isNotNull(),
+                F.greatest(whole_days("_anchor", "_last"), F.lit(1).cast("bigint")),
+            ).alias("recencia"),
             "frequencia",
             "monetario",
         )
@@ -162,19 +166,17 @@ def rfm_metrics(spark: SparkSession, source: "Tables | str") -> DataFrame:
 def build_rfm_scores(t: Tables) -> DataFrame:
     def build():
         m = build_rfm_metrics(t)
+        # The second ranking reads the written rows of the first, so the joins
+        # below the metrics run once.  People without a recency rank last.
         by_spend = exact_rank(m, [F.col("monetario"), F.col(PERSON)], "_mr", "_mn")
-        by_recency = exact_rank(
-            m.where(F.col("recencia").isNotNull()).select(PERSON, "recencia"),
-            [F.col("recencia"), F.col(PERSON)],
-            "_rr",
-            "_rn",
-        ).select(PERSON, (6 - qcut_bucket("_rr", "_rn")).cast("int").alias("R"))
-        scored = by_spend.join(by_recency, PERSON, "left").select(
+        ranked = exact_rank(by_spend, [F.asc_nulls_last("recencia"), F.col(PERSON)], "_rr")
+        ranked = with_scalar(ranked, ranked.agg(F.count("recencia").alias("_rn")))
+        scored = ranked.select(
             PERSON,
             "recencia",
             "frequencia",
             "monetario",
-            "R",
+            F.when(F.col("recencia").isNotNull(), 6 - qcut_bucket("_rr", "_rn")).cast("int").alias("R"),
             qcut_bucket("_mr", "_mn").alias("M"),
             F.when(F.col("frequencia") > 1, 5).otherwise(1).cast("int").alias("F"),
         )
@@ -235,17 +237,15 @@ def build_rfm_scores_ntile(t: Tables) -> DataFrame:
         per = with_scalar(per, anchor).withColumn(
             "recencia", fractional_days("_anchor", "_last")
         )
-        by_last = exact_rank(
-            per.select(PERSON, "_last"), [F.desc_nulls_last("_last"), F.col(PERSON)], "_r", "_n"
-        ).select(PERSON, (6 - ntile_bucket("_r", "_n")).cast("int").alias("r_score"))
-        by_spend = exact_rank(
-            per.select(PERSON, "recencia", "frequencia", "monetario"),
-            [F.col("monetario"), F.col(PERSON)],
-            "_r",
-            "_n",
-        ).withColumn("m_score", ntile_bucket("_r", "_n"))
-        out = by_spend.join(by_last, PERSON, "inner")
-        return out.select(
+        by_last = exact_rank(per, [F.desc_nulls_last("_last"), F.col(PERSON)], "_r", "_n").select(
+            PERSON,
+            "recencia",
+            "frequencia",
+            "monetario",
+            (6 - ntile_bucket("_r", "_n")).cast("int").alias("r_score"),
+        )
+        by_spend = exact_rank(by_last, [F.col("monetario"), F.col(PERSON)], "_r", "_n")
+        return by_spend.withColumn("m_score", ntile_bucket("_r", "_n")).select(
             PERSON,
             "recencia",
             "frequencia",
@@ -415,7 +415,9 @@ REPEAT_RATE_BY_SLICE_SQL = _sql_repeat_within("customer_state", "ano_mes")
 RFM_METRICS_SQL = f"""{_D},
 anchor AS (SELECT max(order_purchase_timestamp) + INTERVAL 1 DAY AS a FROM d)
 SELECT c.customer_unique_id,
-       greatest(CAST(floor((epoch_us((SELECT a FROM anchor)) - epoch_us(max(d.order_purchase_timestamp))) / 86400000000.0) AS BIGINT), 1) AS recencia,
+       CASE WHEN max(d.order_purchase_timestamp) IS NOT NULL THEN
+         greatest(CAST(floor((epoch_us((SELECT a FROM anchor)) - epoch_us(max(d.order_purchase_timestamp))) / 86400000000.0) AS BIGINT), 1)
+       END AS recencia,
        count(DISTINCT d.order_id) AS frequencia,
        CAST(coalesce(sum(pay.payment_value), 0) AS DECIMAL(38,2)) AS monetario
 FROM d JOIN shop_customers c ON c.customer_id = d.customer_id
@@ -425,7 +427,7 @@ GROUP BY 1
 
 
 def _sql_qcut(r: str, n: str) -> str:
-    return f"CASE WHEN {n} = 1 THEN 1 ELSE greatest(1, (5 * ({r} - 1) + {n} - 2) // ({n} - 1)) END"
+    return f"CASE WHEN {r} IS NULL THEN NULL WHEN {n} = 1 THEN 1 ELSE greatest(1, (5 * ({r} - 1) + {n} - 2) // ({n} - 1)) END"
 
 
 def _sql_segment(r: str, m: str) -> str:

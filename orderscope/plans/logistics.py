@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.functions.expressions import money, money_total, percent
+from orderscope.functions.expressions import money, money_total, parse_timestamp, percent
 from orderscope.operators.ranking import exact_rank
-from orderscope.plans.orders import DELIVERED_ORDERS_SQL, build_delivered_orders
+from orderscope.plans.orders import DELIVERED_ORDERS_SQL, build_delivered_orders, build_review_means, sql_timestamp
 from orderscope.sources.tables import Tables, as_tables
 
 
@@ -63,6 +63,60 @@ def seller_delay_ranking(spark: SparkSession, source: "Tables | str") -> DataFra
     )
 
 
+def _seller_states(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/sellers.parquet").select("seller_id", "seller_state")
+
+
+def seller_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For every seller, the orders that arrived late, and how many of these
+    the seller had already handed over late."""
+    t = as_tables(spark, folder)
+    lines = t.items.groupBy("order_id", "seller_id").agg(F.min(parse_timestamp("shipping_limit_date")).alias("_limit"))
+    rows = (
+        lines.join(build_delivered_orders(t), "order_id")
+        .join(build_review_means(t).select("order_id", "review_score"), "order_id", "left")
+        .withColumn("_slow", F.col("order_delivered_carrier_date") > F.col("_limit"))
+        .withColumn("_late", F.col("atraso_dias") > 0)
+    )
+    sellers = rows.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("qtd_pedidos"),
+        F.count_if("_slow").alias("qtd_despacho_atrasado"),
+        F.count_if("_late").alias("qtd_atrasados"),
+        F.count_if(F.col("_slow") & F.col("_late")).alias("qtd_atraso_vendedor"),
+        percent(F.count_if("_late"), F.count("atraso_dias")).alias("pct_atrasados"),
+        F.avg("review_score").alias("nota_media"),
+    )
+    placed = sellers.join(_seller_states(spark, folder), "seller_id", "left")
+    return placed.select("seller_id", "seller_state", *sellers.columns[1:])
+
+
+def delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery time, delay, freight and reviews from each seller region to each
+    customer region.  An order counts once on each route of its lines."""
+    t = as_tables(spark, folder)
+    lines = t.items.select("order_id", "order_item_id", "seller_id", "freight_value").dropDuplicates(
+        ["order_id", "order_item_id"]
+    )
+    per_route = (
+        lines.join(_seller_states(spark, folder), "seller_id", "left")
+        .groupBy("order_id", "seller_state")
+        .agg(F.sum(money("freight_value")).alias("_freight"))
+    )
+    rows = (
+        per_route.join(build_delivered_orders(t), "order_id")
+        .join(build_review_means(t).select("order_id", "review_score"), "order_id", "left")
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    )
+    return rows.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("qtd_pedidos"),
+        F.avg("tempo_entrega_dias").alias("tempo_medio_dias"),
+        F.avg("atraso_dias").alias("atraso_medio_dias"),
+        percent(F.count_if(F.col("atraso_dias") > 0), F.count("atraso_dias")).alias("pct_atrasados"),
+        (F.sum("_freight").cast("double") / F.count(F.lit(1))).alias("frete_medio"),
+        F.avg("review_score").alias("nota_media"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 
@@ -88,3 +142,28 @@ SELECT seller_id, linhas, linhas_atrasadas, 100.0 * linhas_atrasadas / linhas AS
        row_number() OVER (ORDER BY 100.0 * linhas_atrasadas / linhas DESC, seller_id) AS posicao
 FROM s
 """
+
+_SCORES = "rev AS (SELECT order_id, avg(review_score) AS review_score FROM order_reviews GROUP BY 1)"
+
+SELLER_DELIVERY_REPORT_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}), {_SCORES},
+l AS (SELECT order_id, seller_id, min({sql_timestamp('shipping_limit_date')}) AS due FROM order_items GROUP BY 1, 2)
+SELECT l.seller_id, any_value(s.seller_state), count(*), count_if(order_delivered_carrier_date > due),
+       count_if(atraso_dias > 0), count_if(atraso_dias > 0 AND order_delivered_carrier_date > due),
+       100.0 * count_if(atraso_dias > 0) / nullif(count(atraso_dias), 0), avg(review_score)
+FROM l JOIN d USING (order_id) LEFT JOIN rev USING (order_id) LEFT JOIN sellers s ON s.seller_id = l.seller_id
+GROUP BY 1
+"""
+
+DELIVERY_ROUTES_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}), {_SCORES},
+l AS (SELECT order_id, order_item_id, any_value(seller_id) AS seller_id, any_value(freight_value) AS f
+      FROM order_items GROUP BY 1, 2),
+r AS (SELECT order_id, seller_state, sum(CAST(f AS DECIMAL(18,2))) AS f
+      FROM l LEFT JOIN sellers s ON s.seller_id = l.seller_id GROUP BY 1, 2)
+SELECT seller_state, customer_state, count(*), avg(tempo_entrega_dias), avg(atraso_dias),
+       100.0 * count_if(atraso_dias > 0) / nullif(count(atraso_dias), 0), CAST(sum(f) AS DOUBLE) / count(*), avg(review_score)
+FROM r JOIN d USING (order_id) LEFT JOIN rev USING (order_id)
+LEFT JOIN shop_customers c ON c.customer_id = d.customer_id
+GROUP BY 1, 2
+"""

@@ -69,20 +69,20 @@ def raw_load_validation(spark: SparkSession, source: "Tables | str") -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
-def timestamp_quarantine(spark: SparkSession, source: "Tables | str") -> DataFrame:
+def bad_timestamps(spark: SparkSession, source: "Tables | str") -> DataFrame:
     """Every distinct unparseable timestamp value with its table, order and column."""
     t = as_tables(spark, source)
     parts = []
-    for table, df in t.by_name().items():
-        for c in TIMESTAMP_COLUMNS.get(table, ()):
-            parts.append(
-                df.where(is_bad_timestamp(c)).select(
-                    F.lit(table).alias("table_name"),
-                    "order_id",
-                    F.lit(c).alias("column_name"),
-                    F.col(c).alias("raw_value"),
-                )
-            )
+    for table, columns in TIMESTAMP_COLUMNS.items():
+        # one scan per table: its bad values as an array
+        bad = F.array(
+            *[
+                F.when(is_bad_timestamp(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+                for c in columns
+            ]
+        )
+        values = t.by_name()[table].select("order_id", F.explode(F.array_compact(bad)).alias("bad"))
+        parts.append(values.select(F.lit(table).alias("table_name"), "order_id", "bad.*"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -259,7 +259,7 @@ def _sql_bad(c: str) -> str:
     return _BAD.format(c=c, parsed=sql_timestamp(c))
 
 
-TIMESTAMP_QUARANTINE_SQL = " UNION ".join(
+BAD_TIMESTAMPS_SQL = " UNION ".join(
     f"SELECT '{table}' AS table_name, order_id, '{c}' AS column_name, {c} AS raw_value FROM {table} WHERE {_sql_bad(c)}"
     for table, cols in TIMESTAMP_COLUMNS.items()
     for c in cols

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.expressions import (
+    format_count,
+    format_decimal,
     BANDS_WHOLE_DAYS,
     decimal_ratio,
     format_millions,
@@ -13,9 +15,9 @@ from orderscope.functions.expressions import (
     money_total,
     percent,
 )
-from orderscope.plans.customers import build_rfm_scores
+from orderscope.plans.customers import build_rfm_scores, mean_frequency, repeat_rate, with_scalar
 from orderscope.plans.orders import ORDER_FACT_SQL, build_delivered_orders, build_order_fact, order_rows
-from orderscope.plans.revenue import build_monthly_series, top_categories_by_orders
+from orderscope.plans.revenue import build_monthly_series, monthly_revenue, top_categories_by_orders
 from orderscope.plans.satisfaction import delay_reviews_whole_days
 from orderscope.sources.tables import Tables, as_tables
 
@@ -117,8 +119,8 @@ def fact_reconciliation(spark: SparkSession, source: "Tables | str") -> DataFram
         F.lit(1).alias("_k"),
     )
     monthly = (
-        order_rows(t, payments="inner")
-        .agg(money_total(F.coalesce(F.sum("payment_value"), F.lit(0))).alias("receita_mensal"))
+        monthly_revenue(spark, t)
+        .agg(money_total(F.coalesce(F.sum("receita_total"), F.lit(0))).alias("receita_mensal"))
         .withColumn("_k", F.lit(1))
     )
     series = build_monthly_series(t).agg(
@@ -143,6 +145,31 @@ def fact_reconciliation(spark: SparkSession, source: "Tables | str") -> DataFram
     )
 
 
+def report_figures(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """The figures that the report and the export print, as text ready to show."""
+    t = as_tables(spark, source)
+    repeat = repeat_rate(spark, t).select("total_clientes", "clientes_recorrentes")
+    exported = build_order_fact(t).agg(F.count(F.lit(1)).alias("linhas"))
+    one = with_scalar(with_scalar(repeat, mean_frequency(spark, t)), exported)
+    share = F.try_divide(F.lit(100.0) * F.col("clientes_recorrentes"), F.col("total_clientes"))
+    figures = [
+        ("Total de clientes únicos", F.col("total_clientes"), format_count("total_clientes")),
+        ("Clientes recorrentes", F.col("clientes_recorrentes"), format_count("clientes_recorrentes")),
+        ("Taxa de recompra", share, format_percent(share, 2)),
+        (
+            "Frequência média de compra",
+            F.col("frequencia_media"),
+            F.concat(format_decimal("frequencia_media"), F.lit(" pedidos por cliente")),
+        ),
+        ("Base analitica exportada", F.col("linhas"), F.concat(format_count("linhas"), F.lit(" linhas"))),
+    ]
+    rows = [
+        F.struct(F.lit(i).alias("position"), F.lit(name).alias("nome"), value.cast("double").alias("valor"), label.alias("rotulo"))
+        for i, (name, value, label) in enumerate(figures, 1)
+    ]
+    return one.select(F.inline(F.array(*rows)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 

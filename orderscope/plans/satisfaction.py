@@ -198,6 +198,33 @@ def weekday_hour_orders(spark: SparkSession, source: "Tables | str") -> DataFram
     ).agg(F.count(F.lit(1)).alias("qtd_pedidos"))
 
 
+def repeat_after_first_order(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Share of people who buy again, by the delay band and the review score of
+    their first order.
+
+    One aggregation per person finds the first order and the latest purchase;
+    a purchase at the time of the first one is no return.
+    """
+    rows = order_rows(as_tables(spark, source), payments=None, customers="inner", reviews=True)
+    rows = rows.where(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
+    order = F.struct("order_purchase_timestamp", "order_id", "atraso_dias", "review_score")
+    people = rows.groupBy("customer_unique_id").agg(
+        F.min(order).alias("first"), F.max("order_purchase_timestamp").alias("latest")
+    )
+    delay = F.col("first.atraso_dias")
+    return (
+        people.groupBy(
+            F.when(delay.isNotNull(), band(delay, BANDS_BY_ORDER)).alias("faixa_atraso"),
+            F.floor("first.review_score").cast("int").alias("nota"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("clientes"),
+            F.count_if(F.col("latest") > F.col("first.order_purchase_timestamp")).alias("voltaram"),
+        )
+        .withColumn("taxa_retorno", F.col("voltaram").cast("double") / F.col("clientes"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 
@@ -282,3 +309,13 @@ SELECT CAST(isodow(order_purchase_timestamp) AS INTEGER) AS dia_semana,
        CAST(hour(order_purchase_timestamp) AS INTEGER) AS hora, count(*) AS qtd_pedidos
 FROM d WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+REPEAT_AFTER_FIRST_ORDER_SQL = f"""{_F},
+p AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchase_timestamp, order_id) AS n,
+             max(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id) AS latest
+      FROM f WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL)
+SELECT CASE WHEN atraso_dias IS NOT NULL THEN {_sql_band("atraso_dias", BANDS_BY_ORDER, True)} END,
+       CAST(floor(review_score) AS INTEGER), count(*), count_if(latest > order_purchase_timestamp),
+       count_if(latest > order_purchase_timestamp) / count(*)
+FROM p WHERE n = 1 GROUP BY 1, 2
+"""

@@ -9,7 +9,6 @@ quarantined rather than lost at read time.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass, field
 
@@ -24,6 +23,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from orderscope.operators.concurrent import run_together
+
 
 def _schema(*cols: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in cols])
@@ -181,27 +182,15 @@ def _bind(df: DataFrame, schema: StructType, table: str, cast: bool) -> DataFram
     return df.select(*cols)
 
 
-# Stored column names already checked, per (application, path): one job
-# that loads the same tables for many reports reads their footers once.
-_CHECKED: dict[tuple[str, str], frozenset[str]] = {}
-
-
-def _stored_columns(spark: SparkSession, path: str) -> frozenset[str]:
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        _CHECKED[key] = frozenset(c.lower() for c in spark.read.parquet(path).columns)
-    return _CHECKED[key]
-
-
 def read_parquet_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table stored as Parquet with its declared schema.
 
-    The file schema is only inspected (one footer, once per application and
-    path) to fail on a missing column; the scan itself uses the declared
-    schema, so projections and filters are pushed into the Parquet reader.
+    The file schema is only inspected (one footer) to fail on a missing
+    column; the scan itself uses the declared schema, so projections and
+    filters are pushed into the Parquet reader.
     """
     schema = SCHEMAS[table]
-    stored = _stored_columns(spark, path)
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in stored]
     if missing:
         raise MissingColumnError(f"{table}: declared columns missing: {missing}")
@@ -257,6 +246,7 @@ def load_tables(
     base: str,
     fmt: str = "parquet",
     names: dict[str, str] | None = None,
+    null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
 ) -> Tables:
     """Load the seven feeds from ``base``.
 
@@ -265,17 +255,17 @@ def load_tables(
     Parquet tables are ``{base}/{name}.parquet``; CSV tables ``{base}/{name}.csv``.
     """
     names = names or {}
-    frames = {}
-    for table in SCHEMAS:
-        stored = names.get(table, table)
+
+    def load(table: str) -> DataFrame:
+        path = f"{base.rstrip('/')}/{names.get(table, table)}.{fmt}"
         if fmt == "parquet":
-            frames[table] = read_parquet_table(
-                spark, os.path.join(base, f"{stored}.parquet"), table
-            )
-        elif fmt == "csv":
-            frames[table] = read_csv_table(spark, os.path.join(base, f"{stored}.csv"), table)
-        else:
-            raise ValueError(f"unsupported format {fmt!r}")
+            return read_parquet_table(spark, path, table)
+        if fmt == "csv":
+            return read_csv_table(spark, path, table, null_tokens=null_tokens)
+        raise ValueError(f"unsupported format {fmt!r}")
+
+    loaded = run_together([lambda table=table: load(table) for table in SCHEMAS])
+    frames = dict(zip(SCHEMAS, loaded))
     return Tables(
         spark=spark,
         orders=frames["shop_orders"],

@@ -35,7 +35,8 @@ def feed_glob(base: str, table: str) -> str:
 def read_feed_stream(
     spark: SparkSession, base: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # Files may arrive long after newer ones; none is too old to count.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(feed_glob(base, table))

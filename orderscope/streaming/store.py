@@ -61,8 +61,11 @@ def order_bucket(c: str = "order_id", buckets: int = 64):
     return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("long")
 
 
-def _missing(e: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e)
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was ever written.  Reading it may still fail, for
+    example if one of its files is lost, and then must."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 _BUCKET_DIR = re.compile(r"/bucket=(\d+)/")
@@ -106,12 +109,9 @@ class OrderSnapshotStore:
         return f"{self.root}/commits"
 
     def _commit_rows(self) -> list:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits()).collect()
-        except Exception as e:
-            if _missing(e):
-                return []
-            raise
+        if not _exists(self.spark, self._commits()):
+            return []
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits()).collect()
 
     def committed(self) -> list[int]:
         """Merged batch ids (one commit row per touched bucket, at most
@@ -138,12 +138,9 @@ class OrderSnapshotStore:
         if table in ORDER_FEEDS:
             extra = [StructField("bucket", LongType())] + extra
         schema = StructType(SCHEMAS[table].fields + extra)
-        try:
-            df = self.spark.read.schema(schema).parquet(self._landing(table))
-        except Exception as e:
-            if _missing(e):
-                return self._empty(table)
-            raise
+        if not _exists(self.spark, self._landing(table)):
+            return self._empty(table)
+        df = self.spark.read.schema(schema).parquet(self._landing(table))
         df = df.where(F.col("batch") <= upto)
         if buckets is not None and table in ORDER_FEEDS:
             df = df.where(F.col("bucket").isin(buckets))

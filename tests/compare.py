@@ -17,6 +17,7 @@ RAW_TABLES = (
     "order_reviews",
     "products",
     "category_translation",
+    "sellers",
 )
 
 

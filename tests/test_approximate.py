@@ -63,12 +63,3 @@ def test_top_products_against_exact_counts(spark, sf001, odd_dir):
                 assert p not in got
         for p, est in got.items():
             assert abs(est - exact[p]) <= 0.005 * n
-
-
-def test_misra_gries_small_k_bound(spark):
-    # heavy skew: one value holds a third of the rows
-    df = spark.range(0, 30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 997).cast("string")).alias("v")
-    ).repartition(6)
-    counters = {r["v"]: r["c"] for r in approximate.misra_gries(df, "v", 20).collect()}
-    assert abs(counters["hot"] - 10000) <= 30000 / 21

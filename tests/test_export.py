@@ -85,3 +85,35 @@ def test_report_jobs_write_each_report_whole(spark, odd_dir, job, reports):
         written = spark.read.schema(alone.schema).parquet(path)
         assert rows == written.count() == alone.count(), name
         assert written.exceptAll(alone).isEmpty() and alone.exceptAll(written).isEmpty(), name
+
+
+def test_quarantine_is_written_beside_the_clean_table(spark, sf0001):
+    from orderscope.jobs.export import quarantine_bad_timestamps, read_fact_parquet
+    from orderscope.plans.quality import bad_timestamps
+
+    out = tempfile.mkdtemp(prefix="orderscope-clean-")
+    written = quarantine_bad_timestamps(spark, sf0001, out)
+    stored = spark.read.parquet(f"{out}/timestamp_quarantine")
+    assert written.rows == stored.count() and stored.exceptAll(bad_timestamps(spark, sf0001)).isEmpty()
+    assert read_fact_parquet(spark, f"{out}/order_fact").count() > 0
+
+
+def test_column_lost_within_a_session_fails(spark, sf0001):
+    from orderscope.sources.tables import read_parquet_table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="orderscope-lost-"), "sellers.parquet")
+    products = spark.read.parquet(f"{sf0001}/products.parquet")
+    products.write.parquet(path)
+    assert read_parquet_table(spark, path, "products").count() > 0
+    products.drop("product_weight_g").write.mode("overwrite").parquet(path)
+    with pytest.raises(MissingColumnError):
+        read_parquet_table(spark, path, "products")
+
+
+def test_statement_over_views(spark, sf0001):
+    from orderscope.plans.statements import sql_over_views
+
+    shares = sql_over_views(spark, sf0001).collect()
+    assert sum(r.pct_clientes for r in shares) == pytest.approx(100)
+    own = sql_over_views(spark, sf0001, "WITH a AS (SELECT * FROM payments) SELECT count(*) AS n FROM a").first()
+    assert own.n == spark.read.parquet(f"{sf0001}/order_payments.parquet").count()

@@ -5,8 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderscope.plans import customers, orders, reports, revenue, satisfaction
+from orderscope.sources.tables import tables_from_frames
 from tests.handworked import hand_worked_tables
 
 
@@ -133,3 +135,30 @@ def test_customer_reports(spark, t):
 def test_headline(spark, t):
     r = reports.headline_kpis(spark, t).first()
     assert tuple(r) == (8, Decimal("840.00"), Decimal("105.00"), 3.25)
+
+
+def test_people_without_a_readable_purchase_time(spark, t):
+    unreadable = t.orders.withColumn(
+        "order_purchase_timestamp",
+        F.when(F.col("order_id") != "o4", F.col("order_purchase_timestamp")).otherwise("n/a"),
+    )
+    changed = tables_from_frames(spark, t.by_name() | {"shop_orders": unreadable})
+    got = {r.customer_unique_id: r for r in customers.rfm_scores(spark, changed).collect()}
+    assert (got["u3"].recencia, got["u3"].R, got["u3"].M) == (None, None, 2)
+    assert got["u3"].segmento == "Intermediários"
+    # the others are ranked among themselves
+    others = sorted((r.recencia, u) for u, r in got.items() if u != "u3")
+    assert [got[u].R for _, u in others] == [5, 5, 4, 3, 2, 1][: len(others)]
+
+
+def test_report_figures(spark, t):
+    got = [(r.position, r.valor, r.rotulo) for r in reports.report_figures(spark, t).orderBy("position").collect()]
+    assert got[0] == (1, 7.0, "7") and got[1] == (2, 2.0, "2") and got[4] == (5, 8.0, "8 linhas")
+    assert got[2][2] == "28.57%" and got[3][2] == "1.14 pedidos por cliente"
+
+
+def test_reconciliation_and_chart_tables(spark, t):
+    row = reports.fact_reconciliation(spark, t).first()
+    assert (row.receita_fato, row.pedidos_fato, row.confere) == (Decimal("840.00"), 8, True)
+    charts = reports.chart_tables(spark, t).collect()
+    assert len({(r[0], r[1]) for r in charts}) == len(charts)

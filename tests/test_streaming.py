@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,11 @@ def test_streams_survive_restart(spark, sf001, feeds):
     jobs.stream_delay_reviews(spark, feeds, f"{root}/delay", max_files_per_trigger=1)
     jobs.stream_late_deliveries(spark, feeds, f"{root}/late", max_files_per_trigger=1)
     # the rest of the rows arrive after the stop
+    before = {os.path.join(d, f) for d, _, files in os.walk(feeds) for f in files}
     split_feeds(spark, sf001, feeds, range(2, PARTS))
+    # in files that look 30 days older than those already read
+    for path in {os.path.join(d, f) for d, _, files in os.walk(feeds) for f in files} - before:
+        os.utime(path, (time.time() - 30 * 86400,) * 2)
     fact = jobs.stream_order_fact(spark, feeds, f"{root}/fact", max_files_per_trigger=1)
     monthly = jobs.stream_monthly_revenue(spark, feeds, f"{root}/monthly", max_files_per_trigger=1)
     delay = jobs.stream_delay_reviews(spark, feeds, f"{root}/delay", max_files_per_trigger=1)
