@@ -43,8 +43,11 @@ FOLDS, HELD_OUT = 5, 0
 
 def code_texts(texts: pa.Array) -> list[np.ndarray]:
     """The codes of each text's words."""
-    words, ends = split_words(texts)
-    return np.split(hash_words(words, LETTERS), ends[:-1]) if len(ends) else []
+    out: list[np.ndarray] = []
+    for part in by_bytes(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES):
+        words, ends = split_words(part.column(0))
+        out += np.split(hash_words(words, LETTERS), ends[:-1])
+    return out
 
 
 def cut_windows(codes: np.ndarray) -> list[bytes]:
@@ -109,9 +112,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1 for each text; higher is more likely toxic."""
-        parts = by_bytes(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES)
-        measured = [measure(code_texts(part.column(0)), self.ordinary, self.toxic) for part in parts]
-        features = np.concatenate([np.zeros((0, 3)), *measured])
+        features = measure(code_texts(texts), self.ordinary, self.toxic)
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + features @ self.weights[1:], -30, 30)))
 
 
