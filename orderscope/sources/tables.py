@@ -162,11 +162,6 @@ class Tables:
                 self.derived[key] = build()
             return self.derived[key]
 
-    def register_views(self, prefix: str = "") -> None:
-        """Register every feed as a temporary view under its table name."""
-        for name, df in self.by_name().items():
-            df.createOrReplaceTempView(prefix + name)
-
 
 def _bind(df: DataFrame, schema: StructType, table: str, cast: bool) -> DataFrame:
     present = {c.lower(): c for c in df.columns}
