@@ -1,11 +1,10 @@
 """Streaming jobs over the raw feeds.
 
 The raw tables are read as file streams with their declared schemas.  All
-feeds a job needs are unioned into one stream of (table, JSON row) records,
-so one query, one checkpoint and one writer see every micro-batch; each
-micro-batch is merged into an :class:`OrderSnapshotStore` by its batch id,
-which makes the merge exactly-once across restarts.  Reports are then read
-from the committed snapshot.
+feeds a job needs are unioned into one stream, so one query, one checkpoint
+and one writer see every micro-batch; each micro-batch is merged into an
+:class:`OrderSnapshotStore` by its batch id, which makes the merge
+exactly-once across restarts.  Reports are then read from the stored result.
 """
 
 from __future__ import annotations
@@ -42,25 +41,21 @@ def read_feed_stream(
     return reader.parquet(feed_glob(base, table))
 
 
-def tagged_union(
+def feeds_union(
     spark: SparkSession, base: str, tables: tuple[str, ...], max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One stream of (table, row-as-JSON) records from several feeds."""
-    parts = []
-    for t in tables:
-        s = read_feed_stream(spark, base, t, max_files_per_trigger)
-        cols = [f.name for f in SCHEMAS[t].fields]
-        parts.append(s.select(F.lit(t).alias("table"), F.to_json(F.struct(*cols)).alias("row")))
-    return reduce(DataFrame.unionByName, parts)
+    """One stream of several feeds, with one struct column for each; a row
+    fills the column of its feed."""
+    parts = [
+        read_feed_stream(spark, base, t, max_files_per_trigger).select(F.struct(*SCHEMAS[t].names).alias(t))
+        for t in tables
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def split_batch(batch: DataFrame, tables: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Turn a micro-batch of tagged JSON rows back into typed tables."""
-    out = {}
-    for t in tables:
-        rows = batch.where(F.col("table") == t).select(F.from_json("row", SCHEMAS[t]).alias("r"))
-        out[t] = rows.select("r.*")
-    return out
+    """Take a micro-batch apart into its tables."""
+    return {t: batch.where(F.col(t).isNotNull()).select(f"{t}.*") for t in tables}
 
 
 def run_into_store(
@@ -71,7 +66,7 @@ def run_into_store(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Consume everything available in the feeds into ``store`` and stop."""
-    stream = tagged_union(spark, base, store.tables, max_files_per_trigger)
+    stream = feeds_union(spark, base, store.tables, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -87,6 +82,7 @@ def run_into_store(
         .start()
     )
     query.awaitTermination()
+    store.fold()
 
 
 def _work_dir(spark: SparkSession, name: str, root: str | None) -> str:

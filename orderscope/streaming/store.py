@@ -3,39 +3,37 @@
 Rows of the raw feeds arrive in batches (micro-batches of a stream, or
 batches handed to an upsert job), in any order: a payment before its order,
 a review months late, a customer row after the order.  No watermark could
-drop such a row without changing the result, so instead every batch is
-
-1. landed: its rows are appended to ``landing/<table>``, by order bucket
-   (a hash of order_id) and batch id for the order feeds, by batch id for
-   the lookup tables (overwritten when the same batch is merged again);
-2. traced: the order_ids whose result can change are found from the batch
-   rows (directly by order_id, or through customer_id, product_id and
-   category code for the lookup tables);
-3. recomputed: the per-order rows of just those orders are rebuilt with the
-   same plan functions as the batch reports, from the landed rows of the
-   buckets those orders fall in;
-4. committed: each touched bucket gets a new version (its previous rows
-   minus the affected orders, plus their new rows) under
-   ``snapshot/v=<id>/bucket=<n>``, then commit rows naming the batch and
-   the buckets it wrote.
-
-A batch whose commit marker exists is skipped, and an interrupted batch is
-simply merged again from the start, so reruns and restarts neither lose nor
-double-count rows.  Keyed tables (orders, customers, products, category
-translation) keep the latest landed version of each key.
+drop such a row without changing the result, so the work is split in two:
+
+* ``merge`` appends a batch's rows under ``landing/<table>/batch=<id>`` and
+  marks the batch as merged.  It reads and writes nothing but the batch.
+* ``fold`` brings the stored result up to the last merged batch.  It finds the
+  orders that the new batches touch (by order_id, or through customer_id,
+  product_id and category code), rebuilds just those with the same plan
+  functions as the batch reports, and appends their new rows under
+  ``snapshot/batch=<id>``.  An order without a result any more gets an empty
+  row.  Readers take each order's newest row.
+
+One fold serves all batches since the last one, so a stream of small batches
+scans the landed rows once per fold, not once per batch.
+
+A merged batch is skipped, and an interrupted merge or fold is simply done
+again, so reruns and restarts neither lose nor double-count rows.  Keyed
+tables (orders, customers, products, category translation) keep the latest
+landed version of each key.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderscope.operators.concurrent import run_together
+from orderscope.operators.staging import stage
 from orderscope.sources.tables import SCHEMAS, Tables
 
 KEYS = {
@@ -45,21 +43,9 @@ KEYS = {
     "category_translation": "product_category_name",
 }
 
-# Feeds whose rows belong to one order; they are stored by order bucket.
+# Feeds whose rows belong to one order.
 ORDER_FEEDS = ("shop_orders", "order_items", "order_payments", "order_reviews")
 
-_COMMIT_SCHEMA = StructType(
-    [
-        StructField("batch", LongType()),
-        StructField("bucket", LongType()),
-        StructField("present", BooleanType()),
-    ]
-)
-
-
-def order_bucket(c: str = "order_id", buckets: int = 64):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("long")
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder was ever written.  Reading it may still fail, for
@@ -68,7 +54,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
-_BUCKET_DIR = re.compile(r"/bucket=(\d+)/")
+def _latest(rows: DataFrame, key: str) -> DataFrame:
+    """The row of the highest batch for each key."""
+    values = [c for c in rows.columns if c not in (key, "batch")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
+    return newest.select(key, "_row.*")
 
 
 class OrderSnapshotStore:
@@ -77,11 +67,6 @@ class OrderSnapshotStore:
     ``build`` turns raw :class:`Tables` into rows keyed by ``order_id``; it
     must give each order's row from that order's raw rows and the lookup
     tables alone, which holds for the fact table and its per-order parts.
-
-    Order feeds are landed and the snapshot is written by order bucket
-    (``pmod(xxhash64(order_id), buckets)``).  A batch reads the landed rows
-    of the buckets it touches only (partition pruning) and writes new
-    versions of those buckets only; the other buckets keep their version.
     """
 
     def __init__(
@@ -90,216 +75,124 @@ class OrderSnapshotStore:
         root: str,
         build: Callable[[Tables], DataFrame],
         tables: tuple[str, ...] = tuple(SCHEMAS),
-        buckets: int = 64,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.build = build
         self.tables = tables
-        self.buckets = buckets
-
-    # -- storage layout ---------------------------------------------------
-    def _landing(self, table: str) -> str:
-        return f"{self.root}/landing/{table}"
-
-    def _snapshots(self) -> str:
-        return f"{self.root}/snapshot"
-
-    def _commits(self) -> str:
-        return f"{self.root}/commits"
-
-    def _commit_rows(self) -> list:
-        if not _exists(self.spark, self._commits()):
-            return []
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits()).collect()
-
-    def committed(self) -> list[int]:
-        """Merged batch ids (one commit row per touched bucket, at most
-        ``buckets`` rows per batch)."""
-        return sorted({r["batch"] for r in self._commit_rows() if r["batch"] is not None})
-
-    def _versions(self) -> dict[int, tuple[int, bool]]:
-        """Latest snapshot version of every bucket written so far, and
-        whether that version holds any rows."""
-        latest: dict[int, tuple[int, bool]] = {}
-        for r in self._commit_rows():
-            b = r["bucket"]
-            if b is not None and (b not in latest or r["batch"] > latest[b][0]):
-                latest[b] = (r["batch"], bool(r["present"]))
-        return latest
-
-    def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], SCHEMAS[table])
-
-    def _landed(
-        self, table: str, upto: int, buckets: list[int] | None = None, latest: bool = True
-    ) -> DataFrame:
-        extra = [StructField("batch", LongType())]
-        if table in ORDER_FEEDS:
-            extra = [StructField("bucket", LongType())] + extra
-        schema = StructType(SCHEMAS[table].fields + extra)
-        if not _exists(self.spark, self._landing(table)):
-            return self._empty(table)
-        df = self.spark.read.schema(schema).parquet(self._landing(table))
-        df = df.where(F.col("batch") <= upto)
-        if buckets is not None and table in ORDER_FEEDS:
-            df = df.where(F.col("bucket").isin(buckets))
-        key = KEYS.get(table)
-        cols = [f.name for f in SCHEMAS[table].fields]
-        if key and latest:
-            # latest landed version of each key
-            latest = df.groupBy(key).agg(
-                F.max_by(F.struct(*[c for c in cols if c != key]), F.col("batch")).alias("r")
-            )
-            return latest.select(key, "r.*").select(*cols)
-        return df.select(*cols)
-
-    def _tables(self, upto: int, buckets: list[int] | None = None, latest: bool = True) -> Tables:
-        frames = {
-            t: (self._landed(t, upto, buckets, latest) if t in self.tables else self._empty(t))
-            for t in SCHEMAS
-        }
-        return _tables_of(self.spark, frames)
-
-    def _read_buckets(self, versions: dict[int, tuple[int, bool]]) -> DataFrame | None:
-        # explicit bucket folders: listing cost follows the bucket count,
-        # not the number of versions written so far
-        paths = [
-            f"{self._snapshots()}/v={v}/bucket={b}"
-            for b, (v, present) in sorted(versions.items())
-            if present
-        ]
-        if not paths:
-            return None
-        return (
-            self.spark.read.option("basePath", self._snapshots())
-            .parquet(*paths)
-            .drop("v", "bucket")
+
+    # -- what was done ----------------------------------------------------
+    def _mark(self, step: str, batch: int) -> None:
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{step}/batch={batch}")
+
+    def _marked(self, step: str, batch: int | None = None) -> tuple[int | None, bool]:
+        """The last batch that went through ``step``, and whether ``batch`` did.
+        Only the names of the marks are read."""
+        if not _exists(self.spark, f"{self.root}/{step}"):
+            return None, False
+        marks = (
+            self.spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .load(f"{self.root}/{step}")
+            .select(F.regexp_extract("path", r"/batch=(-?\d+)/[^/]*$", 1).cast("long").alias("batch"))
         )
+        row = marks.agg(F.max("batch"), F.max(F.col("batch") == F.lit(batch))).first()
+        return row[0], bool(row[1])
 
     # -- merging ----------------------------------------------------------
-    def current(self) -> DataFrame | None:
-        return self._read_buckets(self._versions())
-
     def merge(self, batch: int, frames: dict[str, DataFrame]) -> bool:
-        """Merge one batch of raw rows; returns False if it was merged before."""
-        done = self.committed()
-        if batch in done:
+        """Append one batch of raw rows; returns False if it was merged before."""
+        last, done = self._marked("merged", batch)
+        if done:
             return False
-        if done and batch < done[-1]:
-            raise ValueError(f"batch {batch} is older than the last merged batch {done[-1]}")
-        self._land(batch, frames)
-        # every landed version, not just the latest: tracing through all of
-        # them finds a superset of the affected orders without a shuffle
-        everything = self._tables(batch, latest=False)
-        affected = self._affected(everything, frames).distinct().withColumn(
-            "bucket", order_bucket("order_id", self.buckets)
-        )
-        touched = sorted(r["bucket"] for r in affected.select("bucket").distinct().collect())
-        commit = [(batch, None, None)]
-        if touched:
-            ids = affected.select("order_id")
-            local = self._tables(batch, touched)
-            scoped = _tables_of(
-                self.spark,
-                {
-                    "shop_orders": local.orders.join(ids, "order_id", "left_semi"),
-                    "shop_customers": local.customers,
-                    "order_items": local.items.join(ids, "order_id", "left_semi"),
-                    "order_payments": local.payments.join(ids, "order_id", "left_semi"),
-                    "order_reviews": local.reviews.join(ids, "order_id", "left_semi"),
-                    "products": local.products,
-                    "category_translation": local.translation,
-                },
-            )
-            fresh = self.build(scoped)
-            versions = self._versions()
-            previous = self._read_buckets({b: versions[b] for b in touched if b in versions})
-            if previous is not None:
-                fresh = previous.join(ids, "order_id", "left_anti").unionByName(fresh)
-            target = f"{self._snapshots()}/v={batch}"
-            fresh = fresh.withColumn("bucket", order_bucket("order_id", self.buckets)).hint(
-                "rebalance", "bucket"
-            )
-            fresh.write.mode("overwrite").partitionBy("bucket").parquet(target)
-            # a touched bucket left without rows still gets a new (empty)
-            # version, so its older rows stop counting; the buckets written
-            # are read off the file listing, without a job
-            written = {
-                int(m.group(1))
-                for f in self.spark.read.schema(fresh.schema).parquet(target).inputFiles()
-                if (m := _BUCKET_DIR.search(f))
-            }
-            commit += [(batch, b, b in written) for b in touched if b in written or b in versions]
-        self._commit(batch, commit)
-        return True
+        if last is not None and batch < last:
+            raise ValueError(f"batch {batch} is older than the last merged batch {last}")
 
-    def _land(self, batch: int, frames: dict[str, DataFrame]) -> None:
         def land(table: str, df: DataFrame) -> Callable[[], None]:
-            cols = [f.name for f in SCHEMAS[table].fields]
-            rows = df.select(*cols)
-            if table in ORDER_FEEDS:
-                return lambda: (
-                    rows.withColumn("bucket", order_bucket("order_id", self.buckets))
-                    .withColumn("batch", F.lit(batch).cast("long"))
-                    # few, whole files per bucket; AQE still splits a hot bucket
-                    .hint("rebalance", "bucket")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("bucket", "batch")
-                    .parquet(self._landing(table))
-                )
-            return lambda: rows.write.mode("overwrite").parquet(f"{self._landing(table)}/batch={batch}")
+            rows = df.select(*SCHEMAS[table].names)
+            return lambda: rows.write.mode("overwrite").parquet(f"{self.root}/landing/{table}/batch={batch}")
 
         # each table has its own landing folder, so the writes are independent
         run_together([land(t, df) for t, df in frames.items() if t in self.tables])
+        self._mark("merged", batch)
+        return True
 
-    def _commit(self, batch: int, rows: list[tuple[int, int | None, bool | None]]) -> None:
-        self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            self._commits()
-        )
-
-    def _affected(self, everything: Tables, frames: dict[str, DataFrame]) -> DataFrame:
-        # lookup rows reach their orders through a scan of the landed order
-        # keys, so that scan runs only when the batch has such rows
-        frames = {
-            t: df for t, df in frames.items() if t in ORDER_FEEDS or not df.isEmpty()
-        }
-        ids: list[DataFrame] = []
-        for table in ORDER_FEEDS:
-            if table in frames and table in self.tables:
-                ids.append(frames[table].select("order_id"))
-        if "shop_customers" in frames and "shop_customers" in self.tables:
-            ids.append(
-                everything.orders.join(frames["shop_customers"].select("customer_id"), "customer_id", "left_semi")
-                .select("order_id")
+    def _landed(self, table: str, after: int | None, upto: int) -> DataFrame:
+        schema = StructType(SCHEMAS[table].fields + [StructField("batch", LongType())])
+        path = f"{self.root}/landing/{table}"
+        if table not in self.tables or not _exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(path).where(F.col("batch") <= upto)
+        return rows if after is None else rows.where(F.col("batch") > after)
+
+    # -- the stored result ------------------------------------------------
+    def fold(self) -> None:
+        """Bring the stored result up to the last merged batch."""
+        upto, _ = self._marked("merged")
+        folded, _ = self._marked("folded")
+        if upto is None or upto == folded:
+            return
+        landed = {t: self._landed(t, None, upto) for t in SCHEMAS}
+        if folded is None:
+            rows = self._build(landed).withColumn("_present", F.lit(True))
+        else:
+            new = {t: self._landed(t, folded, upto) for t in self.tables}
+            # written, so that Spark knows its size and sends a short list to
+            # the scans instead of shuffling the landed rows
+            ids = stage(self._affected(landed, new), "affected-orders")
+            for t in ORDER_FEEDS:
+                landed[t] = landed[t].join(ids, "order_id", "left_semi")
+            landed["shop_customers"] = landed["shop_customers"].join(
+                landed["shop_orders"].select("customer_id"), "customer_id", "left_semi"
             )
-        if "products" in frames and "products" in self.tables:
-            ids.append(
-                everything.items.join(frames["products"].select("product_id"), "product_id", "left_semi")
-                .select("order_id")
+            rows = ids.join(self._build(landed).withColumn("_present", F.lit(True)), "order_id", "left")
+        rows.write.mode("overwrite").parquet(f"{self.root}/snapshot/batch={upto}")
+        self._mark("folded", upto)
+
+    def current(self) -> DataFrame | None:
+        """The stored result as of the last fold; None before the first."""
+        folded, _ = self._marked("folded")
+        if folded is None:
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/snapshot").where(F.col("batch") <= folded)
+        return _latest(rows, "order_id").where("_present").drop("_present")
+
+    def _build(self, landed: dict[str, DataFrame]) -> DataFrame:
+        frames = {t: _latest(df, KEYS[t]) if t in KEYS else df.drop("batch") for t, df in landed.items()}
+        return self.build(
+            Tables(
+                spark=self.spark,
+                orders=frames["shop_orders"],
+                customers=frames["shop_customers"],
+                items=frames["order_items"],
+                payments=frames["order_payments"],
+                reviews=frames["order_reviews"],
+                products=frames["products"],
+                translation=frames["category_translation"],
             )
-        if "category_translation" in frames and "category_translation" in self.tables:
-            touched = everything.products.join(
-                frames["category_translation"].select("product_category_name"), "product_category_name", "left_semi"
-            ).select("product_id")
-            ids.append(everything.items.join(touched, "product_id", "left_semi").select("order_id"))
-        if not ids:
-            return self.spark.createDataFrame([], "order_id string")
-        return reduce(DataFrame.unionByName, ids).where(F.col("order_id").isNotNull())
-
-
-def _tables_of(spark: SparkSession, frames: dict[str, DataFrame]) -> Tables:
-    return Tables(
-        spark=spark,
-        orders=frames["shop_orders"],
-        customers=frames["shop_customers"],
-        items=frames["order_items"],
-        payments=frames["order_payments"],
-        reviews=frames["order_reviews"],
-        products=frames["products"],
-        translation=frames["category_translation"],
-    )
+        )
+
+    def _affected(self, landed: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+        """Ids of the orders whose result the new rows can change.
+
+        Lookup rows reach their orders through every landed version of the
+        keys: a superset of the affected orders, found without a shuffle.
+        """
+        # the landed keys are scanned only when there are new lookup rows
+        new = {t: df for t, df in new.items() if t in ORDER_FEEDS or not df.isEmpty()}
+        ids = [new[t].select("order_id") for t in ORDER_FEEDS if t in new]
+
+        def reached(rows: str, key: str, keys: DataFrame) -> DataFrame:
+            return landed[rows].join(keys.select(key), key, "left_semi")
+
+        if "shop_customers" in new:
+            ids.append(reached("shop_orders", "customer_id", new["shop_customers"]).select("order_id"))
+        if "products" in new:
+            ids.append(reached("order_items", "product_id", new["products"]).select("order_id"))
+        if "category_translation" in new:
+            relabelled = reached("products", "product_category_name", new["category_translation"])
+            ids.append(reached("order_items", "product_id", relabelled).select("order_id"))
+        return reduce(DataFrame.unionByName, ids).where(F.col("order_id").isNotNull()).distinct()
 
 
 def upsert_order_fact(spark: SparkSession, root: str, batches) -> DataFrame:
@@ -315,5 +208,6 @@ def upsert_order_fact(spark: SparkSession, root: str, batches) -> DataFrame:
     store = OrderSnapshotStore(spark, root, build_order_fact)
     for batch_id, frames in batches:
         store.merge(batch_id, frames)
+    store.fold()
     current = store.current()
     return current if current is not None else spark.createDataFrame([], FACT_SCHEMA)

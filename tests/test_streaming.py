@@ -14,7 +14,7 @@ from orderscope.plans import orders, revenue, satisfaction
 from orderscope.plans.orders import DELIVERED_ORDERS_SQL
 from orderscope.sources.tables import SCHEMAS, load_tables
 from orderscope.streaming import jobs
-from orderscope.streaming.store import upsert_order_fact
+from orderscope.streaming.store import OrderSnapshotStore, upsert_order_fact
 from tests.compare import assert_same_rows, duck
 
 PARTS = 3
@@ -153,3 +153,40 @@ def test_upsert_follows_later_customer_changes(spark, sf0001):
     # a later change to the first customer no longer touches the order
     fact = upsert_order_fact(spark, root, [(4, {"shop_customers": customer})])
     assert [r[0] for r in fact.select("customer_state").collect()] == ["YY"]
+
+
+def test_small_batches_cost_their_own_rows(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    upsert_order_fact(spark, root, [(0, t.by_name())])
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    paid = t.payments.join(t.orders.where(F.col("order_status") == "delivered"), "order_id", "left_semi")
+    late = paid.orderBy("order_id").limit(1)
+    store = OrderSnapshotStore(spark, root, orders.build_order_fact)
+    assert store.merge(1, {"order_payments": late}) and not store.merge(1, {"order_payments": late})
+    landed = files() - before
+    assert {p.split("/batch=")[0] for p in landed} == {f"{root}/landing/order_payments", f"{root}/merged"}
+    store.fold()
+    # the fold stores one row, that of the order with the new payment
+    assert spark.read.parquet(f"{root}/snapshot/batch=1").count() == 1
+    assert before <= files()
+    with pytest.raises(ValueError):
+        store.merge(-1, {"order_payments": late})
+
+
+def test_lost_rows_are_an_error(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    fact = upsert_order_fact(spark, root, [(0, t.by_name())])
+    for d, _, names in os.walk(f"{root}/snapshot"):
+        for f in names:
+            if f.endswith(".parquet"):
+                os.remove(os.path.join(d, f))
+    with pytest.raises(Exception):
+        fact.collect()
+    with pytest.raises(Exception):
+        upsert_order_fact(spark, root, []).collect()
