@@ -225,6 +225,33 @@ def segment_concentration(
     return agg.select(percent("_pc", "_p").alias("pct_clientes"), percent("_rc", "_r").alias("pct_receita"))
 
 
+def reactivation_list(
+    spark: SparkSession, source: "Tables | str", segment: str = SEG_HIGH_VALUE
+) -> DataFrame:
+    """People of one segment, with what an offer to win them back needs: place
+    and delay of their latest order, spend, and the category they buy most.
+
+    An order without a purchase time counts as the earliest; of orders of the
+    same time the smallest order_id is the latest.
+    """
+    t = as_tables(spark, source)
+    people = build_rfm_scores(t).where(F.col("segmento") == segment).select(PERSON, "recencia", "monetario")
+    orders = order_rows(t, payments=None, customers="inner", categories=True).join(people, PERSON, "left_semi")
+    bought = F.col("order_purchase_timestamp")
+    age = -seconds_between(bought, F.lit("1970-01-01").cast("timestamp_ntz"))
+    latest = F.min(F.struct(bought.isNull(), age, "order_id", "customer_state", "customer_city", "atraso_dias"))
+    per = orders.groupBy(PERSON).agg(latest.alias("_last"), F.mode("categoria", True).alias("categoria"))
+    return people.join(per, PERSON).select(
+        PERSON,
+        "_last.customer_state",
+        "_last.customer_city",
+        "recencia",
+        "monetario",
+        "categoria",
+        F.col("_last.atraso_dias").alias("ultimo_atraso_dias"),
+    )
+
+
 def build_rfm_scores_ntile(t: Tables) -> DataFrame:
     def build():
         rows = order_rows(t, payments="inner", customers="inner")
@@ -553,3 +580,16 @@ SELECT a.segmento AS segmento_notebook, b.segmento AS segmento_sql, count(*) AS
 FROM ({RFM_SCORES_SQL}) a FULL OUTER JOIN ({RFM_SCORES_NTILE_SQL}) b USING (customer_unique_id)
 GROUP BY 1, 2
 """
+
+REACTIVATION_LIST_SQL = f"""
+WITH s AS ({RFM_SCORES_SQL}), f AS ({ORDER_FACT_SQL}),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id
+             ORDER BY order_purchase_timestamp DESC NULLS LAST, order_id) AS k FROM f),
+v AS (SELECT customer_unique_id, categoria, row_number() OVER (PARTITION BY customer_unique_id
+             ORDER BY count(*) DESC, categoria) AS k
+      FROM f WHERE categoria IS NOT NULL GROUP BY 1, 2)
+SELECT s.customer_unique_id, o.customer_state, o.customer_city, s.recencia, s.monetario, v.categoria, o.atraso_dias
+FROM s JOIN o ON o.customer_unique_id = s.customer_unique_id AND o.k = 1
+LEFT JOIN v ON v.customer_unique_id = s.customer_unique_id AND v.k = 1
+WHERE s.segmento = '{SEG_HIGH_VALUE}'
+"""

@@ -63,7 +63,7 @@ def seller_delay_ranking(spark: SparkSession, source: "Tables | str") -> DataFra
     )
 
 
-def _seller_states(spark: SparkSession, folder: str) -> DataFrame:
+def seller_states(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/sellers.parquet").select("seller_id", "seller_state")
 
 
@@ -86,7 +86,7 @@ def seller_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
         percent(F.count_if("_late"), F.count("atraso_dias")).alias("pct_atrasados"),
         F.avg("review_score").alias("nota_media"),
     )
-    placed = sellers.join(_seller_states(spark, folder), "seller_id", "left")
+    placed = sellers.join(seller_states(spark, folder), "seller_id", "left")
     return placed.select("seller_id", "seller_state", *sellers.columns[1:])
 
 
@@ -98,7 +98,7 @@ def delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
         ["order_id", "order_item_id"]
     )
     per_route = (
-        lines.join(_seller_states(spark, folder), "seller_id", "left")
+        lines.join(seller_states(spark, folder), "seller_id", "left")
         .groupBy("order_id", "seller_state")
         .agg(F.sum(money("freight_value")).alias("_freight"))
     )

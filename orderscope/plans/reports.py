@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from orderscope.functions.expressions import (
     money_total,
     percent,
 )
-from orderscope.plans.customers import build_rfm_scores, mean_frequency, repeat_rate, with_scalar
+from orderscope.plans.customers import PERSON, build_rfm_scores, mean_frequency, repeat_rate, with_scalar
 from orderscope.plans.orders import ORDER_FACT_SQL, build_delivered_orders, build_order_fact, order_rows
 from orderscope.plans.revenue import build_monthly_series, monthly_revenue, top_categories_by_orders
 from orderscope.plans.satisfaction import delay_reviews_whole_days
@@ -170,6 +172,49 @@ def report_figures(spark: SparkSession, source: "Tables | str") -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
+CUBE_SLICERS = {"por_mes": "ano_mes", "por_uf": "customer_state", "por_categoria": "categoria"}
+
+
+def dashboard_cube(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """The dashboard's measures for every combination of month, region and
+    category, subtotals included.
+
+    People and repeat rates don't add up over slices, so orders are first
+    summed per person inside each slice, and people then counted per slice;
+    both steps aggregate before they shuffle.
+    """
+    slicers = list(CUBE_SLICERS.values())
+    choices = [list(c) for n in range(len(slicers) + 1) for c in combinations(slicers, n)]
+    by = [*CUBE_SLICERS, *slicers]
+    people = (
+        build_order_fact(as_tables(spark, source))
+        .groupingSets([[*c, PERSON] for c in choices], *slicers, PERSON)
+        .agg(
+            *[(F.grouping(c) == 0).alias(name) for name, c in CUBE_SLICERS.items()],
+            F.count(F.lit(1)).alias("_orders"),
+            F.sum("payment_value").alias("_paid"),
+            F.sum("review_score").alias("_score"),
+            F.count("review_score").alias("_scored"),
+            F.count_if(F.col("atraso_dias") > 0).alias("_late"),
+            F.count("atraso_dias").alias("_known"),
+        )
+    )
+    known = F.col(PERSON).isNotNull()
+    cube = people.groupBy(*by).agg(
+        F.sum("_orders").alias("qtd_pedidos"),
+        money_total(F.coalesce(F.sum("_paid"), F.lit(0))).alias("receita_total"),
+        F.count_if(known).alias("clientes"),
+        F.count_if(known & (F.col("_orders") > 1)).alias("recorrentes"),
+        F.try_divide(F.sum("_score"), F.sum("_scored")).alias("nota_media"),
+        percent(F.sum("_late"), F.sum("_known")).alias("pct_atrasados"),
+    )
+    repeat = F.try_divide(F.col("recorrentes").cast("double"), F.col("clientes"))
+    return cube.select(
+        *by, "qtd_pedidos", "receita_total", "clientes", "recorrentes", repeat.alias("taxa_recompra"),
+        "nota_media", "pct_atrasados",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 
@@ -189,3 +234,17 @@ SELECT ano_mes, count(*) AS qtd_pedidos, CAST(coalesce(sum(payment_value), 0) AS
        100.0 * count_if(atraso_dias > 0) / nullif(count(atraso_dias), 0) AS pct_atrasados
 FROM f GROUP BY 1
 """
+
+DASHBOARD_CUBE_SQL = f"""{_F},
+x AS (
+  SELECT m, u, c, CASE WHEN m THEN ano_mes END AS mes, CASE WHEN u THEN customer_state END AS uf,
+         CASE WHEN c THEN categoria END AS cat, customer_unique_id AS p, payment_value, review_score, atraso_dias
+  FROM f, (VALUES (true), (false)) a(m), (VALUES (true), (false)) b(u), (VALUES (true), (false)) d(c)
+),
+n AS (SELECT *, count(*) OVER (PARTITION BY m, u, c, mes, uf, cat, p) AS orders FROM x)
+SELECT m, u, c, mes, uf, cat, count(*), CAST(coalesce(sum(payment_value), 0) AS DECIMAL(38,2)),
+       count(DISTINCT p), count(DISTINCT CASE WHEN orders > 1 THEN p END),
+       count(DISTINCT CASE WHEN orders > 1 THEN p END) / nullif(count(DISTINCT p), 0),
+       avg(review_score), 100.0 * count_if(atraso_dias > 0) / nullif(count(atraso_dias), 0)
+FROM n GROUP BY m, u, c, mes, uf, cat
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from decimal import Decimal
 
 import pytest
@@ -162,3 +163,19 @@ def test_reconciliation_and_chart_tables(spark, t):
     assert (row.receita_fato, row.pedidos_fato, row.confere) == (Decimal("840.00"), 8, True)
     charts = reports.chart_tables(spark, t).collect()
     assert len({(r[0], r[1]) for r in charts}) == len(charts)
+
+
+def test_review_words(spark, t):
+    # comments made up for the test: both forms of an accent, other scripts
+    comments = [
+        (1, "Não", "chegou NA\u0303O... chegou2vezes"), (5, None, "nao\r\nótimo"), (None, "nao", "nao"),
+        (4, None, None), (2, "한", unicodedata.normalize("NFD", "한") + " 😀 Москва́"), (3, "", " 12 "),
+    ]
+    reviews = spark.createDataFrame(comments, "review_score int, review_comment_title string, review_comment_message string")
+    for c in ("review_id", "order_id", "review_creation_date", "review_answer_timestamp"):
+        reviews = reviews.withColumn(c, F.lit("x"))
+    changed = tables_from_frames(spark, t.by_name() | {"order_reviews": reviews})
+    assert rows(satisfaction.review_words(spark, changed), "palavra", "qtd_avaliacoes", "nota_media") == sorted([
+        ("nao", 2, 3.0), ("chegou", 1, 1.0), ("vezes", 1, 1.0), ("otimo", 1, 5.0),
+        (unicodedata.normalize("NFD", "한"), 1, 2.0), ("москва", 1, 2.0),
+    ])
