@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderscope.llm.components import connect
@@ -80,9 +80,9 @@ def shared_buckets(classes: DataFrame) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring("minima", i * BAND_ROWS + 1, F.lit(BAND_ROWS))),
     )
     rows = classes.select("id", F.posexplode(bands).alias("band", "bucket"))
-    one = Window.partitionBy("bucket")
-    counted = rows.withColumns({"hub": F.min("id").over(one), "members": F.count(F.lit(1)).over(one)})
-    return counted.where("members > 1").select("bucket", "band", "id", "hub", "members")
+    # Counted apart, so that no task has to hold a bucket with many classes.
+    counted = rows.groupBy("bucket").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members"))
+    return rows.join(counted.where("members > 1"), "bucket").select("bucket", "band", "id", "hub", "members")
 
 
 def _estimate(equal_share: np.ndarray) -> np.ndarray:
