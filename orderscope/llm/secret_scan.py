@@ -14,7 +14,9 @@ which can hold only a few parts each, whatever the length of the text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,12 +61,15 @@ def find_parts(text: str) -> list[tuple[int, int, int, str]]:
     no strong part lies."""
     found: list[tuple[int, int, int, str]] = []
     for kinds in (STRONG, WEAK):
-        strong = list(found)
+        strong = sorted(found)
+        starts = [part[0] for part in strong]
+        reach = list(accumulate((part[2] for part in strong), max))
         for kind, (pattern, group, least, _) in kinds.items():
             for m in pattern.finditer(text):
-                if m.end(group) - m.start(group) < least or any(a < m.end() and m.start() < b for a, _, b, _ in strong):
-                    continue
-                found.append((m.start(), _ORDER[kind], m.end(), kind))
+                earlier = bisect_left(starts, m.end())
+                overlaps = earlier > 0 and reach[earlier - 1] > m.start()
+                if m.end(group) - m.start(group) >= least and not overlaps:
+                    found.append((m.start(), _ORDER[kind], m.end(), kind))
     return sorted(found)
 
 
