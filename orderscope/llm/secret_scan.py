@@ -43,7 +43,7 @@ WEAK = {
         3,
         "identifier",
     ),
-    "key": (re.compile(r"(?<![\w/+=.-])(?=[a-z/+]*[A-Z0-9])[A-Za-z0-9/+]{40}(?![\w/+=])", re.A), 0, 40, "secret"),
+    "key": (re.compile(r"(?<![\w/+.-])(?=[a-z/+]*[A-Z0-9])[A-Za-z0-9/+]{40}(?![\w/+=])", re.A), 0, 40, "secret"),
     "endpoint": (
         re.compile(r"""\bhttps?://[^\s"'<>]+|(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?(?![\d.])""", re.A),
         0,

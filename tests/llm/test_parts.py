@@ -30,6 +30,11 @@ def test_weak_parts_need_a_complement(spark):
     assert [sorted(linked) for _, (_, linked) in sorted(got.items())] == [[], ["account", "key"], ["endpoint", "key"], [], []]
 
 
+def test_key_assigned_to_a_name(spark):
+    got = scan(spark, f"AWS_ACCESS_KEY_ID=AKIA{'Z9' * 8}\nAWS_SECRET_ACCESS_KEY={KEY}\n", f"AWS_SECRET_ACCESS_KEY={KEY}")
+    assert got == {0: (["access"], ["key"]), 1: ([], [])}
+
+
 def test_scan_of_odd_texts(odd_docs, no_docs):
     rows = secret_scan.scan_secrets(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS) and not any(r.found or r.linked for r in rows)
