@@ -7,8 +7,9 @@ reported only if a complementary part lies in the same scope: a secret beside
 an identifier or an endpoint.
 
 One pass over the texts finds all parts with their places.  An interval join
-then links the weak ones: both sides are dealt to cells of one scope's width,
-which can hold only a few parts each, whatever the length of the text.
+then links the weak ones: the edges of all parts, and the reach of the weak
+ones to both sides, are dealt to cells of one scope's width, which can hold only
+a few parts each, whatever the length of the text or of a part.
 """
 
 from __future__ import annotations
@@ -97,15 +98,22 @@ def link_weak_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Weak parts with a complement at most ``scope`` characters away:
     (row, part)."""
     spans = parts.select("row", F.explode("parts").alias("part")).withColumn("role", _role("part.kind"))
-    cell = F.floor(F.col("part.start") / scope)
-    weak = spans.where(F.col("part.kind").isin(*WEAK)).select(
-        "row", "part", F.col("role").alias("weak_role"), F.explode(F.sequence(cell - 1, cell + 1)).alias("cell")
+
+    def sides(behind: Column, ahead: Column) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(i).alias("side"), c.alias("at")) for i, c in enumerate((behind, ahead))]))
+
+    # Behind a weak part others count from their start, ahead of it from their end.
+    weak = (
+        spans.where(F.col("part.kind").isin(*WEAK))
+        .select("row", "part", F.col("role").alias("weak_role"), sides(F.col("part.end"), F.col("part.start") - scope).alias("reach"))
+        .select("*", "reach.side", F.explode(F.sequence(F.floor(F.col("reach.at") / scope), F.floor(F.col("reach.at") / scope) + 1)).alias("cell"))
+    )
+    others = spans.select("row", "role", sides(F.col("part.start"), F.col("part.end")).alias("edge")).select(
+        "row", "role", F.col("edge.at").alias("at"), "edge.side", F.floor(F.col("edge.at") / scope).alias("cell")
     )
-    others = spans.select("row", F.col("part.start").alias("at"), F.col("part.end").alias("to"), "role", cell.alias("cell"))
-    near = (F.col("at") - F.col("part.end") <= scope) & (F.col("part.start") - F.col("to") <= scope)
-    apart = (F.col("at") >= F.col("part.end")) | (F.col("to") <= F.col("part.start"))
+    near = F.col("at").between(F.col("reach.at"), F.col("reach.at") + scope)
     complementary = (F.col("role") != F.col("weak_role")) & ((F.col("role") == "secret") | (F.col("weak_role") == "secret"))
-    linked = weak.alias("w").join(others.alias("o"), ["row", "cell"]).where(near & apart & complementary)
+    linked = weak.join(others, ["row", "side", "cell"]).where(near & complementary)
     return linked.select("row", "part").distinct()
 
 

@@ -35,6 +35,35 @@ def test_key_assigned_to_a_name(spark):
     assert got == {0: (["access"], ["key"]), 1: ([], [])}
 
 
+def brute_links(text, scope):
+    parts = secret_scan.find_parts(text)
+    role = {kind: k[3] for kind, k in secret_scan.KINDS.items()}
+    return sorted(
+        (a, b, kind)
+        for a, _, b, kind in parts
+        if kind in secret_scan.WEAK
+        and any(
+            role[kind] != role[k] and "secret" in (role[kind], role[k]) and (0 <= c - b <= scope or 0 <= a - d <= scope)
+            for c, _, d, k in parts
+        )
+    )
+
+
+def test_links_do_not_depend_on_the_place(spark):
+    long = "https://example.org/" + "a/" * 300
+    pairs = [(KEY, "10.0.0.1"), ("user: anna", KEY), (long, KEY), (KEY, long), ("token=" + "x" * 700, "user: anna")]
+    texts = [
+        " " * (7 + shift) + one + " " * gap + other
+        for one, other in pairs
+        for shift in range(0, 420, 35)
+        for gap in (1, 175, 199, 200, 201)
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: sorted((s.start, s.end, s.kind) for s in r.linked) for r in secret_scan.scan_secrets(docs).collect()}
+    assert got == {i: brute_links(t, secret_scan.SCOPE) for i, t in enumerate(texts)}
+    assert sum(map(bool, got.values())) == len(texts) * 4 // 5
+
+
 def test_scan_of_odd_texts(odd_docs, no_docs):
     rows = secret_scan.scan_secrets(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS) and not any(r.found or r.linked for r in rows)
