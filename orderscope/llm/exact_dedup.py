@@ -61,11 +61,12 @@ def update_groups(records: DataFrame, folder: str) -> DataFrame:
 
 
 def group_copies(docs: DataFrame, digest=text_digest, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id``, ``digest``, ``keep_id`` and ``group_size`` for every row.
+    """``id``, ``digest``, ``keep_id``, ``group_size`` and ``shared`` for every row.
 
     Rows are equal if their texts are, byte for byte; a null text counts as
-    empty.  The row with the largest id stays (null only if all ids are).  An
-    empty table gives no rows.
+    empty.  The row with the largest id stays (null only if all ids are).
+    ``shared`` is the text where different ones have the same digest and size,
+    else null.  An empty table gives no rows.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -86,20 +87,38 @@ def group_copies(docs: DataFrame, digest=text_digest, id_col: str = "doc_id", te
     compared = texts.groupBy(*key).agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
     collided = stage(compared.where("least != greatest").select(*key), "digest-collisions")
 
-    found = records.join(groups, key)
+    found = records.join(groups, key).withColumn("shared", F.lit(None).cast("string"))
     if not collided.isEmpty():
         apart = full.join(collided, key, "left_semi")
         own = apart.groupBy(*key, "text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         split = apart.join(own, [*key, "text"])
-        found = found.join(collided, key, "left_anti").unionByName(split.drop("text"))
-    return found.select("id", "digest", "keep_id", "group_size")
-
-
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, one for each different text."""
-    groups = group_copies(docs, id_col=id_col, text_col=text_col)
-    dropped = groups.where(~F.col("id").eqNullSafe(F.col("keep_id"))).select(F.col("id").alias("dropped")).distinct()
-    kept = docs.select(F.struct("*").alias("doc")).join(dropped, F.col(f"doc.{id_col}").eqNullSafe(F.col("dropped")), "left_anti")
+        found = found.join(collided, key, "left_anti").unionByName(split.withColumnRenamed("text", "shared"))
+    return found.select("id", "digest", "keep_id", "group_size", "shared")
+
+
+def drop_copies(docs: DataFrame, digest=text_digest, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, one for each different text.
+
+    Ids may be repeated or null: a row is known by its id and its text, and of
+    rows with both in common any one stays."""
+    groups = group_copies(docs, digest, id_col, text_col).where("group_size > 1")
+    key = [F.col("id"), F.col("digest"), F.col("shared")]
+    copies = groups.groupBy(*key).agg(F.first("keep_id").alias("keep_id"), F.count(F.lit(1)).alias("times"))
+    stays = F.col("id").eqNullSafe(F.col("keep_id"))
+    copies = stage(copies.where(~stays | (F.col("times") > 1)).select(*key, stays.alias("stays")), "text-copies")
+
+    text = F.coalesce(F.col(f"doc.{text_col}"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = (
+        F.col(f"doc.{id_col}").eqNullSafe(F.col("id"))
+        & (digest(text) == F.col("digest"))
+        & (F.col("shared").isNull() | (F.col("shared") == text))
+    )
+    kept = rows.join(copies, same, "left_anti")
+    repeated = copies.where("stays")
+    if not repeated.isEmpty():
+        again = rows.join(repeated, same, "left_semi")
+        kept = kept.unionByName(again.groupBy(text.alias("text")).agg(F.first("doc").alias("doc")).select("doc"))
     return kept.select("doc.*")
 
 

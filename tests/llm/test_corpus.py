@@ -64,6 +64,14 @@ def test_exact_groups(odd_docs, no_docs):
     assert exact_dedup.group_copies(no_docs).count() == 0
 
 
+def test_copies_with_repeated_and_null_ids(spark):
+    rows = [(1, "a"), (1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "b"), (None, "d"), (None, "e"), (None, "e"), (None, "a"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for digest in (exact_dedup.text_digest, lambda text: F.lit("same")):
+        kept = [(r.doc_id, r.text or "") for r in exact_dedup.drop_copies(docs, digest).collect()]
+        assert sorted(kept, key=str) == sorted([(1, "a"), (2, "c"), (3, "b"), (None, "d"), (None, "e"), (4, "")], key=str)
+
+
 def test_state_continues_after_a_restart(spark, tmp_path):
     schema = "id long, digest string, size int"
     source, state = str(tmp_path / "in"), str(tmp_path / "state")
