@@ -6,18 +6,21 @@ the toxic one added; what the second saves speaks for toxic text, and a
 calibrated threshold on the savings decides.
 
 Letters alone are too cheap to compress for a single short word to show.  So a
-text is compressed as codes of equal length, one for the beginning of each
-word: a word that a dictionary holds saves most of its code, inflected forms
-count as one, and any other word costs the same with both dictionaries.
+text is compressed as codes of equal length, one for each word without the
+punctuation around it: a word that a dictionary holds saves most of its code,
+and any other word costs the same with both dictionaries.  Scripts without
+spaces and very long words are coded as overlapping pieces that cover them.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +30,12 @@ from orderscope.llm.words import hash_words, split_words
 
 #: Labelled documents of each kind to learn from, at most.
 SAMPLE = 4000
-#: Letters of a word that count, and words in a window.
-LETTERS, WINDOW = 4, 16
+#: Codes in a window.
+WINDOW = 16
+#: Letters of the longest word with a code of its own, and of the pieces of longer ones.
+LONGEST, PIECE = 24, 6
+#: Letters of the pieces of scripts that put no spaces between words.
+UNSPACED_PIECE = 2
 #: Compression level of the windows; lower ones overlook single words.
 LEVEL = 9
 #: Bytes of the two dictionaries.
@@ -41,12 +48,48 @@ CONTRAST = 4
 FOLDS, HELD_OUT = 5, 0
 
 
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese letters.
+_UNSPACED = "\u0e01-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_RUNS = re.compile(f"([{_UNSPACED}]+)|[^{_UNSPACED}]+")
+_AROUND = r"^[\p{P}$+<=>^`|~]+|[\p{P}$+<=>^`|~]+$"
+
+
+def trim_words(words: pa.Array) -> pa.Array:
+    """Words without the punctuation around them; mere punctuation stays."""
+    bare = pc.replace_substring_regex(words, _AROUND, "")
+    return pc.if_else(pc.equal(bare, ""), words, bare)
+
+
+def cut_word(word: str) -> list[str]:
+    """The word itself, or overlapping pieces of its long or unspaced runs."""
+    pieces = []
+    for run in _RUNS.finditer(word):
+        size = UNSPACED_PIECE if run[1] else PIECE if len(run[0]) > LONGEST else len(run[0])
+        pieces += [run[0][i : i + size] for i in range(max(1, len(run[0]) - size + 1))]
+    return pieces
+
+
+def code_words(words: pa.DictionaryArray, ends: np.ndarray) -> list[np.ndarray]:
+    """The codes of the words of each text, which end at ``ends``."""
+    different = trim_words(words.dictionary)
+    cut = pc.or_(pc.greater(pc.utf8_length(different), LONGEST), pc.match_substring_regex(different, f"[{_UNSPACED}]"))
+    pieces = [cut_word(w) if c else [w] for w, c in zip(different.to_pylist(), cut.to_pylist())]
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    codes = hash_words(pa.array([p for word in pieces for p in word], pa.string()).dictionary_encode())
+    order = np.asarray(words.indices)
+    lengths = sizes[order]
+    reach = np.concatenate([[0], np.cumsum(lengths)])
+    # where each word's pieces start, less how many pieces come before it
+    first = (np.cumsum(sizes) - sizes)[order] - reach[:-1]
+    return np.split(codes[np.repeat(first, lengths) + np.arange(reach[-1])], reach[ends[:-1]])
+
+
 def code_texts(texts: pa.Array) -> list[np.ndarray]:
     """The codes of each text's words."""
     out: list[np.ndarray] = []
     for part in by_bytes(pa.RecordBatch.from_arrays([texts], ["text"]), "text", TEXT_BYTES):
         words, ends = split_words(part.column(0))
-        out += np.split(hash_words(words, LETTERS), ends[:-1])
+        out += code_words(words, ends)
     return out
 
 

@@ -27,10 +27,9 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(pa.array(there)).dictionary_encode(), ends
 
 
-def hash_words(words: pa.DictionaryArray, letters: int | None = None) -> np.ndarray:
-    """A 64-bit code for every word, or for its first ``letters`` letters."""
-    different = words.dictionary if letters is None else pc.utf8_slice_codeunits(words.dictionary, 0, letters)
-    codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in different.to_pylist()), np.uint64, len(different))
+def hash_words(words: pa.DictionaryArray) -> np.ndarray:
+    """A 64-bit code for every word."""
+    codes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words.dictionary.to_pylist()), np.uint64, len(words.dictionary))
     return codes[np.asarray(words.indices)]
 
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderscope.llm import language_model, toxicity
@@ -37,6 +38,42 @@ def test_held_out_toxicity(insulting):
     assert len(rows) > 80 and right > 0.95
 
 
+def hide(random, usual, marks, size, gap=" "):
+    """Made-up texts of usual words, each with four of ``marks`` among them."""
+    texts = []
+    for _ in range(size):
+        words = random.choice(usual, 60)
+        if marks:
+            words[5::15] = random.choice(marks, 4)
+        texts.append(gap.join(words))
+    return pa.array(texts)
+
+
+def test_words_that_begin_like_toxic_ones():
+    random, usual = np.random.default_rng(2), [f"w{i}ord" + "_" * 9 for i in range(300)]
+    # invented insults, and harmless words with the same beginnings
+    insults, harmless = ["zorkhead", "grumblit", "fnarfer"], ["zorkmill", "grumbles", "fnarfing"]
+    model = toxicity.fit_model(hide(random, usual, insults, 200), hide(random, usual, [], 600))
+    assert np.mean(model.score(hide(random, usual, harmless, 100)) < 0.5) > 0.95
+    assert np.mean(model.score(hide(random, usual, [f"({w}!)" for w in insults], 100)) >= 0.5) > 0.95
+
+
+def test_toxicity_without_spaces():
+    random, usual = np.random.default_rng(4), [chr(0x4E00 + i) * 2 for i in range(60)]
+    marks = [chr(0x7000 + i) + chr(0x7100 + i) for i in range(3)]  # invented words
+    model = toxicity.fit_model(hide(random, usual, marks, 200, ""), hide(random, usual, [], 600, ""))
+    assert np.mean(model.score(hide(random, usual, marks, 100, "")) >= 0.5) > 0.95
+    assert np.mean(model.score(hide(random, usual, [], 100, "")) < 0.5) > 0.95
+
+
+def test_pieces_cover_long_runs():
+    long = "".join(chr(97 + i % 26) for i in range(40))
+    for word, size in ((long, toxicity.PIECE), ("东京大学很大", toxicity.UNSPACED_PIECE)):
+        pieces = toxicity.cut_word(word)
+        assert pieces == [word[i : i + size] for i in range(len(word) - size + 1)]
+    assert toxicity.cut_word("short") == ["short"]
+
+
 def test_toxicity_of_odd_texts(odd_docs, no_docs, insulting):
     docs, labels = insulting
     model = toxicity.learn_toxicity(docs, labels)
