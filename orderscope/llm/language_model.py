@@ -8,22 +8,20 @@ class.  All counts are over all training documents:
    different words with their counts and its tokens as places in that list.
 2. The counts of a word are summed over the blocks and handed back to them, so
    every block knows the corpus count of each of its words.
-3. Words with a fixed share of all tokens are items of their own; rarer words
-   share an item with the others of the same ending.  A share bounds the number
-   of items, whatever the size of the corpus.
-4. In each round of the exchange, the classes before and after every item are
-   counted in all blocks, and every item moves to the class that makes these
-   contexts most likely.
+3. Words seen :data:`LEAST_COUNT` times are items of their own; rarer and
+   unknown words share an item with the others of the same ending.
+4. In each round of the exchange, every block counts the classes before and
+   after its items.  The counts of an item meet in one place, where it moves to
+   the class that makes them most likely, and its blocks are told.  Only the
+   table of classes after classes is held as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,14 +33,12 @@ from orderscope.operators.staging import stage
 
 #: Bytes of text in a block.
 BLOCK_BYTES = 4_000_000
-#: Bits of a word's corpus count, beside its place in a block in one number.
-COUNT_BITS = 42
 #: Added to the count of every word, and of one unknown word.
 ADDED = 0.1
-#: Share of all tokens that a word or an ending needs to be an item.
-ITEM_SHARE = 1e-4
-#: Letters of an ending.
-ENDING = 2
+#: How often a word must occur to be an item of its own.
+LEAST_COUNT = 5
+#: The item of unknown words with an unknown ending.
+UNKNOWN = -(1 << 62)
 CLASSES, ROUNDS = 32, 8
 #: Every document with this remainder of crc32(id) mod :data:`FOLDS` is held out.
 FOLDS, HELD_OUT = 10, 0
@@ -64,11 +60,12 @@ def held_out(id_: Column) -> Column:
 
 def encode_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents: ids, held, lengths (with the end token), tokens (as
-    places in words), words and their counts in the training documents."""
+    places in words), words and their counts in the training documents.  The
+    numbers of blocks leave room for one number for each of their words."""
     id_type = docs.schema["id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 33
+        block = TaskContext.get().partitionId() << 40
         for rows in (part for batch in batches for part in by_bytes(batch, "text", BLOCK_BYTES)):
             words, ends = split_words(rows.column("text"))
             held = np.asarray(rows.column("held"))
@@ -86,7 +83,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
                 "counts": pa.array([counts], pa.list_(pa.int64())),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-            block += 1
+            block += len(words.dictionary) + 1
 
     return docs.mapInArrow(
         encoded,
@@ -95,153 +92,189 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
-    """(block, place, count) of every word of every block, with its count in
-    the whole corpus; ``word`` is set on one row of each different word."""
+    """(block, place, count, first, item) of every word of every block: its count
+    in the whole corpus, whether this is the first row of the word, and its item.
+    The item of an ending is a negative number made of its two letters."""
     rows = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
     same = Window.partitionBy("word")
+    number = F.col("block") + F.col("place")
     counted = rows.select("block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n")).select(
-        "block", "place", "word", F.sum("n").over(same).alias("count"), F.min("block").over(same).alias("first")
+        "block", "place", "word", F.sum("n").over(same).alias("count"), F.min(number).over(same).alias("number")
+    )
+    last, other = F.ascii(F.substring("word", -1, 1)), F.when(F.length("word") > 1, F.ascii(F.substring("word", -2, 1))).otherwise(0)
+    ending = -(F.shiftleft(other.cast("long"), 21) + last)
+    return counted.select(
+        "block",
+        "place",
+        "count",
+        (F.col("number") == number).alias("first"),
+        F.when(F.col("count") >= LEAST_COUNT, F.col("number")).otherwise(ending).alias("item"),
     )
-    return counted.select("block", "place", "count", F.when(F.col("block") == F.col("first"), F.col("word")).alias("word"))
-
-
-@dataclass(frozen=True)
-class Items:
-    """What the model tells apart: frequent words, and endings of the others.
-
-    The arrays have the size of all items: words first, then endings, then
-    one item for words with a rare ending.  ``total`` and ``different`` count
-    tokens and words of each item."""
-
-    words: pa.Array
-    endings: pa.Array
-    total: np.ndarray
-    different: np.ndarray
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The item of each word."""
-        known = np.asarray(pc.fill_null(pc.index_in(words, self.words), -1))
-        ending = np.asarray(pc.fill_null(pc.index_in(pc.utf8_slice_codeunits(words, -ENDING), self.endings), len(self.endings)))
-        return np.where(known >= 0, known, len(self.words) + ending)
 
 
-def choose_items(counted: DataFrame, tokens: int) -> Items:
-    """At most 1 / :data:`ITEM_SHARE` words and as many endings."""
-    least = max(1.0, tokens * ITEM_SHARE)
-    seen = counted.where("word is not null and count > 0")
-    words = seen.where(F.col("count") >= least).select("word", "count").orderBy("word").collect()
-    endings = seen.where(F.col("count") < least).groupBy(F.substring("word", -ENDING, ENDING).alias("ending")).agg(
+def weigh_words(counted: DataFrame) -> DataFrame:
+    """(block, place, count, item, weight) of every word of every block: log10 of
+    its count, or of its share of the count of its ending."""
+    endings = counted.where("first and count > 0 and item < 0").groupBy("item").agg(
         F.sum("count").alias("total"), F.count(F.lit(1)).alias("different")
     )
-    common = endings.where(F.col("total") >= least).orderBy("ending").collect()
-    rest = endings.where(F.col("total") < least).agg(F.sum("total"), F.sum("different")).first()
-    return Items(
-        pa.array([r["word"] for r in words], pa.string()),
-        pa.array([r["ending"] for r in common], pa.string()),
-        np.array([*(r["count"] for r in words), *(r["total"] for r in common), rest[0] or 0], np.float64),
-        np.array([*(1 for _ in words), *(r["different"] for r in common), rest[1] or 0], np.float64),
+    total, different = F.coalesce("total", F.lit(0)), F.coalesce("different", F.lit(0))
+    shared = F.log10(total + ADDED) - F.log10(total + ADDED * (different + 1))
+    alone = F.col("item") >= 0
+    return counted.join(stage(endings, "word-endings"), "item", "left").select(
+        "block",
+        "place",
+        "count",
+        F.when(alone | F.col("total").isNotNull(), F.col("item")).otherwise(UNKNOWN).alias("item"),
+        (F.log10(F.col("count") + ADDED) + F.when(alone, 0.0).otherwise(shared)).alias("weight"),
     )
 
 
-def place_items(blocks: DataFrame, counted: DataFrame, items: Items, tokens: int, different: int) -> DataFrame:
-    """Blocks with their tokens as items, and for each document the known
-    tokens, the base score, and the score of its words within their items."""
+def place_items(blocks: DataFrame, weighed: DataFrame, tokens: int, different: int) -> DataFrame:
+    """Blocks with their items and their tokens as places in these, and for each
+    document the known tokens, the base score, and the weight of its words."""
     id_list = blocks.schema["ids"].dataType.simpleString()
-    n_words = len(items.words)
-
-    def placed(block: pa.Table, counts: pa.Table) -> pa.Table:
-        words = block["words"].combine_chunks().flatten()
-        count = np.zeros(len(words))
-        known = np.asarray(counts["entry"])
-        count[known >> COUNT_BITS] = known & ((1 << COUNT_BITS) - 1)
-        item = items.find(words)
+
+    def placed(block: pa.Table, words: pa.Table) -> pa.Table:
+        order = np.argsort(np.asarray(words["place"]))
+        count, item, weight = (np.asarray(words[c])[order] for c in ("count", "item", "weight"))
+        items, place = np.unique(item, return_inverse=True)
         base = np.log10((count + ADDED) / (tokens + ADDED * (different + 1)))
-        inner = np.log10((count + ADDED) / (items.total[item] + ADDED * (items.different[item] + 1)))
-        inner[item < n_words] = 0
-        order = unpack_tokens(block["tokens"][0].as_py())
+        sequence = unpack_tokens(block["tokens"][0].as_py())
         lengths = np.asarray(block["lengths"].combine_chunks().flatten())
         starts = np.cumsum(lengths) - lengths
 
         def per_document(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-            return pa.array([np.add.reduceat(values[order], starts)], pa.list_(kind))
+            return pa.array([np.add.reduceat(values[sequence], starts)], pa.list_(kind))
 
         columns = {
+            "block": block["block"].combine_chunks(),
             "ids": block["ids"].combine_chunks(),
             "held": block["held"].combine_chunks(),
             "lengths": block["lengths"].combine_chunks(),
-            "items": pa.array([pack_tokens(item[order])], pa.binary()),
+            "tokens": pa.array([pack_tokens(place[sequence])], pa.binary()),
+            "items": pa.array([items], pa.list_(pa.int64())),
             "known": per_document((count > 0).astype(np.int64), pa.int64()),
             "base": per_document(base, pa.float64()),
-            "inner": per_document(inner, pa.float64()),
+            "weight": per_document(weight, pa.float64()),
         }
         return pa.table(columns)
 
-    schema = f"ids {id_list}, held array<boolean>, lengths array<int>, items binary, known array<long>, base array<double>, inner array<double>"
-    texts = blocks.select("block", "ids", "held", "lengths", "tokens", "words").groupBy("block")
-    entry = F.shiftleft(F.col("place").cast("long"), COUNT_BITS) + F.col("count")
-    return texts.cogroup(counted.select("block", entry.alias("entry")).groupBy("block")).applyInArrow(placed, schema)
-
-
-def _sequences(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The items of a block, and where its documents start."""
-    lengths = np.asarray(row["lengths"])
-    return unpack_tokens(row["items"]), np.cumsum(lengths) - lengths
-
-
-def count_contexts(placed: DataFrame, classes: np.ndarray, end: int) -> np.ndarray:
-    """For each item, how often each class comes before and after it in the
-    training documents: a row of 2 * :data:`CLASSES` counts."""
-    size = len(classes)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, size * CLASSES), np.int64)
-        for row in (r for batch in batches for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-            items, starts = _sequences(row)
-            before = np.concatenate([[end], items[:-1]])  # a text follows the end of another
-            trained = np.repeat(~np.asarray(row["held"]), row["lengths"])
-            items, before = items[trained], before[trained]
-            total[0] += np.bincount(items * CLASSES + classes[before], minlength=size * CLASSES)
-            total[1] += np.bincount(before * CLASSES + classes[items], minlength=size * CLASSES)
-        rows = np.concatenate(total.reshape(2, size, CLASSES), axis=1)
-        there = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(there, pa.int32()), pa.array([rows[i].tobytes() for i in there], pa.binary())], ["item", "contexts"]
+    schema = (
+        f"block long, ids {id_list}, held array<boolean>, lengths array<int>, tokens binary, items array<long>, "
+        "known array<long>, base array<double>, weight array<double>"
+    )
+    texts = blocks.select("block", "ids", "held", "lengths", "tokens").groupBy("block")
+    return texts.cogroup(weighed.groupBy("block")).applyInArrow(placed, schema)
+
+
+def first_classes(placed: DataFrame) -> DataFrame:
+    """(block, entry) for each item of each block; an entry is the item's place
+    there times :data:`CLASSES`, plus its class."""
+    items = placed.select("block", F.posexplode("items").alias("place", "item"))
+    return items.select("block", (F.col("place").cast("long") * CLASSES + F.pmod(F.xxhash64("item"), F.lit(CLASSES))).alias("entry"))
+
+
+def _class_sequence(block: pa.Table, entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a block, and the class of each of its items."""
+    entry = np.asarray(entries["entry"])
+    classes = np.zeros(len(entry), np.int64)
+    classes[entry // CLASSES] = entry % CLASSES
+    return unpack_tokens(block["tokens"][0].as_py()).astype(np.int64), classes
+
+
+def count_contexts(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """(block, place, item, contexts) for each item of each block: how often each
+    class comes before it (0 to CLASSES - 1) and after it (from CLASSES on) in the
+    training documents, as counts times 2 * CLASSES plus that number.  One more row
+    of each block has ``moves``, its counts of each class after each class."""
+    width = 2 * CLASSES
+
+    def counted(block: pa.Table, entries: pa.Table) -> pa.Table:
+        after, classes = _class_sequence(block, entries)
+        before = np.roll(after, 1)  # a text follows the end of another
+        trained = np.repeat(~np.asarray(block["held"].combine_chunks().flatten()), np.asarray(block["lengths"].combine_chunks().flatten()))
+        after, before = after[trained], before[trained]
+        moves = np.bincount(classes[before] * CLASSES + classes[after], minlength=CLASSES**2)
+        size = len(classes)
+        counts = np.bincount(after * width + classes[before], minlength=size * width)
+        counts += np.bincount(before * width + CLASSES + classes[after], minlength=size * width)
+        there = np.flatnonzero(counts)
+        ends = np.cumsum(np.bincount(there // width, minlength=size)) * 8
+        contexts = pa.Array.from_buffers(
+            pa.binary(), size, [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(counts[there] * width + there % width)]
         )
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for item, contexts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[item] = sums.get(item, 0) + np.frombuffer(contexts, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["item", "contexts"]
+        return pa.table(
+            {
+                "block": pa.array(np.full(size + 1, block["block"][0].as_py())),
+                "place": pa.array(np.arange(size + 1)),
+                "item": pa.concat_arrays([block["items"].combine_chunks().flatten(), pa.nulls(1, pa.int64())]),
+                "contexts": pa.concat_arrays([contexts, pa.nulls(1, pa.binary())]),
+                "moves": pa.concat_arrays([pa.nulls(size, pa.binary()), pa.array([moves.tobytes()], pa.binary())]),
+            }
         )
 
-    schema = "item int, contexts binary"
-    parts = placed.select("held", "lengths", "items").mapInArrow(counted, schema)
-    out = np.zeros((size, 2 * CLASSES))
-    for row in parts.repartition("item").mapInArrow(added, schema).collect():  # one row for each item
-        out[row["item"]] = np.frombuffer(row["contexts"], np.int64)
-    return out
-
+    texts = placed.select("block", "held", "lengths", "tokens", "items").groupBy("block")
+    return texts.cogroup(classes.select("block", "entry").groupBy("block")).applyInArrow(
+        counted, "block long, place long, item long, contexts binary, moves binary"
+    )
 
-def class_parameters(contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """log10 probability of each class after each class, and of each item in
-    its class."""
-    moves = np.full((CLASSES, CLASSES), ADDED)
-    np.add.at(moves.T, classes, contexts[:, :CLASSES])
-    counts = contexts[:, :CLASSES].sum(1) + ADDED
-    totals = np.bincount(classes, counts, CLASSES)
-    return np.log10(moves / moves.sum(1, keepdims=True)), np.log10(counts / totals[classes])
 
+def sum_moves(contexts: DataFrame) -> np.ndarray:
+    """How often each class comes after each class in all blocks."""
 
-def exchange(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Move every item to the class that makes its contexts most likely."""
-    moves, _ = class_parameters(contexts, classes)
-    counts = contexts[:, :CLASSES].sum(1)
-    totals = np.bincount(classes, counts, CLASSES) + 1
-    gain = contexts[:, :CLASSES] @ moves + contexts[:, CLASSES:] @ moves.T - counts[:, None] * np.log10(totals)
-    return gain.argmax(1)
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES**2, np.int64)
+        for moves in (m for batch in batches for m in batch.column(0).to_pylist()):
+            total += np.frombuffer(moves, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["moves"])
+
+    parts = contexts.where("moves is not null").select("moves").mapInArrow(added, "moves binary").collect()
+    return sum((np.frombuffer(r.moves, np.int64) for r in parts), np.zeros(CLASSES**2, np.int64)).reshape(CLASSES, CLASSES)
+
+
+def class_parameters(moves: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probability of each class after each class, and log10 of the count
+    of each class, which has ``sizes`` items."""
+    smooth = moves + ADDED
+    return np.log10(smooth / smooth.sum(1, keepdims=True)), np.log10(moves.sum(0) + ADDED * np.maximum(sizes, 1))
+
+
+def exchange(contexts: DataFrame, moves: np.ndarray) -> DataFrame:
+    """Move every item to the class that makes its contexts most likely: (block,
+    entry, first), with ``first`` set on one row of each item."""
+    width = 2 * CLASSES
+    likely, totals = class_parameters(moves, np.zeros(CLASSES))[0], np.log10(moves.sum(0) + 1)
+
+    def choose(rows: pa.Table) -> pa.RecordBatch:
+        items = np.asarray(rows["item"])
+        first = np.concatenate([[True], items[1:] != items[:-1]])
+        index = np.cumsum(first) - 1
+        found = rows["contexts"].to_pylist()
+        entries = np.frombuffer(b"".join(found), np.int64)
+        owner = np.repeat(index, np.fromiter(map(len, found), np.int64, len(found)) // 8)
+        size = index[-1] + 1
+        counts = np.bincount(owner * width + entries % width, entries // width, size * width).reshape(size, width)
+        before, after = counts[:, :CLASSES], counts[:, CLASSES:]
+        gain = before @ likely + after @ likely.T - before.sum(1)[:, None] * totals
+        entry = np.asarray(rows["place"]) * CLASSES + gain.argmax(1)[index]
+        return pa.RecordBatch.from_arrays([rows["block"].combine_chunks(), pa.array(entry), pa.array(first)], ["block", "entry", "first"])
+
+    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None  # rows of the last item, which may go on in the next batch
+        for batch in (b for b in batches if b.num_rows):
+            rows = pa.Table.from_batches([batch])
+            rows = rows if waiting is None else pa.concat_tables([waiting, rows])
+            items = np.asarray(rows["item"])
+            whole = int(np.searchsorted(items, items[-1]))
+            if whole:
+                yield choose(rows.slice(0, whole))
+            waiting = rows.slice(whole)
+        if waiting is not None:
+            yield choose(waiting)
+
+    rows = contexts.where("item is not null").select("block", "place", "item", "contexts")
+    return rows.repartition("item").sortWithinPartitions("item").mapInArrow(moved, "block long, entry long, first boolean")
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -257,35 +290,35 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     blocks = stage(encode_blocks(rows), "text-blocks", compression="zstd")
     counted = stage(count_words(blocks), "word-counts", compression="zstd")
-    seen = counted.where("word is not null and count > 0").agg(F.sum("count"), F.count(F.lit(1))).first()
+    seen = counted.where("first and count > 0").agg(F.sum("count"), F.count(F.lit(1))).first()
     tokens, different = seen[0] or 0, seen[1]
-    items = choose_items(counted, tokens)
-    placed = stage(place_items(blocks, counted, items, tokens, different), "item-blocks", compression="zstd")
+    placed = stage(place_items(blocks, weigh_words(counted), tokens, different), "item-blocks", compression="zstd")
 
-    end = int(items.find(pa.array([END]))[0])
-    classes = np.arange(len(items.total)) % CLASSES
-    contexts = count_contexts(placed, classes, end)
+    classes = first_classes(placed)
     for _ in range(ROUNDS):
-        classes = exchange(contexts, classes)
-        contexts = count_contexts(placed, classes, end)
-    moves, emissions = class_parameters(contexts, classes)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1) for i in range(batch.num_rows)):
-                row = part.to_pylist()[0]
-                sequence, starts = _sequences(row)
-                before = np.concatenate([[end], sequence[:-1]])
-                by_class = moves[classes[before], classes[sequence]] + emissions[sequence]
-                score = np.asarray(row["inner"]) + np.add.reduceat(by_class, starts)
-                columns = [part.column(c).flatten() for c in ("ids", "held", "lengths", "known", "base")]
-                columns[2] = columns[2].cast(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(score)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-                )
+        contexts = stage(count_contexts(placed, classes), "class-contexts", compression="zstd")
+        classes = exchange(contexts, sum_moves(contexts))
+    classes = stage(classes, "item-classes", compression="zstd")
+    sizes = np.zeros(CLASSES)
+    for row in classes.where("first").groupBy((F.col("entry") % CLASSES).alias("class")).count().collect():
+        sizes[row["class"]] = row["count"]
+    moves, totals = class_parameters(sum_moves(count_contexts(placed, classes)), sizes)
+
+    def scored(block: pa.Table, entries: pa.Table) -> pa.Table:
+        sequence, classes = _class_sequence(block, entries)
+        after = classes[sequence]
+        lengths = block["lengths"].combine_chunks().flatten()
+        by_class = moves[np.roll(after, 1), after] - totals[after]
+        starts = np.cumsum(lengths) - np.asarray(lengths)
+        score = np.asarray(block["weight"].combine_chunks().flatten()) + np.add.reduceat(by_class, starts)
+        ids, held, known, base = (block[c].combine_chunks().flatten() for c in ("ids", "held", "known", "base"))
+        return pa.table(
+            [ids, held, lengths.cast(pa.int64()), known, base, pa.array(score)],
+            ["id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+        )
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scores = placed.mapInArrow(
+    scores = placed.drop("items").groupBy("block").cogroup(classes.select("block", "entry").groupBy("block")).applyInArrow(
         scored, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scores.select(

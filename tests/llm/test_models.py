@@ -112,10 +112,26 @@ def test_scores_of_odd_texts(odd_docs, no_docs):
     assert language_model.score_texts(no_docs).count() == 0
 
 
+def test_rare_words_have_classes_of_their_own(spark):
+    # Made-up words with one ending, each seen 8 times among 100,000 tokens:
+    # some only stand where "it" does, the others where "on" does.
+    rare = [f"so r{i}zz goes on so it goes b{i}zz" for i in range(40)]
+    texts = [" ".join(rare) + " so it goes on" * 400 for _ in range(8)] + ["so it goes on " * 500] * 45
+    free = [i for i in range(1000) if zlib.crc32(str(i).encode()) % 10]
+    held = [i for i in range(1000) if not zlib.crc32(str(i).encode()) % 10]
+    tried = ["so r7zz goes on", "so b7zz goes on", "so it goes b9zz", "so it goes r9zz"]
+    docs = spark.createDataFrame([*zip(free, texts), *zip(held, tried)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    assert score[held[0]] > score[held[1]] + 0.5 and score[held[2]] > score[held[3]] + 0.5
+
+
 def test_class_probabilities_add_up():
     random = np.random.default_rng(3)
     classes = random.integers(0, language_model.CLASSES, 200)
-    contexts = random.integers(0, 50, (200, 2 * language_model.CLASSES)).astype(float)
-    moves, emissions = language_model.class_parameters(contexts, classes)
+    tokens = random.integers(0, 200, 5000)
+    table = np.zeros((language_model.CLASSES, language_model.CLASSES))
+    np.add.at(table, (classes[np.roll(tokens, 1)], classes[tokens]), 1)
+    moves, totals = language_model.class_parameters(table, np.bincount(classes, minlength=language_model.CLASSES))
+    emissions = np.log10(np.bincount(tokens, minlength=200) + language_model.ADDED) - totals[classes]
     assert np.allclose((10**moves).sum(1), 1)
     assert np.allclose(np.bincount(classes, 10**emissions), 1)
