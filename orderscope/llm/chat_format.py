@@ -120,9 +120,11 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
     and score.  Returns tree, leaf, branch (its rank: best mean score, then
     the longer path, then the smaller leaf), ``formatted`` and ``loss_spans``,
     the places to learn from.  Null roles and texts count as empty, null
-    scores as 0.  An empty table gives no rows.
+    scores as 0.  Messages with a null tree are one tree.  An empty table gives
+    no rows.
     """
-    messages = stage(messages.select("tree", "message", "parent", "role", "text", "score"), "reply-messages")
+    # Inside a struct a null tree equals another in joins.
+    messages = stage(messages.select(F.struct("tree").alias("tree"), "message", "parent", "role", "text", "score"), "reply-messages")
     steps = thread_paths(messages).join(messages.drop("parent"), ["tree", "message"])
     turn = F.struct((-F.col("height")).alias("at"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     threads = steps.groupBy("tree", "leaf").agg(
@@ -146,8 +148,9 @@ def format_threads(messages: DataFrame, branches: int = 1) -> DataFrame:
                 ["tree", "leaf", "branch", "formatted", "loss_spans"],
             )
 
-    id_type, leaf_type = (messages.schema[c].dataType.simpleString() for c in ("tree", "message"))
-    return chosen.select("tree", "leaf", "branch", "turns").mapInArrow(
+    id_type = messages.schema["tree"].dataType["tree"].dataType.simpleString()
+    leaf_type = messages.schema["message"].dataType.simpleString()
+    return chosen.select("tree.tree", "leaf", "branch", "turns").mapInArrow(
         written,
         f"tree {id_type}, leaf {leaf_type}, branch int, formatted string, loss_spans array<struct<start: long, end: long>>",
     )

@@ -100,6 +100,13 @@ def test_best_branches(spark):
     }
 
 
+def test_turns_without_a_conversation_id(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "c")]  # made up
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.tree: chat_format.read_chat(r.formatted) for r in chat_format.format_threads(chat_format.reply_tree(turns)).collect()}
+    assert got == {None: [("user", "a"), ("assistant", "b")], 1: [("user", "c")]}
+
+
 def test_long_thread_and_no_thread(spark):
     schema = "conv_id long, turn long, role string, text string"
     turns = spark.createDataFrame([(1, i, "user", str(i)) for i in range(37)], schema)
