@@ -58,7 +58,8 @@ def shingle_hashes(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     hashes = np.zeros(0, np.uint64)
     if count:
         runs = pc.binary_join_element_wise(*(words.slice(i, count) for i in range(size)), " ")
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs.cast(pa.binary()).to_pylist(), repeat(SEED)), np.uint64, count)
+        runs = runs.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs, repeat(SEED)), np.uint64, count)
     start = 0
     for end in ends.tolist():
         if end - start >= size or end == start:
