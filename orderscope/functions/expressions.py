@@ -8,8 +8,12 @@ zone, and no result may depend on the session time zone.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Valid timestamp text after trimming: a full date-time or a bare date.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
@@ -260,35 +264,22 @@ def format_percent(p: "Column | str", places: int = 0) -> Column:
     return F.concat(format_decimal(p, places), F.lit("%"))
 
 
-def _accent_fold_table() -> tuple[str, str]:
-    """Letters with accents, of any script, and their unaccented base letters.
-
-    Built by rule from the Unicode decomposition: a character whose canonical
-    decomposition is one base character plus combining marks maps to that base.
-    """
-    import sys
-    import unicodedata
+@F.pandas_udf(StringType())
+def _decompose(text: pd.Series) -> pd.Series:
+    return text.map(lambda t: unicodedata.normalize("NFD", t), na_action="ignore")
 
-    src, dst = [], []
-    for ch in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        decomposed = unicodedata.normalize("NFD", ch)
-        base = "".join(c for c in decomposed if not unicodedata.combining(c))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
-    return "".join(src), "".join(dst)
 
+def without_accents(c: "Column | str") -> Column:
+    """Text with its letters taken apart from their accents, and these dropped.
 
-_FOLD_SRC, _FOLD_DST = _accent_fold_table()
+    Spark has no function that decomposes characters.  Only text with characters
+    beyond ASCII goes to Python; for all other rows it gets a null."""
+    text = col(c)
+    beyond = text.rlike(r"[^\x00-\x7F]")
+    return F.coalesce(F.regexp_replace(_decompose(F.when(beyond, text)), r"\p{M}+", ""), text)
 
 
 def fold_town(c: "Column | str") -> Column:
     """Town name for grouping: trimmed, single-spaced, lower case, no accents.
-
-    Precomposed accented letters are mapped to their base letter and
-    combining marks of decomposed text are removed, so both Unicode forms of
-    a name group together.
-    """
-    t = F.lower(F.regexp_replace(F.trim(col(c)), " +", " "))
-    t = F.translate(t, _FOLD_SRC, _FOLD_DST)
-    return F.regexp_replace(t, r"\p{M}+", "")
+    Composed and decomposed forms of a name are the same."""
+    return without_accents(F.lower(F.regexp_replace(F.trim(col(c)), " +", " ")))

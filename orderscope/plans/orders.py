@@ -105,7 +105,7 @@ def labelled_products(t: Tables, labels: dict[str, str] | None = None) -> DataFr
     lab = build_category_labels(t, labels).select("product_category_name", "categoria")
     return (
         t.products.select("product_id", "product_category_name")
-        .join(F.broadcast(lab), "product_category_name", "inner")
+        .join(lab, "product_category_name", "inner")
         .select("product_id", "categoria")
     )
 

@@ -190,7 +190,7 @@ def category_translation_gaps(spark: SparkSession, source: "Tables | str") -> Da
     with how many products and item lines they cover."""
     t = as_tables(spark, source)
     missing = t.products.select("product_id", "product_category_name").join(
-        F.broadcast(t.translation.select("product_category_name")), "product_category_name", "left_anti"
+        t.translation.select("product_category_name"), "product_category_name", "left_anti"
     )
     lines = t.items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     with_lines = missing.join(lines, "product_id", "left")

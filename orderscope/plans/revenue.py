@@ -195,7 +195,7 @@ def top_categories_by_items(
     )
     named = (
         per_product.join(t.products.select("product_id", "product_category_name"), "product_id", "inner")
-        .join(F.broadcast(t.translation), "product_category_name", "left")
+        .join(t.translation, "product_category_name", "left")
         .withColumn("categoria", F.coalesce("product_category_name_english", "product_category_name"))
     )
     agg = named.groupBy("categoria").agg(
@@ -218,10 +218,13 @@ def top_categories_by_orders(
 def top_cities_by_revenue(spark: SparkSession, source: "Tables | str", k: int = 10) -> DataFrame:
     """The k towns with the most delivered revenue, spellings reconciled."""
     fact = order_rows(as_tables(spark, source), payments="left", customers="inner")
-    rows = fact.where(F.col("customer_city").isNotNull()).withColumn("cidade", fold_town("customer_city"))
-    agg = rows.groupBy("customer_state", "cidade").agg(
+    spelt = fact.where(F.col("customer_city").isNotNull()).groupBy("customer_state", "customer_city").agg(
         F.count(F.lit(1)).alias("qtd_pedidos"), _paid_sum().alias("receita")
     )
+    # Few spellings are left to reconcile.
+    agg = spelt.groupBy("customer_state", fold_town("customer_city").alias("cidade")).agg(
+        F.sum("qtd_pedidos").alias("qtd_pedidos"), money_total(F.sum("receita")).alias("receita")
+    )
     return agg.orderBy(F.desc("receita"), "customer_state", "cidade").limit(k)
 
 

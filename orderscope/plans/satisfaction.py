@@ -9,12 +9,8 @@ band means computed from those sums equal the means over review rows.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from orderscope.functions.expressions import (
     BANDS_BY_ORDER,
@@ -25,6 +21,7 @@ from orderscope.functions.expressions import (
     fractional_hours,
     percent,
     ratio_half_up,
+    without_accents,
     year_month,
 )
 from orderscope.plans.orders import (
@@ -229,12 +226,6 @@ def repeat_after_first_order(spark: SparkSession, source: "Tables | str") -> Dat
     )
 
 
-@F.pandas_udf(StringType())
-def canonical_decomposition(text: pd.Series) -> pd.Series:
-    """Letters apart from their accents; Spark has no such function."""
-    return text.map(lambda t: unicodedata.normalize("NFD", t), na_action="ignore")
-
-
 def review_words(spark: SparkSession, source: "Tables | str") -> DataFrame:
     """Every word of the review comments, with the reviews that contain it and
     their mean score, to see what unhappy buyers write about.
@@ -246,8 +237,7 @@ def review_words(spark: SparkSession, source: "Tables | str") -> DataFrame:
     # the space keeps a word from running from the title into the message
     comment = F.concat_ws(" ", "review_comment_title", "review_comment_message")
     texts = scored.select("review_score", F.lower(comment).alias("_text")).where(F.col("_text") != "")
-    bare = F.regexp_replace(canonical_decomposition("_text"), r"\p{M}+", "")
-    words = F.array_distinct(F.regexp_extract_all(bare, F.lit(r"\p{L}+"), 0))
+    words = F.array_distinct(F.regexp_extract_all(without_accents("_text"), F.lit(r"\p{L}+"), 0))
     return (
         texts.select("review_score", F.explode(words).alias("palavra"))
         .groupBy("palavra")

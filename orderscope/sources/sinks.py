@@ -1,8 +1,7 @@
 """Writers for the fact table and report outputs.
 
-Each writer overwrites its output folder and reports how many rows the
-folder holds afterwards.  For Parquet that count is answered from the file
-footers without reading the data.  (``DataFrame.observe`` would count in the
+Each writer overwrites its output folder and reports how many rows it wrote.
+That count is answered from Parquet footers without reading the data.  (``DataFrame.observe`` would count in the
 same pass, but it leaves a non-serializable observation manager on the
 session that later breaks Spark ML models holding a training summary.)
 """
@@ -23,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from orderscope.operators.staging import stage
+
 log = logging.getLogger("orderscope")
 
 FACT_SCHEMA = StructType(
@@ -54,21 +55,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                  options: dict[str, str] | None = None) -> int:
-    """Overwrite ``path`` with ``df`` and return the number of rows written."""
-    writer = df.write.mode("overwrite").format(fmt)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
+def write_counted(df: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Overwrite ``path`` with ``df`` as Parquet and return the number of rows
+    written.  Rows of one ``partition_by`` value are brought together first, so
+    that a folder gets few files; large ones are still shared by several tasks."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    reader = df.sparkSession.read.format(fmt).schema(df.schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    if fmt == "csv":
-        reader = reader.option("multiLine", "true")
-    rows = reader.load(path).count()
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).count()
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
@@ -76,7 +71,7 @@ def write_counted(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
 def write_fact_parquet(fact: DataFrame, path: str) -> int:
     """The fact table as Parquet, partitioned by purchase month so month
     filters prune whole folders."""
-    return write_counted(fact, path, "parquet", partition_by=["ano_mes"])
+    return write_counted(fact, path, "ano_mes")
 
 
 def read_fact_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -88,9 +83,15 @@ def write_fact_csv(fact: DataFrame, path: str) -> int:
     """Header CSV for a dashboard tool: UTF-8, quoted text, no zone on times.
 
     NULL is written as an empty field and an empty string as ``""``, so the
-    two stay apart when the file is read back.
+    two stay apart when the file is read back.  The rows are staged first:
+    their number then comes from the staged files' footers, and no CSV has to be
+    parsed again.
     """
-    return write_counted(fact.select(*[f.name for f in FACT_SCHEMA.fields]), path, "csv", options=CSV_OPTIONS)
+    rows = stage(fact.select(*[f.name for f in FACT_SCHEMA.fields]), "fact-rows")
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    written = rows.count()
+    log.info("wrote %d rows to %s", written, path)
+    return written
 
 
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -108,12 +108,6 @@ TIMESTAMP_COLUMNS: dict[str, tuple[str, ...]] = {
 # Tokens that a CSV export uses for "no value"; they become NULL on load.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
-# Review messages carry quoted line breaks, which only a multi-line CSV
-# parse reads correctly.  Such a file cannot be split between tasks, so it is
-# opt-in per table.
-CSV_MULTILINE_DEFAULT = frozenset({"order_reviews"})
-
-
 class MissingColumnError(ValueError):
     """A declared column is absent from the stored table."""
 
@@ -196,7 +190,7 @@ def read_csv_table(
     spark: SparkSession,
     path: str,
     table: str,
-    multiline: bool | None = None,
+    multiline: bool = True,
     null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
 ) -> DataFrame:
     """Read one header CSV (UTF-8, optional byte-order mark) by column name.
@@ -205,14 +199,19 @@ def read_csv_table(
     name (extra columns are ignored), null tokens become NULL and then each
     value is cast with ``try_cast`` so a bad number is NULL, not an error.
     Timestamp text is kept as text.
+
+    Any text may hold quoted line breaks, so a file is read by one task and a
+    large feed should be a folder of many files.  With ``multiline=False`` tasks
+    share a file; a row that a line break has cut then stops the job, as it
+    would otherwise shift values into other columns.
     """
     schema = SCHEMAS[table]
-    if multiline is None:
-        multiline = table in CSV_MULTILINE_DEFAULT
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("mode", "PERMISSIVE" if multiline else "FAILFAST")
+        .option("columnPruning", multiline)  # a pruned row is not checked for its length
         .option("encoding", "UTF-8")
         .option("nullValue", "\u0000")  # keep empty text distinguishable from NULL
         .option("emptyValue", "")
@@ -242,12 +241,15 @@ def load_tables(
     fmt: str = "parquet",
     names: dict[str, str] | None = None,
     null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
+    single_line: tuple[str, ...] = (),
 ) -> Tables:
     """Load the seven feeds from ``base``.
 
     ``names`` maps a logical table name to its stored name, for sources whose
     files are named differently (for example the original CSV export).
     Parquet tables are ``{base}/{name}.parquet``; CSV tables ``{base}/{name}.csv``.
+    ``single_line`` lists the CSV tables known to hold no line breaks within a
+    row, whose files tasks can share.
     """
     names = names or {}
 
@@ -256,7 +258,7 @@ def load_tables(
         if fmt == "parquet":
             return read_parquet_table(spark, path, table)
         if fmt == "csv":
-            return read_csv_table(spark, path, table, null_tokens=null_tokens)
+            return read_csv_table(spark, path, table, table not in single_line, null_tokens)
         raise ValueError(f"unsupported format {fmt!r}")
 
     loaded = run_together([lambda table=table: load(table) for table in SCHEMAS])

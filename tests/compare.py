@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Comparison of a Spark result with a DuckDB result, with or without the order of rows."""
 
 from __future__ import annotations
 
@@ -76,10 +76,6 @@ def check_against_sql(spark, query, sql: str, folder: str, ordered: bool = False
     want = con.execute(sql).fetchall()
     assert_same_rows(got, want, df.columns)
     if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == [
-            tuple(_norm(v) for v in r) for r in want
-        ] or all(
-            all(_close(x, y) for x, y in zip(tuple(_norm(v) for v in a), tuple(_norm(v) for v in b)))
-            for a, b in zip(got, want)
-        ), "row order differs"
+        for place, (mine, other) in enumerate(zip(got, want)):
+            assert all(_close(_norm(a), _norm(b)) for a, b in zip(mine, other)), f"row order differs at {place}: {mine}, {other}"
     return got

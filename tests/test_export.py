@@ -8,12 +8,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from orderscope.jobs import export
+from orderscope.plans import orders
 from orderscope.plans.orders import ORDER_FACT_SQL
-from orderscope.sources.sinks import FACT_SCHEMA, read_fact_csv, write_fact_csv
-from orderscope.sources.tables import MissingColumnError, read_csv_table
+from orderscope.sources.sinks import CSV_OPTIONS, FACT_SCHEMA, read_fact_csv, write_fact_csv
+from orderscope.sources.tables import TIMESTAMP_COLUMNS, MissingColumnError, load_tables, read_csv_table, tables_from_frames
 from tests.compare import check_against_sql
+from tests.handworked import hand_worked_tables
 
 
 def test_parquet_export_equals_fact(spark, sf001):
@@ -60,6 +64,47 @@ def test_raw_csv_binds_by_name(spark):
     assert got == [("açúcar", 'two\nlines "quoted"'), ("brinquedos", "toys"), ("vazio", None)]
 
 
+def write_feeds(frames, folder):
+    """The tables as CSV feeds, each with one more column and in another order."""
+    for name, table in frames.items():
+        mixed = table.withColumn("not_ours", F.lit("x, \"y\"\nz")).select("not_ours", *reversed(table.columns))
+        mixed.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}.csv")
+
+
+def test_fact_from_csv_feeds_of_odd_tables(spark, odd_dir):
+    feeds = tempfile.mkdtemp(prefix="orderscope-feeds-")
+    write_feeds(load_tables(spark, odd_dir).by_name(), feeds)
+    check_against_sql(spark, lambda spark, _: export.fact_from_csv(spark, feeds), ORDER_FACT_SQL, odd_dir)
+
+
+def test_awkward_text_in_every_column_of_the_feeds(spark):
+    # every text value gets made-up line breaks, quotes, commas and spaces around it
+    def awkward(table):
+        kept = {"order_status", *TIMESTAMP_COLUMNS["shop_orders"]}
+        texts = [f.name for f in table.schema.fields if f.dataType == StringType() and f.name not in kept]
+        return table.withColumns({c: F.concat(F.lit(' "a", \\\r\n'), c, F.lit('\n\n"🙂",\t ')) for c in texts})
+
+    frames = {name: awkward(table) for name, table in hand_worked_tables(spark).by_name().items()}
+    feeds = tempfile.mkdtemp(prefix="orderscope-feeds-")
+    write_feeds(frames, feeds)
+    loaded = load_tables(spark, feeds, fmt="csv", null_tokens=()).by_name()
+    for name, table in frames.items():
+        assert sorted(map(str, loaded[name].collect())) == sorted(map(str, table.collect())), name
+    want = orders.order_fact(spark, tables_from_frames(spark, frames)).collect()
+    assert sorted(export.fact_from_csv(spark, feeds).collect(), key=str) == sorted(want, key=str) and len(want) == 8
+
+
+def test_shared_files_with_cut_rows_fail(spark):
+    folder = tempfile.mkdtemp(prefix="orderscope-raw-")
+    for name, text in (("plain", "toys"), ("cut", "to\nys")):
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as f:
+            f.write(f'product_category_name,product_category_name_english\n"{text}",a\n')
+    read = lambda name: read_csv_table(spark, f"{folder}/{name}.csv", "category_translation", multiline=False)
+    assert [tuple(r) for r in read("plain").collect()] == [("toys", "a")]
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        read("cut").select("product_category_name").collect()
+
+
 def test_raw_csv_missing_column_fails(spark):
     folder = tempfile.mkdtemp(prefix="orderscope-raw-")
     path = os.path.join(folder, "category_translation.csv")

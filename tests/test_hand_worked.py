@@ -158,11 +158,42 @@ def test_report_figures(spark, t):
     assert got[2][2] == "28.57%" and got[3][2] == "1.14 pedidos por cliente"
 
 
-def test_reconciliation_and_chart_tables(spark, t):
+def test_reconciliation(spark, t):
     row = reports.fact_reconciliation(spark, t).first()
     assert (row.receita_fato, row.pedidos_fato, row.confere) == (Decimal("840.00"), 8, True)
-    charts = reports.chart_tables(spark, t).collect()
-    assert len({(r[0], r[1]) for r in charts}) == len(charts)
+
+
+def test_chart_tables(spark, t):
+    # payments 12,344 times as high, so that labels in millions say something
+    dear = t.payments.withColumn("payment_value", F.col("payment_value") * 12_344)
+    changed = tables_from_frames(spark, t.by_name() | {"order_payments": dear})
+    charts = [tuple(r) for r in reports.chart_tables(spark, changed).collect()]
+    assert charts == [
+        ("receita_mensal", 1, "2021-01", 1_851_600.0, None),
+        ("receita_mensal", 2, "2021-02", 3_456_320.0, None),
+        ("receita_mensal", 3, "2021-03", 5_061_040.0, None),
+        ("receita_mensal", 4, "2021-04", 0.0, None),
+        ("top_categorias", 1, "Áudio", 4_690_720.0, "R$ 4,69 mi"),
+        ("top_categorias", 2, "Wall Art", 2_468_800.0, "R$ 2,47 mi"),
+        ("top_categorias", 3, "Brinquedos", 1_851_600.0, "R$ 1,85 mi"),
+        ("nota_por_atraso", 1, "No prazo/adiantado", 13 / 3, None),
+        ("nota_por_atraso", 2, "Atraso 1-5 dias", 2.5, None),
+        ("nota_por_atraso", 3, "Atraso > 5 dias", 1.0, None),
+        ("segmentos_rfm", 1, "Alto valor", 4_320_400.0, "R$ 4,32 mi  (42% da receita)"),
+        ("segmentos_rfm", 2, "Campeões", 3_703_200.0, "R$ 3,70 mi  (36% da receita)"),
+        ("segmentos_rfm", 3, "Hibernando", 987_520.0, "R$ 0,99 mi  (10% da receita)"),
+        ("segmentos_rfm", 4, "Intermediários", 987_520.0, "R$ 0,99 mi  (10% da receita)"),
+        ("segmentos_rfm", 5, "Clientes recentes", 370_320.0, "R$ 0,37 mi  (4% da receita)"),
+    ]
+
+
+def test_towns_in_both_unicode_forms(spark, t):
+    # town names made up for the test, composed and decomposed
+    names = {"c1": "한", "c2": unicodedata.normalize("NFD", "한") + " ", "c3": "NITERÓI", "c4": "nitero\u0301i"}
+    city = F.coalesce(F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("customer_id")], "customer_city")
+    changed = tables_from_frames(spark, t.by_name() | {"shop_customers": t.customers.withColumn("customer_city", city)})
+    got = {(r.cidade, r.qtd_pedidos) for r in revenue.top_cities_by_revenue(spark, changed).collect()}
+    assert got == {(unicodedata.normalize("NFD", "한"), 2), ("niteroi", 2), ("santos", 2), ("betim", 2)}
 
 
 def test_review_words(spark, t):

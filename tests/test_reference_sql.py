@@ -5,6 +5,7 @@ repeated rows, repeated keys, junk timestamps)."""
 from __future__ import annotations
 
 import importlib
+import re
 
 import pytest
 
@@ -27,15 +28,21 @@ def _pairs():
 PAIRS = _pairs()
 
 
+def states_order(sql: str) -> bool:
+    """Whether a statement as a whole, not only a part of it, orders its rows."""
+    return re.search(r"ORDER BY[^)]*$", sql) is not None
+
+
 def test_every_module_has_reference_sql():
     assert len(PAIRS) >= 60
+    assert sum(states_order(pair.values[1]) for pair in PAIRS) >= 14
 
 
 @pytest.mark.parametrize("query,sql", PAIRS)
 def test_matches_reference_sf001(spark, sf001, query, sql):
-    check_against_sql(spark, query, sql, sf001)
+    check_against_sql(spark, query, sql, sf001, ordered=states_order(sql))
 
 
 @pytest.mark.parametrize("query,sql", PAIRS)
 def test_matches_reference_odd(spark, odd_dir, query, sql):
-    check_against_sql(spark, query, sql, odd_dir)
+    check_against_sql(spark, query, sql, odd_dir, ordered=states_order(sql))
