@@ -10,10 +10,13 @@ class.  All counts are over all training documents:
    every block knows the corpus count of each of its words.
 3. Words seen :data:`LEAST_COUNT` times are items of their own; rarer and
    unknown words share an item with the others of the same ending.
-4. In each round of the exchange, every block counts the classes before and
-   after its items.  The counts of an item meet in one place, where it moves to
-   the class that makes them most likely, and its blocks are told.  Only the
-   table of classes after classes is held as a whole.
+4. The :data:`SEEDS` most frequent items are clustered first.  How often each
+   follows each in the corpus is summed up, and one task moves them between
+   classes, one after another, as long as that makes the corpus more likely.
+5. Every other item goes to the class that makes its contexts most likely: the
+   blocks count the classes before and after it, these counts meet in one place,
+   and its blocks are told.
+6. Classes after classes are counted over all blocks, and texts are scored.
 """
 
 from __future__ import annotations
@@ -32,14 +35,18 @@ from orderscope.llm.words import split_words
 from orderscope.operators.staging import stage
 
 #: Bytes of text in a block.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 #: Added to the count of every word, and of one unknown word.
 ADDED = 0.1
 #: How often a word must occur to be an item of its own.
 LEAST_COUNT = 5
 #: The item of unknown words with an unknown ending.
 UNKNOWN = -(1 << 62)
-CLASSES, ROUNDS = 32, 8
+#: Classes, the last of which is for items that have no class yet.
+CLASSES = 65
+WAITING = CLASSES - 1
+#: Items that are clustered among themselves, and rounds of that at most.
+SEEDS, ROUNDS = 1024, 12
 #: Every document with this remainder of crc32(id) mod :data:`FOLDS` is held out.
 FOLDS, HELD_OUT = 10, 0
 #: The token after each text; no word holds white space.
@@ -168,69 +175,129 @@ def place_items(blocks: DataFrame, weighed: DataFrame, tokens: int, different: i
     return texts.cogroup(weighed.groupBy("block")).applyInArrow(placed, schema)
 
 
-def first_classes(placed: DataFrame) -> DataFrame:
-    """(block, entry) for each item of each block; an entry is the item's place
-    there times :data:`CLASSES`, plus its class."""
-    items = placed.select("block", F.posexplode("items").alias("place", "item"))
-    return items.select("block", (F.col("place").cast("long") * CLASSES + F.pmod(F.xxhash64("item"), F.lit(CLASSES))).alias("entry"))
-
-
-def _class_sequence(block: pa.Table, entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of a block, and the class of each of its items."""
-    entry = np.asarray(entries["entry"])
-    classes = np.zeros(len(entry), np.int64)
-    classes[entry // CLASSES] = entry % CLASSES
-    return unpack_tokens(block["tokens"][0].as_py()).astype(np.int64), classes
-
-
-def count_contexts(placed: DataFrame, classes: DataFrame) -> DataFrame:
-    """(block, place, item, contexts) for each item of each block: how often each
-    class comes before it (0 to CLASSES - 1) and after it (from CLASSES on) in the
-    training documents, as counts times 2 * CLASSES plus that number.  One more row
-    of each block has ``moves``, its counts of each class after each class."""
-    width = 2 * CLASSES
-
-    def counted(block: pa.Table, entries: pa.Table) -> pa.Table:
-        after, classes = _class_sequence(block, entries)
-        before = np.roll(after, 1)  # a text follows the end of another
-        trained = np.repeat(~np.asarray(block["held"].combine_chunks().flatten()), np.asarray(block["lengths"].combine_chunks().flatten()))
-        after, before = after[trained], before[trained]
-        moves = np.bincount(classes[before] * CLASSES + classes[after], minlength=CLASSES**2)
-        size = len(classes)
-        counts = np.bincount(after * width + classes[before], minlength=size * width)
-        counts += np.bincount(before * width + CLASSES + classes[after], minlength=size * width)
-        there = np.flatnonzero(counts)
-        ends = np.cumsum(np.bincount(there // width, minlength=size)) * 8
-        contexts = pa.Array.from_buffers(
-            pa.binary(), size, [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(counts[there] * width + there % width)]
-        )
-        return pa.table(
-            {
-                "block": pa.array(np.full(size + 1, block["block"][0].as_py())),
-                "place": pa.array(np.arange(size + 1)),
-                "item": pa.concat_arrays([block["items"].combine_chunks().flatten(), pa.nulls(1, pa.int64())]),
-                "contexts": pa.concat_arrays([contexts, pa.nulls(1, pa.binary())]),
-                "moves": pa.concat_arrays([pa.nulls(size, pa.binary()), pa.array([moves.tobytes()], pa.binary())]),
-            }
-        )
-
-    texts = placed.select("block", "held", "lengths", "tokens", "items").groupBy("block")
-    return texts.cogroup(classes.select("block", "entry").groupBy("block")).applyInArrow(
-        counted, "block long, place long, item long, contexts binary, moves binary"
-    )
-
-
-def sum_moves(contexts: DataFrame) -> np.ndarray:
-    """How often each class comes after each class in all blocks."""
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**2, np.int64)
-        for moves in (m for batch in batches for m in batch.column(0).to_pylist()):
-            total += np.frombuffer(moves, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["moves"])
-
-    parts = contexts.where("moves is not null").select("moves").mapInArrow(added, "moves binary").collect()
-    return sum((np.frombuffer(r.moves, np.int64) for r in parts), np.zeros(CLASSES**2, np.int64)).reshape(CLASSES, CLASSES)
+def find_seeds(counted: DataFrame) -> np.ndarray:
+    """The most frequent items, at most :data:`SEEDS`, in order of their numbers."""
+    rows = counted.where("first and item >= 0").orderBy(F.desc("count"), "item").limit(SEEDS).select("item").collect()
+    return np.sort(np.array([r["item"] for r in rows], np.int64))
+
+
+def seed_places(items: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The place in ``seeds`` of each item, or their number for any other item."""
+    places = np.searchsorted(seeds, items)
+    places[places == len(seeds)] = 0
+    return np.where(seeds[places] == items, places, len(seeds)) if len(seeds) else places
+
+
+def trained_pairs(lengths: pa.Array, held: pa.Array, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token of the training documents and the one before it; a text follows
+    the end of another."""
+    trained = np.repeat(~np.asarray(held), np.asarray(lengths))
+    return np.roll(sequence, 1)[trained], sequence[trained]
+
+
+def count_seed_pairs(placed: DataFrame, seeds: np.ndarray) -> DataFrame:
+    """(seed, after): how often each seed, or any other item, follows a seed."""
+    width = len(seeds) + 1
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(width**2, np.int64)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sequence = seed_places(np.array(row["items"], np.int64), seeds)[unpack_tokens(row["tokens"])]
+            before, after = trained_pairs(row["lengths"], row["held"], sequence)
+            total += np.bincount(before * width + after, minlength=width**2)
+        rows = pa.array([pack_tokens(line) for line in total.reshape(width, width)], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), rows], ["seed", "after"])
+
+    def added(rows: pa.Table) -> pa.Table:
+        total = sum(unpack_tokens(part).astype(np.int64) for part in rows["after"].to_pylist())
+        return pa.table({"seed": rows["seed"].slice(0, 1), "after": pa.array([total.tobytes()], pa.binary())})
+
+    partial = placed.select("items", "tokens", "lengths", "held").mapInArrow(counted, "seed long, after binary")
+    return partial.groupBy("seed").applyInArrow(added, "seed long, after binary")
+
+
+def _weigh(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def exchange(pairs: np.ndarray, classes: int, rounds: int) -> np.ndarray:
+    """The class of each item, of which ``pairs`` has how often it is followed by
+    each.  The last row and column are for other items, which stay in a class of
+    their own.  Each item in turn moves to the class that makes the pairs most
+    likely, until none moves."""
+    size = len(pairs) - 1
+    own = np.append(np.argsort(np.argsort(-pairs.sum(0)[:size], kind="stable")) % classes, classes)
+    member = np.zeros((size + 1, classes + 1), np.int64)
+    member[np.arange(size + 1), own] = 1
+    table, each = member.T @ pairs @ member, np.arange(classes)
+    for _ in range(rounds):
+        moved = False
+        for item in range(size):
+            old, itself = own[item], pairs[item, item]
+            member[item, old] = 0
+            after, before = pairs[item] @ member, pairs[:, item] @ member
+            table[old] -= after
+            table[:, old] -= before
+            table[old, old] -= itself
+            rows, columns = table[:classes] + after, table[:, :classes] + before[:, None]
+            rows[each, each] += before[:classes] + itself
+            columns[each, each] = 0
+            gain = (_weigh(rows) - _weigh(table[:classes])).sum(1) + _weigh(columns).sum(0)
+            gain -= _weigh(table[:, :classes]).sum(0) - _weigh(table[each, each])
+            for side, added in ((table.sum(1), after.sum() + itself), (table.sum(0), before.sum() + itself)):
+                gain -= _weigh(side[:classes] + added) - _weigh(side[:classes])
+            best = int(gain.argmax())
+            new = best if gain[best] > gain[old] + 1e-6 else old
+            moved |= new != old
+            own[item], member[item, new] = new, 1
+            table[new] += after
+            table[:, new] += before
+            table[new, new] += itself
+        if not moved:
+            break
+    return own[:size]
+
+
+def cluster_seeds(placed: DataFrame, seeds: np.ndarray) -> np.ndarray:
+    """The class of each seed."""
+
+    def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row["seed"], row["after"]) for batch in batches for row in batch.to_pylist())
+        if rows:
+            pairs = np.frombuffer(b"".join(after for _, after in rows), np.int64).reshape(len(rows), -1)
+            yield pa.RecordBatch.from_arrays([pa.array([exchange(pairs, WAITING, ROUNDS).tolist()], pa.list_(pa.int64()))], ["classes"])
+
+    # At most SEEDS + 1 rows of as many numbers.
+    found = count_seed_pairs(placed, seeds).coalesce(1).mapInArrow(clustered, "classes array<long>").first()
+    return np.array(found.classes if found else [], np.int64)
+
+
+def count_contexts(placed: DataFrame, seeds: np.ndarray, seed_classes: np.ndarray) -> DataFrame:
+    """(block, place, item, contexts) for each item of each block that is no seed: how
+    often each class comes before it (0 to CLASSES - 1) and after it (from CLASSES
+    on) in the training documents, as counts times 2 * CLASSES plus that number."""
+    width, known = 2 * CLASSES, np.append(seed_classes, WAITING)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            items = np.array(row["items"], np.int64)
+            classes = known[seed_places(items, seeds)]
+            before, after = trained_pairs(row["lengths"], row["held"], unpack_tokens(row["tokens"]).astype(np.int64))
+            keys = []
+            for item, other, side in ((after, before, 0), (before, after, CLASSES)):
+                of_rest = classes[item] == WAITING
+                keys.append(item[of_rest] * width + side + classes[other[of_rest]])
+            there, counts = np.unique(np.concatenate(keys), return_counts=True)
+            rest = np.flatnonzero(classes == WAITING)
+            ends = np.searchsorted(there, (rest + 1) * width) * 8
+            contexts = pa.Array.from_buffers(
+                pa.binary(), len(rest), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(counts * width + there % width)]
+            )
+            block = pa.array(np.full(len(rest), row["block"]))
+            yield pa.RecordBatch.from_arrays([block, pa.array(rest), pa.array(items[rest]), contexts], ["block", "place", "item", "contexts"])
+
+    rows = placed.select("block", "items", "tokens", "lengths", "held")
+    return rows.mapInArrow(counted, "block long, place long, item long, contexts binary")
 
 
 def class_parameters(moves: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,9 +307,22 @@ def class_parameters(moves: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     return np.log10(smooth / smooth.sum(1, keepdims=True)), np.log10(moves.sum(0) + ADDED * np.maximum(sizes, 1))
 
 
-def exchange(contexts: DataFrame, moves: np.ndarray) -> DataFrame:
-    """Move every item to the class that makes its contexts most likely: (block,
-    entry, first), with ``first`` set on one row of each item."""
+def as_classes(placed: DataFrame, seeds: np.ndarray, known: np.ndarray) -> DataFrame:
+    """Blocks with the classes of their tokens, as far as seeds have them."""
+
+    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            classes = known[seed_places(np.array(row["items"], np.int64), seeds)]
+            columns = [pa.array([pack_tokens(classes[unpack_tokens(row["tokens"])])], pa.binary()), pa.array([row["lengths"]], pa.list_(pa.int32())), pa.array([row["held"]])]
+            yield pa.RecordBatch.from_arrays(columns, ["tokens", "lengths", "held"])
+
+    return placed.select("items", "tokens", "lengths", "held").mapInArrow(classed, "tokens binary, lengths array<int>, held array<boolean>")
+
+
+def choose_classes(contexts: DataFrame, moves: np.ndarray) -> DataFrame:
+    """Give every item the class that makes its contexts most likely: (block, entry,
+    first), where an entry is the item's place in the block times :data:`CLASSES`,
+    plus its class, and ``first`` is set on one row of each item."""
     width = 2 * CLASSES
     likely, totals = class_parameters(moves, np.zeros(CLASSES))[0], np.log10(moves.sum(0) + 1)
 
@@ -257,10 +337,10 @@ def exchange(contexts: DataFrame, moves: np.ndarray) -> DataFrame:
         counts = np.bincount(owner * width + entries % width, entries // width, size * width).reshape(size, width)
         before, after = counts[:, :CLASSES], counts[:, CLASSES:]
         gain = before @ likely + after @ likely.T - before.sum(1)[:, None] * totals
-        entry = np.asarray(rows["place"]) * CLASSES + gain.argmax(1)[index]
+        entry = np.asarray(rows["place"]) * CLASSES + gain[:, :WAITING].argmax(1)[index]
         return pa.RecordBatch.from_arrays([rows["block"].combine_chunks(), pa.array(entry), pa.array(first)], ["block", "entry", "first"])
 
-    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None  # rows of the last item, which may go on in the next batch
         for batch in (b for b in batches if b.num_rows):
             rows = pa.Table.from_batches([batch])
@@ -273,8 +353,40 @@ def exchange(contexts: DataFrame, moves: np.ndarray) -> DataFrame:
         if waiting is not None:
             yield choose(waiting)
 
-    rows = contexts.where("item is not null").select("block", "place", "item", "contexts")
-    return rows.repartition("item").sortWithinPartitions("item").mapInArrow(moved, "block long, entry long, first boolean")
+    return contexts.repartition("item").sortWithinPartitions("item").mapInArrow(chosen, "block long, entry long, first boolean")
+
+
+def place_classes(placed: DataFrame, classes: DataFrame, seeds: np.ndarray, seed_classes: np.ndarray) -> DataFrame:
+    """Blocks with the classes of their tokens in place of the items."""
+    known = np.append(seed_classes, WAITING)
+
+    def classed(block: pa.Table, entries: pa.Table) -> pa.Table:
+        of_items = known[seed_places(np.asarray(block["items"].combine_chunks().flatten()), seeds)]
+        entry = np.asarray(entries["entry"])
+        of_items[entry // CLASSES] = entry % CLASSES
+        sequence = of_items[unpack_tokens(block["tokens"][0].as_py())]
+        return block.drop_columns("items").set_column(1, "tokens", pa.array([pack_tokens(sequence)], pa.binary()))
+
+    columns = ["block", "tokens", "ids", "held", "lengths", "known", "base", "weight"]
+    schema = placed.select(*columns).schema
+    blocks = placed.select(*columns, "items").groupBy("block")
+    return blocks.cogroup(classes.select("block", "entry").groupBy("block")).applyInArrow(classed, schema)
+
+
+def count_moves(sequences: DataFrame) -> np.ndarray:
+    """How often each class comes after each class in the training documents."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES**2, np.int64)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            before, after = trained_pairs(row["lengths"], row["held"], unpack_tokens(row["tokens"]))
+            total += np.bincount(before * CLASSES + after, minlength=CLASSES**2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES**2)), pa.array(total)], ["pair", "n"])
+
+    table = np.zeros(CLASSES**2, np.int64)
+    for row in sequences.select("tokens", "lengths", "held").mapInArrow(counted, "pair long, n long").groupBy("pair").sum("n").collect():
+        table[row[0]] = row[1]
+    return table.reshape(CLASSES, CLASSES)
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -294,31 +406,31 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     tokens, different = seen[0] or 0, seen[1]
     placed = stage(place_items(blocks, weigh_words(counted), tokens, different), "item-blocks", compression="zstd")
 
-    classes = first_classes(placed)
-    for _ in range(ROUNDS):
-        contexts = stage(count_contexts(placed, classes), "class-contexts", compression="zstd")
-        classes = exchange(contexts, sum_moves(contexts))
-    classes = stage(classes, "item-classes", compression="zstd")
-    sizes = np.zeros(CLASSES)
+    seeds = find_seeds(counted)
+    seed_classes = cluster_seeds(placed, seeds)
+    known = np.append(seed_classes, WAITING)
+    seed_moves = count_moves(as_classes(placed, seeds, known))
+    classes = stage(choose_classes(count_contexts(placed, seeds, seed_classes), seed_moves), "item-classes", compression="zstd")
+    sizes = np.bincount(seed_classes, minlength=CLASSES)
     for row in classes.where("first").groupBy((F.col("entry") % CLASSES).alias("class")).count().collect():
-        sizes[row["class"]] = row["count"]
-    moves, totals = class_parameters(sum_moves(count_contexts(placed, classes)), sizes)
-
-    def scored(block: pa.Table, entries: pa.Table) -> pa.Table:
-        sequence, classes = _class_sequence(block, entries)
-        after = classes[sequence]
-        lengths = block["lengths"].combine_chunks().flatten()
-        by_class = moves[np.roll(after, 1), after] - totals[after]
-        starts = np.cumsum(lengths) - np.asarray(lengths)
-        score = np.asarray(block["weight"].combine_chunks().flatten()) + np.add.reduceat(by_class, starts)
-        ids, held, known, base = (block[c].combine_chunks().flatten() for c in ("ids", "held", "known", "base"))
-        return pa.table(
-            [ids, held, lengths.cast(pa.int64()), known, base, pa.array(score)],
-            ["id", "held_out", "n_tokens", "n_known", "base_score", "score"],
-        )
+        sizes[row["class"]] += row["count"]
+    sequences = stage(place_classes(placed, classes, seeds, seed_classes), "class-blocks", compression="zstd")
+    moves, totals = class_parameters(count_moves(sequences), sizes)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            after = unpack_tokens(block["tokens"][0].as_py())
+            ids, held, lengths, known, base, weight = (block[c].flatten() for c in ("ids", "held", "lengths", "known", "base", "weight"))
+            by_class = moves[np.roll(after, 1), after] - totals[after]
+            starts = np.cumsum(lengths) - np.asarray(lengths)
+            score = np.asarray(weight) + np.add.reduceat(by_class, starts)
+            yield pa.RecordBatch.from_arrays(
+                [ids, held, lengths.cast(pa.int64()), known, base, pa.array(score)],
+                ["id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+            )
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scores = placed.drop("items").groupBy("block").cogroup(classes.select("block", "entry").groupBy("block")).applyInArrow(
+    scores = sequences.mapInArrow(
         scored, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scores.select(

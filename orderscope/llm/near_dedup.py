@@ -255,13 +255,20 @@ def group_near_copies(
     )
 
 
-def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id") -> DataFrame:
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: of each component the document
-    with the smallest id stays."""
-    groups = group_near_copies(docs, size, percent, id_col)
-    dropped = groups.where("id != component_id").select(F.col("id").alias("dropped")).distinct()
-    kept = docs.select(F.struct("*").alias("doc")).join(dropped, F.col(f"doc.{id_col}") == F.col("dropped"), "left_anti")
-    return kept.select("doc.*")
+    with the smallest id stays, and one without an id only if no other has one.
+
+    A document is a row's id, a whole number, with its text.  So texts that share
+    an id or have none are judged apart; rows that repeat both stay or go together.
+    """
+    # Sorts like the id; eight bytes of it and eight of the text.
+    order = F.coalesce(F.col(f"doc.{id_col}").cast("long"), F.lit((1 << 63) - 1)).bitwiseXOR(F.lit(-(1 << 63)))
+    parts = (F.lpad(F.hex(part), 16, "0") for part in (order, F.xxhash64(f"doc.{text_col}")))
+    keyed = docs.select(F.struct("*").alias("doc")).withColumn("document", F.unhex(F.concat(*parts)))
+    groups = group_near_copies(keyed.select("document", F.col(f"doc.{text_col}").alias("text")), size, percent, "document")
+    dropped = groups.where("id != component_id").select(F.col("id").alias("document")).distinct()
+    return keyed.join(dropped, "document", "left_anti").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,35 +1,40 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
-Windows of a text are compressed with the ordinary dictionary alone and with
-the toxic one added; what the second saves speaks for toxic text, and a
-calibrated threshold on the savings decides.
+Two zstandard dictionaries are trained.  One holds what ordinary texts repeat, the
+other what toxic texts repeat beyond that; both are as large as the texts make
+them.  Windows of a text are compressed with the first alone and with the second
+added.  What the second saves speaks for toxic text, and a calibrated threshold on
+the savings decides.
 
 Letters alone are too cheap to compress for a single short word to show.  So a
 text is compressed as codes of equal length, one for each word without the
-punctuation around it: a word that a dictionary holds saves most of its code,
-and any other word costs the same with both dictionaries.  Scripts without
-spaces and very long words are coded as overlapping pieces that cover them.
+punctuation around it.  Scripts without spaces and very long words are coded as
+overlapping pieces that cover them.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderscope.llm.tables import by_bytes, read_table
 from orderscope.llm.words import hash_words, split_words
 
-#: Labelled documents of each kind to learn from, at most.
-SAMPLE = 4000
+#: Toxic documents to learn from, at most, and how many ordinary ones for each of
+#: them.  A quarter of the ordinary ones only calibrates the threshold.
+SAMPLE, ORDINARY_SHARE = 4000, 4
+#: Bytes of text of each kind to learn from, at most.
+LEARN_BYTES = 64_000_000
+#: How many texts must share a code for it to count as repeated in their kind.
+ORDINARY_TEXTS, TOXIC_TEXTS = 2, 3
 #: Codes in a window.
 WINDOW = 16
 #: Letters of the longest word with a code of its own, and of the pieces of longer ones.
@@ -38,12 +43,8 @@ LONGEST, PIECE = 24, 6
 UNSPACED_PIECE = 2
 #: Compression level of the windows; lower ones overlook single words.
 LEVEL = 9
-#: Bytes of the two dictionaries.
-ORDINARY_BYTES, TOXIC_BYTES = 16_384, 2_048
 #: Bytes of text that a Python worker turns into codes at once.
 TEXT_BYTES = 4_000_000
-#: How much more usual in toxic documents a word must be to enter the toxic dictionary.
-CONTRAST = 4
 #: Every document with this remainder of crc32(id) mod :data:`FOLDS` is held out.
 FOLDS, HELD_OUT = 5, 0
 
@@ -97,28 +98,24 @@ def cut_windows(codes: np.ndarray) -> list[bytes]:
     return [codes[i : i + WINDOW].tobytes() for i in range(0, len(codes), WINDOW)]
 
 
-def train_dictionary(texts: list[np.ndarray], size: int) -> bytes:
-    """A dictionary of the codes that the texts repeat most.  The trainer
-    refuses very small samples; these are their own dictionary."""
-    samples = [w for codes in texts for w in cut_windows(codes)]
-    try:
-        return zstandard.train_dictionary(size, samples, k=8, d=8, level=3).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(samples)[-size:]
-
-
-def typical_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
-    """Codes in a far greater share of the toxic than of the ordinary texts."""
-    here, there = (Counter(c for codes in texts for c in np.unique(codes).tolist()) for texts in (toxic, ordinary))
-    least = CONTRAST * len(toxic) / max(1, len(ordinary))
-    return np.array([c for c, n in here.items() if n > 1 and n > least * (there[c] + 1)], np.uint64)
+def repeated_codes(texts: list[np.ndarray], least: int) -> np.ndarray:
+    """The codes that at least ``least`` of the texts share.  Their order has nothing
+    to do with how usual they are: adding a second dictionary behind this one
+    makes all its codes dearer alike."""
+    codes, shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, texts)]), return_counts=True)
+    return codes[shared >= least]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False
+        LEVEL,
+        window_log=max(20, (2 * len(content)).bit_length()),  # the whole dictionary stays in reach
+        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_content_size=False,
+        write_dict_id=False,
     )
-    held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # Matches can't begin in the last bytes of a dictionary.
+    held = zstandard.ZstdCompressionDict(content + bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=held if content else None)
 
 
@@ -136,14 +133,23 @@ def measure(texts: list[np.ndarray], ordinary: bytes, toxic: bytes) -> np.ndarra
 
 def fit_threshold(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Weights of a logistic curve over the measures, by Newton's method with a
-    small penalty on the weights."""
-    rows = np.column_stack([np.ones(len(features)), features])
-    weights, penalty = np.zeros(rows.shape[1]), np.diag([0.0] + [0.1] * features.shape[1]) + 1e-6 * np.eye(rows.shape[1])
+    penalty on the weights; steps that would overshoot are halved."""
+    centre, spread = features.mean(0), features.std(0) + 1e-9
+    rows = np.column_stack([np.ones(len(features)), (features - centre) / spread])
+    weights, penalty = np.zeros(rows.shape[1]), np.diag([1e-6] + [0.1] * features.shape[1])
+
+    def loss(weights: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * toxic) * (rows @ weights)).sum() + weights @ penalty @ weights / 2
+
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         slope = rows.T @ (toxic - chance) - penalty @ weights
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + penalty
-        weights += np.clip(np.linalg.solve(curve, slope), -5, 5)
+        step = np.linalg.solve((rows * (chance * (1 - chance))[:, None]).T @ rows + penalty, slope)
+        while np.abs(step).max() > 1e-6 and loss(weights + step) > loss(weights):
+            step /= 2
+        weights += step
+    weights[1:] /= spread
+    weights[0] -= weights[1:] @ centre
     return weights
 
 
@@ -164,29 +170,46 @@ def fit_model(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel | None:
     if not len(toxic) or not len(ordinary):
         return None
     toxic, ordinary = code_texts(toxic), code_texts(ordinary)
-    typical = typical_codes(toxic, ordinary)
-    plain = train_dictionary(ordinary, ORDINARY_BYTES)
-    marked = train_dictionary([codes[np.isin(codes, typical)] for codes in toxic], TOXIC_BYTES)
-    features = measure(toxic + ordinary, plain, marked)
-    return ToxicityModel(plain, marked, fit_threshold(features, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])))
+    learnt = max(1, len(ordinary) * 3 // 4)
+    plain = repeated_codes(ordinary[:learnt], ORDINARY_TEXTS)
+    marked = repeated_codes(toxic, TOXIC_TEXTS)
+    marked = marked[~np.isin(marked, plain)]
+    plain, marked, others = plain.tobytes(), marked.tobytes(), ordinary[learnt:] or ordinary
+    features = measure(toxic + others, plain, marked)
+    return ToxicityModel(plain, marked, fit_threshold(features, np.repeat([1.0, 0.0], [len(toxic), len(others)])))
 
 
 def held_out(id_: Column) -> Column:
-    return F.crc32(id_.cast("string").cast("binary")) % FOLDS == HELD_OUT
+    """Whether a document is held out; one with a null id is not."""
+    return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> ToxicityModel | None:
-    """Learn from at most ``most`` labelled documents of each kind, chosen by a
-    hash of their ids among those that are not held out."""
+    """Learn from labelled documents that are not held out: at most ``most`` toxic
+    ones, :data:`ORDINARY_SHARE` times as many others, and :data:`LEARN_BYTES` of each
+    kind, chosen by a hash of their ids.  An id with both labels counts as toxic.
+    None without texts of both kinds.  One task learns; only the model leaves it."""
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sampled = None
-    for kind in (1, 0):
-        ids = labels.where((F.col("toxic") == kind) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
-        ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    for kind, share in ((1, 1), (0, ORDINARY_SHARE)):
+        ids = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(share * most)
         sampled = ids if sampled is None else sampled.unionByName(ids)
-    # At most 2 * most ids.
-    texts = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").orderBy("doc_id").select("toxic", "text").toArrow()
-    kinds = np.asarray(texts["toxic"])
-    return fit_model(*(texts["text"].combine_chunks().filter(pa.array(kinds == kind)) for kind in (1, 0)))
+    # At most (1 + ORDINARY_SHARE) * most ids.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
+    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
+    texts = texts.withColumn("reach", F.sum(F.octet_length(F.coalesce("text", F.lit("")))).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.Table.from_batches(batches, pa.schema([("toxic", pa.int32()), ("text", pa.string())]))
+        kinds = np.asarray(texts["toxic"])
+        model = fit_model(*(texts["text"].combine_chunks().filter(pa.array(kinds == kind)) for kind in (1, 0)))
+        if model is not None:
+            columns = [pa.array([model.ordinary], pa.binary()), pa.array([model.toxic], pa.binary()), pa.array([model.weights.tolist()])]
+            yield pa.RecordBatch.from_arrays(columns, ["ordinary", "toxic", "weights"])
+
+    few = texts.where(F.col("reach") <= LEARN_BYTES).select(F.col("toxic").cast("int").alias("toxic"), "text")
+    found = few.coalesce(1).mapInArrow(learnt, "ordinary binary, toxic binary, weights array<double>").first()
+    return found and ToxicityModel(bytes(found.ordinary), bytes(found.toxic), np.array(found.weights))
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:
@@ -203,7 +226,8 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with a score under ``least``."""
+    """The rows of ``docs`` with a score under ``least``, repeated ones and those with
+    null ids included.  An empty table stays empty."""
     return docs.where(toxicity(F.col("text"), learn_toxicity(docs, labels)) < least)
 
 

@@ -132,6 +132,16 @@ def test_near_copies_of_odd_texts(odd_docs, no_docs):
     assert near_dedup.group_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_with_repeated_and_null_ids(spark):
+    # made-up texts: b differs from a in one word of forty
+    a = " ".join(f"w{i}" for i in range(40))
+    b, other, more = a + " end", "quite another text of a few more words", "and one more text that no other is like"
+    rows = [(1, a), (2, b), (2, other), (None, b), (None, more), (None, None), (-5, more), (3, other), (3, ""), (1, a)]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, a), (1, a), (2, other), (None, None), (-5, more), (3, "")]
+    assert sorted(map(tuple, kept), key=str) == sorted(want, key=str)
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "high long, low long")
     got = {r.high: r.low for r in components.connect(links).collect()}

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderscope.llm import language_model, toxicity
 from orderscope.llm.tables import read_table
@@ -42,7 +43,7 @@ def hide(random, usual, marks, size, gap=" "):
     """Made-up texts of usual words, each with four of ``marks`` among them."""
     texts = []
     for _ in range(size):
-        words = random.choice(usual, 60)
+        words = random.choice(usual, 60).astype(object)
         if marks:
             words[5::15] = random.choice(marks, 4)
         texts.append(gap.join(words))
@@ -66,6 +67,26 @@ def test_toxicity_without_spaces():
     assert np.mean(model.score(hide(random, usual, [], 100, "")) < 0.5) > 0.95
 
 
+@pytest.mark.parametrize("different", [200, 1600])
+def test_many_different_insults(different):
+    random, usual = np.random.default_rng(7), [f"word{i}" for i in range(300)]
+    insults = [f"zork{i}head" for i in range(different)]  # invented
+    model = toxicity.fit_model(hide(random, usual, insults, 4000), hide(random, usual, [], 4000))
+    assert np.mean(model.score(hide(random, usual, insults, 500)) >= 0.5) > 0.97
+    assert np.mean(model.score(hide(random, usual, [], 500)) < 0.5) > 0.97
+
+
+def test_odd_labels(spark, insulting):
+    docs, labels = insulting
+    odd = labels.unionByName(labels).unionByName(spark.createDataFrame([(None, 1), (0, 0), (5, None)], labels.schema))
+    both = docs.unionByName(docs.limit(3)).unionByName(spark.createDataFrame([(None, "zorkhead")], docs.schema))
+    model = toxicity.learn_toxicity(both, odd)
+    scores = model.score(hide(np.random.default_rng(8), ["word1x"], ["zorkhead", "grumblit"], 5))
+    assert (scores > 0.5).all()
+    assert toxicity.learn_toxicity(docs.limit(0), labels) is None
+    assert both.where("doc_id is null").select(toxicity.held_out(F.col("doc_id"))).first()[0] is False
+
+
 def test_pieces_cover_long_runs():
     long = "".join(chr(97 + i % 26) for i in range(40))
     for word, size in ((long, toxicity.PIECE), ("东京大学很大", toxicity.UNSPACED_PIECE)):
@@ -125,6 +146,25 @@ def test_rare_words_have_classes_of_their_own(spark):
     assert score[held[0]] > score[held[1]] + 0.5 and score[held[2]] > score[held[3]] + 0.5
 
 
+def corpus_weight(pairs, own, classes):
+    """The part of the corpus' log likelihood that depends on the classes."""
+    member = np.eye(classes + 1, dtype=np.int64)[np.append(own, classes)]
+    table = member.T @ pairs @ member
+    return sum((x * np.log(np.maximum(x, 1))).sum() * sign for x, sign in ((table, 1), (table.sum(0), -1), (table.sum(1), -1)))
+
+
+def test_exchange_stops_where_no_single_move_helps():
+    random = np.random.default_rng(11)
+    pairs = random.poisson(random.gamma(0.3, 8, (13, 13)))
+    own = language_model.exchange(pairs, 3, 100)
+    best = corpus_weight(pairs, own, 3)
+    for item in range(12):
+        for other in range(3):
+            moved = own.copy()
+            moved[item] = other
+            assert corpus_weight(pairs, moved, 3) <= best + 1e-5
+
+
 def test_class_probabilities_add_up():
     random = np.random.default_rng(3)
     classes = random.integers(0, language_model.CLASSES, 200)
