@@ -95,26 +95,31 @@ def _role(kind: str) -> Column:
 
 
 def link_weak_parts(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """Weak parts with a complement at most ``scope`` characters away:
-    (row, part)."""
+    """Weak parts with a complement at most ``scope`` characters away, or lying in
+    one another: (row, part)."""
     spans = parts.select("row", F.explode("parts").alias("part")).withColumn("role", _role("part.kind"))
 
-    def sides(behind: Column, ahead: Column) -> Column:
-        return F.explode(F.array(*[F.struct(F.lit(i).alias("side"), c.alias("at")) for i, c in enumerate((behind, ahead))]))
+    def sides(*values: Column) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(i).alias("side"), v.alias("at")) for i, v in enumerate(values)]))
 
-    # Behind a weak part others count from their start, ahead of it from their end.
+    # Others reach a weak part with their start, up to the scope behind its end, or
+    # with their end, from the scope ahead of its start on.
+    start, end = F.col("part.start"), F.col("part.end")
+    reach = sides(F.struct(start.alias("low"), (end + scope).alias("high")), F.struct((start - scope).alias("low"), end.alias("high")))
+    low, high = F.col("reach.at.low"), F.col("reach.at.high")
     weak = (
         spans.where(F.col("part.kind").isin(*WEAK))
-        .select("row", "part", F.col("role").alias("weak_role"), sides(F.col("part.end"), F.col("part.start") - scope).alias("reach"))
-        .select("*", "reach.side", F.explode(F.sequence(F.floor(F.col("reach.at") / scope), F.floor(F.col("reach.at") / scope) + 1)).alias("cell"))
+        .select("row", "part", F.col("role").alias("weak_role"), reach.alias("reach"))
+        .select("*", "reach.side", F.explode(F.sequence(F.floor(low / scope), F.floor(high / scope))).alias("cell"))
     )
-    others = spans.select("row", "role", sides(F.col("part.start"), F.col("part.end")).alias("edge")).select(
-        "row", "role", F.col("edge.at").alias("at"), "edge.side", F.floor(F.col("edge.at") / scope).alias("cell")
+    others = spans.select("row", "role", F.col("part").alias("other"), sides(start, end).alias("edge")).select(
+        "row", "role", "other", F.col("edge.at").alias("at"), "edge.side", F.floor(F.col("edge.at") / scope).alias("cell")
     )
-    near = F.col("at").between(F.col("reach.at"), F.col("reach.at") + scope)
     complementary = (F.col("role") != F.col("weak_role")) & ((F.col("role") == "secret") | (F.col("weak_role") == "secret"))
-    linked = weak.join(others, ["row", "side", "cell"]).where(near & complementary)
-    return linked.select("row", "part").distinct()
+    linked = weak.join(others, ["row", "side", "cell"]).where(F.col("at").between(low, high) & complementary)
+    # Both, as only the outer one of two nested parts is reached by the other.
+    both = linked.select("row", F.explode(F.array("part", "other")).alias("part"))
+    return both.where(F.col("part.kind").isin(*WEAK)).distinct()
 
 
 def scan_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from orderscope.llm import chat_format, secret_scan, vector_search
+from orderscope.llm.tables import read_table
 from tests.llm.conftest import ODD_TEXTS
 
 # All credentials here are made up for the tests.
@@ -43,7 +47,7 @@ def brute_links(text, scope):
         for a, _, b, kind in parts
         if kind in secret_scan.WEAK
         and any(
-            role[kind] != role[k] and "secret" in (role[kind], role[k]) and (0 <= c - b <= scope or 0 <= a - d <= scope)
+            role[kind] != role[k] and "secret" in (role[kind], role[k]) and max(c - b, a - d) <= scope
             for c, _, d, k in parts
         )
     )
@@ -64,6 +68,30 @@ def test_links_do_not_depend_on_the_place(spark):
     assert sum(map(bool, got.values())) == len(texts) * 4 // 5
 
 
+def test_key_inside_an_address(spark):
+    # a made-up key as part of an address, right after another character and apart from it
+    texts = [f"see https://db.example.com/x?k={KEY}&v=1", f"see https://db.example.com/x k={KEY}", "see https://db.example.com/x?k=1"]
+    rows = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: sorted(s.kind for s in r.linked) for r in rows} == {0: ["endpoint", "key"], 1: ["endpoint", "key"], 2: []}
+
+
+def test_counts_and_places_of_documents(spark, sf001):
+    value = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [("assign", re.compile(value, re.I | re.A), 2, 8), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16), ("hex", re.compile("[0-9a-f]+"), 0, 32)]
+    got = {r.doc_id: r for r in secret_scan.document_secrets(spark, sf001).collect()}
+    found_any = 0
+    for doc in read_table(spark, sf001, "documents").collect():
+        spans = []
+        for place, (kind, pattern, group, least) in enumerate(kinds):
+            spans += [(m.start(), place, m.end(), kind) for m in pattern.finditer(doc.text or "") if len(m[group]) >= least]
+        row, listed = got.pop(doc.doc_id), [f"{kind}:{a}:{b}" for a, _, b, kind in sorted(spans)]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(s[3] == k[0] for s in spans) for k in kinds)
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) | {""}
+        found_any += len(spans)
+    assert not got and found_any
+
+
 def test_scan_of_odd_texts(odd_docs, no_docs):
     rows = secret_scan.scan_secrets(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS) and not any(r.found or r.linked for r in rows)
