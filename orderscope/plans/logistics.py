@@ -7,7 +7,7 @@ before they meet the delivered orders, so the joins stay one-to-one on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.expressions import money, money_total, parse_timestamp, percent
@@ -117,6 +117,53 @@ def delivery_routes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_record_at_purchase(spark: SparkSession, source: "Tables | str", days: int = 90) -> DataFrame:
+    """For every order and seller, how many of the seller's other orders had been
+    delivered, and how many late, in the ``days`` before the purchase.
+
+    Purchases and deliveries are dealt to spans of ``days``, a delivery also to the
+    next one, so a busy seller's rows are shared by as many tasks as it has spans.
+    """
+    t = as_tables(spark, source)
+    reach = days * 86400
+
+    def seconds(time: str) -> F.Column:
+        return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
+
+    sold = t.items.select("order_id", "seller_id").distinct()
+    delivered = (
+        build_delivered_orders(t)
+        .where(F.col("atraso_dias").isNotNull())
+        .select("order_id", seconds("order_delivered_customer_date").alias("_done"), (F.col("atraso_dias") > 0).alias("_late"))
+    )
+    orders = t.orders.select("order_id", parse_timestamp("order_purchase_timestamp").alias("order_purchase_timestamp"))
+    rows = (
+        sold.join(orders.where(F.col("order_purchase_timestamp").isNotNull()), "order_id")
+        .join(delivered, "order_id", "left")
+        .withColumn("_at", seconds("order_purchase_timestamp"))
+    )
+    span = F.floor(F.col("_at") / reach)
+    purchases = rows.select("*", span.alias("_span"), F.lit(0).alias("_n"), F.lit(0).alias("_n_late"))
+    deliveries = (
+        sold.join(delivered, "order_id")
+        .select("seller_id", F.col("_done").alias("_at"), F.lit(1).alias("_n"), F.col("_late").cast("int").alias("_n_late"))
+        .withColumn("_span", F.explode(F.array(span, span + 1)))
+    )
+    before = Window.partitionBy("seller_id", "_span").orderBy("_at").rangeBetween(-reach, -1)
+    # An order delivered before it was bought is no part of its own record.
+    own = F.coalesce(F.col("_done").between(F.col("_at") - reach, F.col("_at") - 1), F.lit(False))
+    record = purchases.unionByName(deliveries, allowMissingColumns=True).select(
+        "order_id",
+        "seller_id",
+        "order_purchase_timestamp",
+        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - own.cast("int")).alias("qtd_entregues"),
+        (F.coalesce(F.sum("_n_late").over(before), F.lit(0)) - (own & F.col("_late")).cast("int")).alias("qtd_atrasados"),
+    )
+    return record.where(F.col("order_purchase_timestamp").isNotNull()).withColumn(
+        "pct_atrasados", percent("qtd_atrasados", "qtd_entregues")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 
@@ -167,3 +214,15 @@ FROM r JOIN d USING (order_id) LEFT JOIN rev USING (order_id)
 LEFT JOIN shop_customers c ON c.customer_id = d.customer_id
 GROUP BY 1, 2
 """
+
+SELLER_RECORD_AT_PURCHASE_SQL = f"""
+WITH d AS ({DELIVERED_ORDERS_SQL}),
+s AS (SELECT DISTINCT order_id, seller_id FROM order_items),
+b AS (SELECT s.*, {sql_timestamp('o.order_purchase_timestamp')} AS t FROM s JOIN shop_orders o USING (order_id)),
+r AS (SELECT s.seller_id, d.order_id, order_delivered_customer_date AS done, atraso_dias
+      FROM s JOIN d USING (order_id) WHERE atraso_dias IS NOT NULL)
+SELECT b.order_id, b.seller_id, b.t, count(r.order_id), count(CASE WHEN r.atraso_dias > 0 THEN 1 END),
+       100.0 * count(CASE WHEN r.atraso_dias > 0 THEN 1 END) / nullif(count(r.order_id), 0)
+FROM b LEFT JOIN r ON r.seller_id = b.seller_id AND r.order_id != b.order_id AND r.done < b.t AND r.done >= b.t - INTERVAL 90 DAY
+WHERE b.t IS NOT NULL GROUP BY ALL
+"""
