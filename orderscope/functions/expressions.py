@@ -104,6 +104,17 @@ def seconds_between(later: "Column | str", earlier: "Column | str") -> Column:
     return (col(later) - col(earlier)).cast("decimal(20,6)")
 
 
+def epoch_seconds(time: "Column | str") -> Column:
+    """Whole seconds since 1970 of a ``timestamp_ntz``, in any session zone."""
+    return F.floor(seconds_between(time, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))).cast("bigint")
+
+
+def from_epoch_seconds(seconds: "Column | str") -> Column:
+    """The ``timestamp_ntz`` that :func:`epoch_seconds` turned into a number."""
+    since = F.make_dt_interval(secs=col(seconds).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
 def whole_days(later: "Column | str", earlier: "Column | str") -> Column:
     """Elapsed whole days, rounded toward minus infinity (12 h early is -1)."""
     return F.floor(seconds_between(later, earlier) / SECONDS_PER_DAY).cast("bigint")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.expressions import money, money_total, parse_timestamp, percent
+from orderscope.functions.expressions import epoch_seconds, money, money_total, parse_timestamp, percent
 from orderscope.operators.ranking import exact_rank
 from orderscope.plans.orders import DELIVERED_ORDERS_SQL, build_delivered_orders, build_review_means, sql_timestamp
 from orderscope.sources.tables import Tables, as_tables
@@ -127,20 +127,17 @@ def seller_record_at_purchase(spark: SparkSession, source: "Tables | str", days:
     t = as_tables(spark, source)
     reach = days * 86400
 
-    def seconds(time: str) -> F.Column:
-        return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time))
-
     sold = t.items.select("order_id", "seller_id").distinct()
     delivered = (
         build_delivered_orders(t)
         .where(F.col("atraso_dias").isNotNull())
-        .select("order_id", seconds("order_delivered_customer_date").alias("_done"), (F.col("atraso_dias") > 0).alias("_late"))
+        .select("order_id", epoch_seconds("order_delivered_customer_date").alias("_done"), (F.col("atraso_dias") > 0).alias("_late"))
     )
     orders = t.orders.select("order_id", parse_timestamp("order_purchase_timestamp").alias("order_purchase_timestamp"))
     rows = (
         sold.join(orders.where(F.col("order_purchase_timestamp").isNotNull()), "order_id")
         .join(delivered, "order_id", "left")
-        .withColumn("_at", seconds("order_purchase_timestamp"))
+        .withColumn("_at", epoch_seconds("order_purchase_timestamp"))
     )
     span = F.floor(F.col("_at") / reach)
     purchases = rows.select("*", span.alias("_span"), F.lit(0).alias("_n"), F.lit(0).alias("_n_late"))

@@ -12,7 +12,9 @@ drop such a row without changing the result, so the work is split in two:
   product_id and category code), rebuilds just those with the same plan
   functions as the batch reports, and appends their new rows under
   ``snapshot/batch=<id>``.  An order without a result any more gets an empty
-  row.  Readers take each order's newest row.
+  row.  Readers take each order's newest row.  After every few folds the whole
+  result is also written under ``base/batch=<id>``; from then on, readers need
+  that base and later rows alone.
 
 One fold serves all batches since the last one, so a stream of small batches
 scans the landed rows once per fold, not once per batch.
@@ -75,38 +77,38 @@ class OrderSnapshotStore:
         root: str,
         build: Callable[[Tables], DataFrame],
         tables: tuple[str, ...] = tuple(SCHEMAS),
+        folds_per_base: int = 8,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.build = build
         self.tables = tables
+        self.folds_per_base = folds_per_base
 
     # -- what was done ----------------------------------------------------
     def _mark(self, step: str, batch: int) -> None:
         self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{step}/batch={batch}")
 
-    def _marked(self, step: str, batch: int | None = None) -> tuple[int | None, bool]:
-        """The last batch that went through ``step``, and whether ``batch`` did.
-        Only the names of the marks are read."""
-        if not _exists(self.spark, f"{self.root}/{step}"):
-            return None, False
-        marks = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(f"{self.root}/{step}")
-            .select(F.regexp_extract("path", r"/batch=(-?\d+)/[^/]*$", 1).cast("long").alias("batch"))
-        )
-        row = marks.agg(F.max("batch"), F.max(F.col("batch") == F.lit(batch))).first()
-        return row[0], bool(row[1])
+    def _marks(self, step: str) -> list[int]:
+        """The batches that went through ``step``, in order.
+
+        A mark is begun after its rows are complete, so its name is enough."""
+        path = f"{self.root}/{step}"
+        if not _exists(self.spark, path):
+            return []
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [status.getPath().getName() for status in found]
+        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
 
     # -- merging ----------------------------------------------------------
     def merge(self, batch: int, frames: dict[str, DataFrame]) -> bool:
         """Append one batch of raw rows; returns False if it was merged before."""
-        last, done = self._marked("merged", batch)
-        if done:
+        merged = self._marks("merged")
+        if batch in merged:
             return False
-        if last is not None and batch < last:
-            raise ValueError(f"batch {batch} is older than the last merged batch {last}")
+        if merged and batch < merged[-1]:
+            raise ValueError(f"batch {batch} is older than the last merged batch {merged[-1]}")
 
         def land(table: str, df: DataFrame) -> Callable[[], None]:
             rows = df.select(*SCHEMAS[table].names)
@@ -128,10 +130,10 @@ class OrderSnapshotStore:
     # -- the stored result ------------------------------------------------
     def fold(self) -> None:
         """Bring the stored result up to the last merged batch."""
-        upto, _ = self._marked("merged")
-        folded, _ = self._marked("folded")
-        if upto is None or upto == folded:
+        merged, folds = self._marks("merged"), self._marks("folded")
+        if not merged or merged[-1] in folds:
             return
+        upto, folded = merged[-1], folds[-1] if folds else None
         landed = {t: self._landed(t, None, upto) for t in SCHEMAS}
         if folded is None:
             rows = self._build(landed).withColumn("_present", F.lit(True))
@@ -148,13 +150,25 @@ class OrderSnapshotStore:
             rows = ids.join(self._build(landed).withColumn("_present", F.lit(True)), "order_id", "left")
         rows.write.mode("overwrite").parquet(f"{self.root}/snapshot/batch={upto}")
         self._mark("folded", upto)
+        based = self._marks("based")
+        if sum(not based or fold > based[-1] for fold in [*folds, upto]) >= self.folds_per_base:
+            self.current().write.mode("overwrite").parquet(f"{self.root}/base/batch={upto}")
+            self._mark("based", upto)
 
     def current(self) -> DataFrame | None:
         """The stored result as of the last fold; None before the first."""
-        folded, _ = self._marked("folded")
-        if folded is None:
+        folds, based = self._marks("folded"), self._marks("based")
+        if not folds:
             return None
-        rows = self.spark.read.parquet(f"{self.root}/snapshot").where(F.col("batch") <= folded)
+        base = based[-1] if based else None
+        later = [f"{self.root}/snapshot/batch={fold}" for fold in folds if base is None or fold > base]
+        parts = []
+        if later:
+            parts.append(self.spark.read.option("basePath", f"{self.root}/snapshot").parquet(*later))
+        if base is not None:
+            whole = self.spark.read.parquet(f"{self.root}/base/batch={base}")
+            parts.append(whole.withColumns({"_present": F.lit(True), "batch": F.lit(base)}))
+        rows = reduce(DataFrame.unionByName, parts)
         return _latest(rows, "order_id").where("_present").drop("_present")
 
     def _build(self, landed: dict[str, DataFrame]) -> DataFrame:

@@ -178,6 +178,29 @@ def test_small_batches_cost_their_own_rows(spark, sf0001):
         store.merge(-1, {"order_payments": late})
 
 
+def test_reads_need_the_last_base_and_later_rows_only(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    store = OrderSnapshotStore(spark, root, orders.build_order_fact, folds_per_base=3)
+    store.merge(0, t.by_name())
+    store.fold()
+    changed = t.orders.where(F.col("order_status") == "delivered").orderBy("order_id").limit(5).collect()
+    for batch, order in enumerate(changed, 1):
+        # a canceled order leaves the fact table
+        row = spark.createDataFrame([order], t.orders.schema).withColumn("order_status", F.lit("canceled"))
+        store.merge(batch, {"shop_orders": row})
+        store.fold()
+    read = {f.split(root)[1].rsplit("/", 1)[0] for f in store.current().inputFiles()}
+    assert read == {"/base/batch=5"}
+    store.merge(6, {"shop_orders": spark.createDataFrame(changed[:1], t.orders.schema)})
+    store.fold()
+    read = {f.split(root)[1].rsplit("/", 1)[0] for f in store.current().inputFiles()}
+    assert read == {"/base/batch=5", "/snapshot/batch=6"}
+    gone = [order.order_id for order in changed[1:]]
+    want = orders.order_fact(spark, t).where(~F.col("order_id").isin(gone))
+    assert_same_rows(store.current().select(want.columns).collect(), want.collect())
+
+
 def test_lost_rows_are_an_error(spark, sf0001):
     t = load_tables(spark, sf0001)
     root = tempfile.mkdtemp(prefix="orderscope-upsert-")
