@@ -25,6 +25,7 @@ from orderscope.functions.expressions import (
     whole_days,
 )
 from orderscope.operators.ranking import exact_rank, ntile_bucket, qcut_bucket
+from orderscope.operators.staging import stage
 from orderscope.plans.orders import (
     DELIVERED_ORDERS_SQL,
     ORDER_FACT_SQL,
@@ -405,6 +406,74 @@ def segment_agreement(spark: SparkSession, source: "Tables | str") -> DataFrame:
     )
 
 
+def time_to_second_purchase(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Share of people who have bought again within so many days, counting those
+    who bought only lately for as long as they could be watched (Kaplan-Meier).
+
+    The curve needs one row per span in days, so its windows over all spans stay
+    small however many people there are.
+    """
+    rows = order_rows(as_tables(spark, source), payments=None, customers="inner")
+    bought = F.col("order_purchase_timestamp")
+    rows = rows.where(F.col(PERSON).isNotNull() & bought.isNotNull()).select(PERSON, bought.alias("_at"))
+    first = F.min("_at").over(Window.partitionBy(PERSON))
+    people = (
+        rows.withColumn("_first", first)
+        .groupBy(PERSON)
+        .agg(F.min("_first").alias("_first"), F.min(F.when(F.col("_at") > F.col("_first"), F.col("_at"))).alias("_back"))
+    )
+    watched = with_scalar(people, rows.agg(F.max("_at").alias("_end")))
+    spans = watched.groupBy(whole_days(F.coalesce("_back", "_end"), "_first").alias("dias")).agg(
+        F.count(F.lit(1)).alias("_people"), F.count("_back").alias("voltaram")
+    )
+    longer = Window.orderBy(F.desc("dias"))
+    shorter = Window.orderBy("dias")
+    curve = spans.withColumn("em_observacao", F.sum("_people").over(longer)).where("voltaram > 0")
+    stayed_away = F.product(1 - F.col("voltaram") / F.col("em_observacao")).over(shorter)
+    return curve.select("dias", "em_observacao", "voltaram", (1 - stayed_away).alias("taxa_retorno"))
+
+
+def bought_together(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Every two products that somebody has bought both of, in both directions,
+    with how much more often than by chance that happens.
+
+    Most people have a single product and drop out before people meet their own
+    products again.  A pair is counted once and then turned round.
+    """
+    t = as_tables(spark, source)
+    people = order_rows(t, payments=None, customers="inner").where(F.col(PERSON).isNotNull()).select("order_id", PERSON)
+    items = t.items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    baskets = stage(people.join(items, "order_id").select(PERSON, "product_id").distinct(), "products-by-person")
+    buyers = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("clientes_produto"))
+    several = baskets.join(baskets.groupBy(PERSON).count().where("count > 1").select(PERSON), PERSON)
+    pairs = (
+        several.join(several.withColumnRenamed("product_id", "outro_product_id"), PERSON)
+        .where("product_id < outro_product_id")
+        .groupBy("product_id", "outro_product_id")
+        .agg(F.count(F.lit(1)).alias("clientes_ambos"))
+    )
+    here, there = F.col("product_id"), F.col("outro_product_id")
+    both = F.array(
+        F.struct(here.alias("product_id"), there.alias("outro_product_id")),
+        F.struct(there.alias("product_id"), here.alias("outro_product_id")),
+    )
+    turned = pairs.select(F.inline(both), "clientes_ambos")
+    others = buyers.select(F.col("product_id").alias("outro_product_id"), F.col("clientes_produto").alias("_others"))
+    rows = with_scalar(
+        turned.join(buyers, "product_id").join(others, "outro_product_id"),
+        baskets.agg(F.countDistinct(PERSON).alias("_people")),
+    )
+    share = percent("clientes_ambos", "clientes_produto")
+    return rows.select(
+        "product_id",
+        "outro_product_id",
+        "clientes_produto",
+        "clientes_ambos",
+        share.alias("pct_tambem"),
+        (share / percent("_others", "_people")).alias("lift"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.  Ranks
 # here use plain whole-table windows: a brute-force statement of the result.
@@ -593,3 +662,35 @@ FROM s JOIN o ON o.customer_unique_id = s.customer_unique_id AND o.k = 1
 LEFT JOIN v ON v.customer_unique_id = s.customer_unique_id AND v.k = 1
 WHERE s.segmento = '{SEG_HIGH_VALUE}'
 """
+
+TIME_TO_SECOND_PURCHASE_SQL = f"""
+WITH r AS (
+  SELECT customer_unique_id AS p, order_purchase_timestamp AS t
+  FROM ({DELIVERED_ORDERS_SQL}) d JOIN shop_customers USING (customer_id)
+  WHERE order_purchase_timestamp IS NOT NULL AND customer_unique_id IS NOT NULL
+),
+f AS (SELECT p, min(t) AS t0 FROM r GROUP BY 1),
+b AS (SELECT f.p, t0, min(r.t) AS back FROM f LEFT JOIN r ON r.p = f.p AND r.t > t0 GROUP BY 1, 2),
+s AS (SELECT CAST(floor(epoch(coalesce(back, (SELECT max(t) FROM r)) - t0) / 86400) AS BIGINT) AS dias, back FROM b),
+n AS (
+  SELECT dias, (SELECT count(*) FROM s AS o WHERE o.dias >= s.dias) AS em_observacao, count(back) AS voltaram
+  FROM s GROUP BY dias HAVING count(back) > 0
+)
+SELECT dias, em_observacao, voltaram,
+       1 - (SELECT product(1 - o.voltaram / o.em_observacao) FROM n AS o WHERE o.dias <= n.dias) AS taxa_retorno
+FROM n
+"""
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT customer_unique_id AS p, product_id
+  FROM ({DELIVERED_ORDERS_SQL}) d JOIN shop_customers USING (customer_id) JOIN order_items USING (order_id)
+  WHERE customer_unique_id IS NOT NULL AND product_id IS NOT NULL
+),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1)
+SELECT x.product_id, y.product_id, any_value(nx.n), count(*), 100.0 * count(*) / any_value(nx.n),
+       count(*) * (SELECT count(DISTINCT p) FROM b)::DOUBLE / (any_value(nx.n) * any_value(ny.n))
+FROM b x JOIN b y ON x.p = y.p AND x.product_id != y.product_id
+JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id
+GROUP BY 1, 2
+"""

@@ -161,6 +161,62 @@ def seller_record_at_purchase(spark: SparkSession, source: "Tables | str", days:
     )
 
 
+def delivery_backlog(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Orders on their way, and overdue ones among them, at the end of each day
+    in each customer region.
+
+    An order only changes the counts on the days on which it is bought, becomes
+    overdue and arrives.  These changes are added up by day first; running sums
+    then go over one row per region and day.
+    """
+    t = as_tables(spark, source)
+    bought, arrived = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
+    orders = (
+        build_delivered_orders(t)
+        .where(arrived >= bought)
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+    )
+    start, end = bought.cast("date"), arrived.cast("date")
+    # greatest() skips nulls, but an order without an estimate is never overdue
+    promised = F.col("order_estimated_delivery_date").cast("date")
+    late = F.when(promised.isNotNull(), F.greatest(start, promised))
+
+    def change(day: F.Column, comprados: int = 0, entregues: int = 0, overdue: int = 0) -> F.Column:
+        values = F.lit(comprados).alias("comprados"), F.lit(entregues).alias("entregues"), F.lit(overdue).alias("_overdue")
+        return F.struct(day.alias("dia"), *values)
+
+    changes = F.array(
+        change(start, comprados=1),
+        change(end, entregues=1),
+        change(F.when(late < end, late), overdue=1),
+        change(F.when(late < end, end), overdue=-1),
+    )
+    totals = [F.sum(c).alias(c) for c in ("comprados", "entregues", "_overdue")]
+    by_day = (
+        orders.select("customer_state", F.inline(changes))
+        .where(F.col("dia").isNotNull())
+        .groupBy("customer_state", "dia")
+        .agg(*totals)
+    )
+    # each day also stands for the quiet days up to the next one
+    days = Window.partitionBy("customer_state").orderBy("dia")
+    so_far = by_day.withColumns(
+        {
+            "em_aberto": F.sum(F.col("comprados") - F.col("entregues")).over(days),
+            "em_atraso": F.sum("_overdue").over(days),
+            "_until": F.coalesce(F.date_sub(F.lead("dia").over(days), 1), F.col("dia")),
+        }
+    )
+    every_day = so_far.withColumn("_day", F.explode(F.sequence("dia", "_until")))
+    return every_day.select(
+        F.col("_day").alias("dia"),
+        "customer_state",
+        *[F.when(F.col("_day") == F.col("dia"), F.col(c)).otherwise(0).alias(c) for c in ("comprados", "entregues")],
+        "em_aberto",
+        "em_atraso",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 
@@ -223,3 +279,17 @@ SELECT b.order_id, b.seller_id, b.t, count(r.order_id), count(CASE WHEN r.atraso
 FROM b LEFT JOIN r ON r.seller_id = b.seller_id AND r.order_id != b.order_id AND r.done < b.t AND r.done >= b.t - INTERVAL 90 DAY
 WHERE b.t IS NOT NULL GROUP BY ALL
 """
+
+DELIVERY_BACKLOG_SQL = f"""
+WITH o AS (
+  SELECT customer_state AS s, order_purchase_timestamp::DATE AS a, order_delivered_customer_date::DATE AS b,
+         order_estimated_delivery_date::DATE AS due
+  FROM ({DELIVERED_ORDERS_SQL}) d LEFT JOIN shop_customers c ON c.customer_id = d.customer_id
+  WHERE order_delivered_customer_date >= order_purchase_timestamp
+),
+days AS (SELECT s, unnest(generate_series(min(a), max(b), INTERVAL 1 DAY))::DATE AS dia FROM o GROUP BY s)
+SELECT dia, days.s, count(CASE WHEN a = dia THEN 1 END), count(CASE WHEN b = dia THEN 1 END),
+       count(CASE WHEN b > dia THEN 1 END), count(CASE WHEN b > dia AND due <= dia THEN 1 END)
+FROM days LEFT JOIN o ON o.s IS NOT DISTINCT FROM days.s AND a <= dia AND b >= dia
+GROUP BY 1, 2
+"""

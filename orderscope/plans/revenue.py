@@ -19,12 +19,14 @@ from orderscope.functions.expressions import (
 )
 from orderscope.operators.stats import describe
 from orderscope.plans.orders import (
+    CATEGORY_LABELS_SQL,
     DELIVERED_ORDERS_SQL,
     ORDER_FACT_SQL,
     ORDER_PAYMENT_TOTALS_SQL,
     build_delivered_orders,
     build_order_fact,
     build_payment_totals,
+    labelled_products,
     order_rows,
 )
 from orderscope.sources.tables import Tables, as_tables
@@ -256,6 +258,43 @@ def order_value_distribution(spark: SparkSession, source: "Tables | str") -> Dat
     return describe(rows.select("payment_value"), ["payment_value"])
 
 
+def category_revenue_split(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Delivered revenue by category, with each payment split over the order's
+    lines, beside the revenue when an order counts whole in its main category.
+
+    A line's part follows its price and freight.  An order's lines are added up
+    by category before they meet its payment.
+    """
+    t = as_tables(spark, source)
+    lines = t.items.dropDuplicates(["order_id", "order_item_id"]).select(
+        "order_id", "product_id", (money("price") + money("freight_value")).alias("_value")
+    )
+    parts = (
+        lines.join(labelled_products(t), "product_id", "left")
+        .groupBy("order_id", "categoria")
+        .agg(F.coalesce(F.sum("_value"), F.lit(0)).cast("double").alias("_value"), F.count(F.lit(1)).alias("_lines"))
+    )
+    order = Window.partitionBy("order_id")
+    value, count = F.sum("_value").over(order), F.sum("_lines").over(order)
+    parts = parts.select(
+        "order_id", "categoria", F.when(value != 0, F.col("_value") / value).otherwise(F.col("_lines") / count).alias("_share")
+    )
+    paid = order_rows(t).select("order_id", F.coalesce("payment_value", F.lit(0)).alias("_paid"))
+    # an order without lines is one line without a category
+    split = (
+        paid.join(parts, "order_id", "left")
+        .groupBy("categoria")
+        .agg(
+            F.count(F.lit(1)).alias("qtd_pedidos"),
+            F.sum(F.col("_paid").cast("double") * F.coalesce("_share", F.lit(1.0))).alias("receita_rateada"),
+        )
+    )
+    whole = order_rows(t, categories=True).groupBy(F.col("categoria").alias("_main")).agg(_paid_sum().alias("_whole"))
+    return split.join(whole, F.col("categoria").eqNullSafe(F.col("_main")), "left").select(
+        "categoria", "qtd_pedidos", "receita_rateada", money_total(F.coalesce("_whole", F.lit(0))).alias("receita_principal")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), compared with the plans above by the tests.
 
@@ -395,3 +434,22 @@ SELECT * FROM (
   UNION ALL SELECT 'max', max(x) FROM v
 )
 """
+
+CATEGORY_REVENUE_SPLIT_SQL = f"""
+WITH f AS (SELECT order_id, categoria, coalesce(payment_value, 0) AS paid FROM ({ORDER_FACT_SQL}) x),
+l AS (
+  SELECT order_id, order_item_id, any_value(product_id) AS product_id,
+         any_value(CAST(price AS DECIMAL(18,2)) + CAST(freight_value AS DECIMAL(18,2)))::DOUBLE AS v
+  FROM order_items GROUP BY 1, 2
+),
+s AS (
+  SELECT f.order_id, c.categoria,
+         f.paid::DOUBLE * CASE WHEN sum(v) OVER o != 0 THEN coalesce(v, 0) / sum(v) OVER o ELSE 1 / count(*) OVER o END AS part
+  FROM f LEFT JOIN l USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
+  LEFT JOIN ({CATEGORY_LABELS_SQL}) c ON c.product_category_name = p.product_category_name
+  WINDOW o AS (PARTITION BY f.order_id)
+),
+w AS (SELECT categoria, sum(paid) AS whole FROM f GROUP BY 1)
+SELECT s.categoria, count(DISTINCT order_id), sum(part), CAST(coalesce(any_value(whole), 0) AS DECIMAL(38,2))
+FROM s LEFT JOIN w ON w.categoria IS NOT DISTINCT FROM s.categoria GROUP BY 1
+"""

@@ -9,7 +9,7 @@ band means computed from those sums equal the means over review rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderscope.functions.expressions import (
@@ -226,6 +226,51 @@ def repeat_after_first_order(spark: SparkSession, source: "Tables | str") -> Dat
     )
 
 
+def delay_effect_on_reviews(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """What lateness itself costs in review score: late orders against punctual
+    ones of the same month, region and category.
+
+    Orders are added up by month, region, category and delay band first, so that
+    only these totals are compared.
+    """
+    rows = order_rows(as_tables(spark, source), payments=None, customers="left", categories=True, reviews=True)
+    rows = rows.where(F.col("atraso_dias").isNotNull() & F.col("review_score").isNotNull())
+    alike = ["ano_mes", "customer_state", "categoria"]
+    cells = rows.groupBy(*alike, band("atraso_dias", BANDS_BY_ORDER).alias("faixa_atraso")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("review_score").alias("_score")
+    )
+    punctual = F.col("faixa_atraso") == BANDS_BY_ORDER[0]
+    cell, everything = Window.partitionBy(*alike), Window.partitionBy()
+    by_cell = cells.select(
+        "faixa_atraso",
+        "_n",
+        "_score",
+        F.try_divide(
+            F.sum(F.when(punctual, F.col("_score"))).over(cell), F.sum(F.when(punctual, F.col("_n"))).over(cell)
+        ).alias("_expected"),
+    )
+    compared = F.col("_expected").isNotNull()
+    bands = by_cell.groupBy("faixa_atraso").agg(
+        F.sum("_n").alias("qtd_atrasados"),
+        F.coalesce(F.sum(F.when(compared, F.col("_n"))), F.lit(0)).alias("qtd_comparados"),
+        F.try_divide(F.sum("_score"), F.sum("_n")).alias("_mean"),
+        F.sum(F.col("_score") - F.col("_n") * F.col("_expected")).alias("_lost"),
+    )
+    # one row per band
+    on_time = F.max(F.when(punctual, F.col("_mean"))).over(everything)
+    return (
+        bands.withColumn("diferenca_bruta", F.col("_mean") - on_time)
+        .where(~punctual)
+        .select(
+            "faixa_atraso",
+            "qtd_atrasados",
+            "qtd_comparados",
+            "diferenca_bruta",
+            F.try_divide("_lost", "qtd_comparados").alias("efeito_atraso"),
+        )
+    )
+
+
 def review_words(spark: SparkSession, source: "Tables | str") -> DataFrame:
     """Every word of the review comments, with the reviews that contain it and
     their mean score, to see what unhappy buyers write about.
@@ -339,3 +384,17 @@ SELECT CASE WHEN atraso_dias IS NOT NULL THEN {_sql_band("atraso_dias", BANDS_BY
        count_if(latest > order_purchase_timestamp) / count(*)
 FROM p WHERE n = 1 GROUP BY 1, 2
 """
+
+DELAY_EFFECT_ON_REVIEWS_SQL = f"""
+WITH f AS (
+  SELECT ano_mes, customer_state, categoria, review_score,
+         CASE WHEN atraso_dias <= 0 THEN 0 WHEN atraso_dias <= 5 THEN 1 ELSE 2 END AS late
+  FROM ({ORDER_FACT_SQL}) x WHERE atraso_dias IS NOT NULL AND review_score IS NOT NULL
+),
+p AS (SELECT ano_mes, customer_state, categoria, avg(review_score) AS score FROM f WHERE late = 0 GROUP BY ALL)
+SELECT CASE late WHEN 1 THEN 'Atraso 1-5 dias' ELSE 'Atraso > 5 dias' END, count(*), count(p.score),
+       avg(review_score) - (SELECT avg(review_score) FROM f WHERE late = 0), avg(review_score - p.score)
+FROM f LEFT JOIN p ON f.ano_mes IS NOT DISTINCT FROM p.ano_mes
+  AND f.customer_state IS NOT DISTINCT FROM p.customer_state AND f.categoria IS NOT DISTINCT FROM p.categoria
+WHERE late > 0 GROUP BY late
+"""
