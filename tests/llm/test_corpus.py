@@ -82,6 +82,23 @@ def test_state_continues_after_a_restart(spark, tmp_path):
         assert got == [{"a": (1, 1), "b": (2, 1)}, {"a": (3, 2), "b": (2, 1)}][batch]
 
 
+def test_later_runs_compare_with_stored_texts(spark, tmp_path):
+    # made-up batches; under the second digest different texts look the same
+    batches = [[(1, "a"), (2, "b"), (3, "a")], [(4, "a"), (5, "c"), (6, "c")], [(7, "b"), (8, "d"), (9, None)], [(10, "c"), (11, "")]]
+    for name, digest in (("strong", exact_dedup.text_digest), ("weak", lambda text: F.lit("same"))):
+        folder, seen = str(tmp_path / name), []
+        for run, rows in enumerate(batches):
+            docs = spark.createDataFrame(rows, "doc_id long, text string")
+            rows = [(i, text or "") for i, text in rows]
+            before, seen = {text for _, text in seen}, seen + rows
+            want = [(i, max(j for j, t in seen if t == text), sum(t == text for _, t in seen), text in before) for i, text in rows]
+            for _ in range(2 if run == 1 else 1):  # a repeated run counts once
+                got = exact_dedup.group_copies(docs, digest, folder=folder, run=run)
+                assert sorted(got.select("id", "keep_id", "group_size", "seen").collect()) == want
+            kept = exact_dedup.drop_copies(docs, digest, folder=folder, run=run)
+            assert {r.doc_id for r in kept.collect()} == {i for i, keep, _, old in want if i == keep and not old}
+
+
 def brute_components(texts, size, percent):
     sets = {}
     for i, text in texts:
