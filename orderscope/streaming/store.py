@@ -57,10 +57,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _latest(rows: DataFrame, key: str) -> DataFrame:
-    """The row of the highest batch for each key."""
+    """The row of the highest batch for each key.
+
+    Each column is an aggregate of its own, so Spark neither reads nor shuffles
+    those that a result does not use."""
     values = [c for c in rows.columns if c not in (key, "batch")]
-    newest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("_row"))
-    return newest.select(key, "_row.*")
+    return rows.groupBy(key).agg(*[F.max_by(c, "batch").alias(c) for c in values])
 
 
 class OrderSnapshotStore:
@@ -138,10 +140,12 @@ class OrderSnapshotStore:
         if folded is None:
             rows = self._build(landed).withColumn("_present", F.lit(True))
         else:
+            old = {t: self._landed(t, None, folded) for t in SCHEMAS}
             new = {t: self._landed(t, folded, upto) for t in self.tables}
             # written, so that Spark knows its size and sends a short list to
-            # the scans instead of shuffling the landed rows
-            ids = stage(self._affected(landed, new), "affected-orders")
+            # the scans instead of shuffling the landed rows; the semi-joins skip
+            # null ids anyway, and with that filter every join shares one scan
+            ids = stage(self._affected(old, new), "affected-orders").where(F.col("order_id").isNotNull())
             for t in ORDER_FEEDS:
                 landed[t] = landed[t].join(ids, "order_id", "left_semi")
             landed["shop_customers"] = landed["shop_customers"].join(
@@ -156,20 +160,27 @@ class OrderSnapshotStore:
             self._mark("based", upto)
 
     def current(self) -> DataFrame | None:
-        """The stored result as of the last fold; None before the first."""
+        """The stored result as of the last fold; None before the first.
+
+        The last base, or else the first fold, holds a row for each order of its
+        time.  Only the ids of newer rows are needed to drop those replaced since, so
+        a large base is not shuffled for a few new rows."""
         folds, based = self._marks("folded"), self._marks("based")
         if not folds:
             return None
-        base = based[-1] if based else None
-        later = [f"{self.root}/snapshot/batch={fold}" for fold in folds if base is None or fold > base]
-        parts = []
-        if later:
-            parts.append(self.spark.read.option("basePath", f"{self.root}/snapshot").parquet(*later))
-        if base is not None:
-            whole = self.spark.read.parquet(f"{self.root}/base/batch={base}")
-            parts.append(whole.withColumns({"_present": F.lit(True), "batch": F.lit(base)}))
-        rows = reduce(DataFrame.unionByName, parts)
-        return _latest(rows, "order_id").where("_present").drop("_present")
+        if based:
+            whole, later = f"{self.root}/base/batch={based[-1]}", [fold for fold in folds if fold > based[-1]]
+        else:
+            whole, later = f"{self.root}/snapshot/batch={folds[0]}", folds[1:]
+        rows = self.spark.read.parquet(whole).drop("_present")
+        if not later:
+            return rows
+        paths = [f"{self.root}/snapshot/batch={fold}" for fold in later]
+        newer = self.spark.read.option("basePath", f"{self.root}/snapshot").parquet(*paths)
+        kept = rows.join(newer.select("order_id"), "order_id", "left_anti")
+        # within one fold each order has one row
+        newest = newer.drop("batch") if len(later) == 1 else _latest(newer, "order_id")
+        return kept.unionByName(newest.where("_present").drop("_present"))
 
     def _build(self, landed: dict[str, DataFrame]) -> DataFrame:
         frames = {t: _latest(df, KEYS[t]) if t in KEYS else df.drop("batch") for t, df in landed.items()}
@@ -186,27 +197,30 @@ class OrderSnapshotStore:
             )
         )
 
-    def _affected(self, landed: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    def _affected(self, old: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
         """Ids of the orders whose result the new rows can change.
 
-        Lookup rows reach their orders through every landed version of the
-        keys: a superset of the affected orders, found without a shuffle.
+        New rows of an order name it themselves.  Lookup rows reach their orders
+        through the keys in the rows folded before, in every version: a superset
+        of the affected orders, for which each old table is scanned once at most.
         """
-        # the landed keys are scanned only when there are new lookup rows
+        # the old keys are scanned only when there are new lookup rows
         new = {t: df for t, df in new.items() if t in ORDER_FEEDS or not df.isEmpty()}
         ids = [new[t].select("order_id") for t in ORDER_FEEDS if t in new]
 
         def reached(rows: str, key: str, keys: DataFrame) -> DataFrame:
-            return landed[rows].join(keys.select(key), key, "left_semi")
+            return old[rows].join(keys.select(key), key, "left_semi")
 
         if "shop_customers" in new:
             ids.append(reached("shop_orders", "customer_id", new["shop_customers"]).select("order_id"))
-        if "products" in new:
-            ids.append(reached("order_items", "product_id", new["products"]).select("order_id"))
+        changed = [new["products"].select("product_id")] if "products" in new else []
         if "category_translation" in new:
             relabelled = reached("products", "product_category_name", new["category_translation"])
-            ids.append(reached("order_items", "product_id", relabelled).select("order_id"))
-        return reduce(DataFrame.unionByName, ids).where(F.col("order_id").isNotNull()).distinct()
+            changed.append(relabelled.select("product_id"))
+        if changed:
+            products = reduce(DataFrame.unionByName, changed)
+            ids.append(reached("order_items", "product_id", products).select("order_id"))
+        return reduce(DataFrame.unionByName, ids).distinct()
 
 
 def upsert_order_fact(spark: SparkSession, root: str, batches) -> DataFrame:

@@ -201,6 +201,59 @@ def test_reads_need_the_last_base_and_later_rows_only(spark, sf0001):
     assert_same_rows(store.current().select(want.columns).collect(), want.collect())
 
 
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_finding_touched_orders_reads_each_landed_row_once(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    store = OrderSnapshotStore(spark, root, orders.build_order_fact)
+    store.merge(0, t.by_name())
+    store.merge(1, t.by_name())
+    old = {name: store._landed(name, None, 0) for name in SCHEMAS}
+    new = {name: store._landed(name, 0, 1) for name in SCHEMAS}
+    plan = physical_plan(store._affected(old, new))
+    for name in SCHEMAS:
+        # the rows of the new batch, and the older ones of feeds that lookups reach
+        reached = name in ("shop_orders", "order_items", "products")
+        assert plan.count(f"/landing/{name}]") == 1 + reached, name
+
+
+def test_stored_rows_are_not_shuffled_for_a_few_new_ones(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    store = OrderSnapshotStore(spark, root, orders.build_order_fact)
+    store.merge(0, t.by_name())
+    store.fold()
+    assert "Aggregate" not in physical_plan(store.current())
+    store.merge(1, {"order_payments": t.payments.limit(1)})
+    store.fold()
+    assert "Exchange hashpartitioning" not in store.current()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upsert_keeps_repeated_rows_and_orders_without_an_id(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="orderscope-upsert-")
+    first = t.orders.where(F.col("order_status") == "delivered").orderBy("order_id").limit(1)
+    order_id = first.first()["order_id"]
+    # made-up rows for the test: an order that arrives twice, and one without an id
+    nameless = first.withColumn("order_id", F.lit(None).cast("string"))
+    payment = t.payments.limit(1).withColumns({"order_id": F.lit(order_id), "payment_value": F.lit(2.5)})
+    batch = {"shop_orders": first.unionByName(first).unionByName(nameless), "order_payments": payment.unionByName(payment)}
+    fact = upsert_order_fact(spark, root, [(0, batch)])
+
+    def paid(df):
+        return {r.order_id: r.payment_value and float(r.payment_value) for r in df.collect()}
+
+    assert paid(fact) == {order_id: 5.0, None: None} and fact.count() == 2
+    late = {"order_payments": payment.unionByName(payment.withColumn("order_id", F.lit(None).cast("string")))}
+    fact = upsert_order_fact(spark, root, [(1, late)])
+    assert paid(fact) == {order_id: 7.5, None: None} and fact.count() == 2
+    fact = upsert_order_fact(spark, root, [(2, {"shop_orders": first.limit(0)}), (3, {"shop_orders": nameless, "order_payments": payment})])
+    assert paid(fact) == {order_id: 10.0, None: None} and fact.count() == 2
+
+
 def test_lost_rows_are_an_error(spark, sf0001):
     t = load_tables(spark, sf0001)
     root = tempfile.mkdtemp(prefix="orderscope-upsert-")
