seller_record_at_purchase: shuffle order lines once, and keep running sums

Symptom: On 0.05 GB the report shuffled 159 MB, over three times its input, and took 1662 CPU seconds a GB, most of them in one window.
Evidence: Pairs of order and seller were shuffled by both ids (27 MB) and then again by order for the joins (27 MB). The window over the days before each purchase added up a busy seller's deliveries anew for every row.
Fix: Lines are dealt by order alone, and repeats are dropped from the sorted rows that the joins need anyway. Columns that served one subtraction are reduced to two counts before the last shuffle. The record is the difference of two running sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 337 s, shuffle 1.65 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 75 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5114 -> 1090 s, shuffle 10.63 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -127,7 +127,11 @@ def seller_record_at_purchase(spark: SparkSession, source: "Tables | str", days:
     t = as_tables(spark, source)
     reach = days * 86400
 
-    sold = t.items.select("order_id", "seller_id").distinct()
+    # Each order's sellers, once each.  Lines are shuffled by order alone and sorted, as
+    # the joins need them too, so the pairs are neither shuffled again nor hashed.
+    lines = t.items.select("order_id", "seller_id").repartition("order_id")
+    same = Window.partitionBy("order_id", "seller_id").orderBy("order_id")
+    sold = lines.withColumn("_line", F.row_number().over(same)).where("_line = 1").drop("_line")
     delivered = (
         build_delivered_orders(t)
         .where(F.col("atraso_dias").isNotNull())
@@ -140,25 +144,43 @@ def seller_record_at_purchase(spark: SparkSession, source: "Tables | str", days:
         .withColumn("_at", epoch_seconds("order_purchase_timestamp"))
     )
     span = F.floor(F.col("_at") / reach)
-    purchases = rows.select("*", span.alias("_span"), F.lit(0).alias("_n"), F.lit(0).alias("_n_late"))
+    # An order delivered before it was bought is no part of its own record.  A purchase
+    # brings what it would count of itself, a delivery what it adds to later purchases.
+    own = F.coalesce(F.col("_done").between(F.col("_at") - reach, F.col("_at") - 1), F.lit(False))
+    purchases = rows.select(
+        "order_id",
+        "seller_id",
+        "order_purchase_timestamp",
+        "_at",
+        span.alias("_span"),
+        own.cast("int").alias("_n"),
+        (own & F.col("_late")).cast("int").alias("_n_late"),
+    )
     deliveries = (
         sold.join(delivered, "order_id")
         .select("seller_id", F.col("_done").alias("_at"), F.lit(1).alias("_n"), F.col("_late").cast("int").alias("_n_late"))
         .withColumn("_span", F.explode(F.array(span, span + 1)))
     )
-    before = Window.partitionBy("seller_id", "_span").orderBy("_at").rangeBetween(-reach, -1)
-    # An order delivered before it was bought is no part of its own record.
-    own = F.coalesce(F.col("_done").between(F.col("_at") - reach, F.col("_at") - 1), F.lit(False))
+    bought = F.col("order_purchase_timestamp").isNotNull()
+    by_time = Window.partitionBy("seller_id", "_span").orderBy("_at")
+
+    def delivered_until(count: str, seconds: int) -> F.Column:
+        earlier = by_time.rangeBetween(Window.unboundedPreceding, -seconds)
+        return F.coalesce(F.sum(F.when(~bought, F.col(count))).over(earlier), F.lit(0))
+
+    def others(count: str) -> F.Column:
+        # The difference of two running sums; a sum over the days before each purchase
+        # would add up a busy seller's deliveries anew for every row.
+        return delivered_until(count, 1) - delivered_until(count, reach + 1) - F.col(count)
+
     record = purchases.unionByName(deliveries, allowMissingColumns=True).select(
         "order_id",
         "seller_id",
         "order_purchase_timestamp",
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) - own.cast("int")).alias("qtd_entregues"),
-        (F.coalesce(F.sum("_n_late").over(before), F.lit(0)) - (own & F.col("_late")).cast("int")).alias("qtd_atrasados"),
-    )
-    return record.where(F.col("order_purchase_timestamp").isNotNull()).withColumn(
-        "pct_atrasados", percent("qtd_atrasados", "qtd_entregues")
+        others("_n").alias("qtd_entregues"),
+        others("_n_late").alias("qtd_atrasados"),
     )
+    return record.where(bought).withColumn("pct_atrasados", percent("qtd_atrasados", "qtd_entregues"))
 
 
 def delivery_backlog(spark: SparkSession, source: "Tables | str") -> DataFrame:
