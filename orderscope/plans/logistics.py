seller_record_at_purchase: merge an order's repeated lines before they are shuffled

Symptom: Since lines are dealt by order alone, all lines of an order with very many would reach one task.
Evidence: The plan shuffled order lines as stored and dropped repeats afterwards.
Fix: Each task first gathers the sellers of an order in a set; the sets are shuffled once, by order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 337 s, shuffle 1.65 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 75 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5114 -> 1090 s, shuffle 10.63 -> 8.76 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -127,11 +127,10 @@ def seller_record_at_purchase(spark: SparkSession, source: "Tables | str", days:
     t = as_tables(spark, source)
     reach = days * 86400
 
-    # Each order's sellers, once each.  Lines are shuffled by order alone and sorted, as
-    # the joins need them too, so the pairs are neither shuffled again nor hashed.
-    lines = t.items.select("order_id", "seller_id").repartition("order_id")
-    same = Window.partitionBy("order_id", "seller_id").orderBy("order_id")
-    sold = lines.withColumn("_line", F.row_number().over(same)).where("_line = 1").drop("_line")
+    # Each order's sellers, once each: dealt by order as the joins need them, and without
+    # repeats before that, however many lines an order has.  A set leaves out null itself.
+    sellers = t.items.groupBy("order_id").agg(F.collect_set(F.struct("seller_id")).alias("_sellers"))
+    sold = sellers.select("order_id", F.inline("_sellers"))
     delivered = (
         build_delivered_orders(t)
         .where(F.col("atraso_dias").isNotNull())

@@ -63,5 +63,7 @@ def test_repeated_orders_stay_repeated(spark):
 def test_lines_are_shuffled_once_and_sums_run_on(spark, sf0001):
     plan = seller_record_at_purchase(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(order_id#\d+, seller_id", plan)
+    # repeated lines of an order are merged before they are shuffled
+    assert "partial_collect_set" in plan
     # a frame with two moving ends is added up anew for each row
     assert not re.search(r"RangeFrame, -\d+", plan)
