@@ -232,6 +232,13 @@ def test_stored_rows_are_not_shuffled_for_a_few_new_ones(spark, sf0001):
     assert "Exchange hashpartitioning" not in store.current()._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stream_returns_stored_rows_as_they_are(spark, sf0001):
+    fact = jobs.order_fact_stream(spark, sf0001)
+    plan = physical_plan(fact)
+    assert plan.count("FileScan") == 1 and "Aggregate" not in plan and "Join" not in plan
+    assert_same_rows(fact.collect(), duck(sf0001).execute(orders.ORDER_FACT_SQL).fetchall())
+
+
 def test_upsert_keeps_repeated_rows_and_orders_without_an_id(spark, sf0001):
     t = load_tables(spark, sf0001)
     root = tempfile.mkdtemp(prefix="orderscope-upsert-")
