@@ -121,13 +121,12 @@ class OrderSnapshotStore:
         self._mark("merged", batch)
         return True
 
-    def _landed(self, table: str, after: int | None, upto: int) -> DataFrame:
+    def _landed(self, table: str, upto: int) -> DataFrame:
         schema = StructType(SCHEMAS[table].fields + [StructField("batch", LongType())])
         path = f"{self.root}/landing/{table}"
         if table not in self.tables or not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(path).where(F.col("batch") <= upto)
-        return rows if after is None else rows.where(F.col("batch") > after)
+        return self.spark.read.schema(schema).parquet(path).where(F.col("batch") <= upto)
 
     # -- the stored result ------------------------------------------------
     def fold(self) -> None:
@@ -136,12 +135,13 @@ class OrderSnapshotStore:
         if not merged or merged[-1] in folds:
             return
         upto, folded = merged[-1], folds[-1] if folds else None
-        landed = {t: self._landed(t, None, upto) for t in SCHEMAS}
+        landed = {t: self._landed(t, upto) for t in SCHEMAS}
         if folded is None:
             rows = self._build(landed).withColumn("_present", F.lit(True))
         else:
-            old = {t: self._landed(t, None, folded) for t in SCHEMAS}
-            new = {t: self._landed(t, folded, upto) for t in self.tables}
+            # parts of the same tables, whose files are thus listed once
+            old = {t: df.where(F.col("batch") <= folded) for t, df in landed.items()}
+            new = {t: landed[t].where(F.col("batch") > folded) for t in self.tables}
             # written, so that Spark knows its size and sends a short list to
             # the scans instead of shuffling the landed rows; the semi-joins skip
             # null ids anyway, and with that filter every join shares one scan

@@ -211,8 +211,9 @@ def test_finding_touched_orders_reads_each_landed_row_once(spark, sf0001):
     store = OrderSnapshotStore(spark, root, orders.build_order_fact)
     store.merge(0, t.by_name())
     store.merge(1, t.by_name())
-    old = {name: store._landed(name, None, 0) for name in SCHEMAS}
-    new = {name: store._landed(name, 0, 1) for name in SCHEMAS}
+    landed = {name: store._landed(name, 1) for name in SCHEMAS}
+    old = {name: df.where("batch <= 0") for name, df in landed.items()}
+    new = {name: df.where("batch > 0") for name, df in landed.items()}
     plan = physical_plan(store._affected(old, new))
     for name in SCHEMAS:
         # the rows of the new batch, and the older ones of feeds that lookups reach
